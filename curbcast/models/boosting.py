@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from curbcast.models.layout import FeatureLayout
 from curbcast.models.store import Models
-from curbcast.models.trees import NODE_COLUMNS, TreeEnsemble
+from curbcast.models.trees import NODE_COLUMNS, ZONE_LEVEL, TreeEnsemble
 from curbcast.operators.features import FEATURES
 from curbcast.session import concurrently
 from curbcast.sources.workspace import materialize
@@ -36,8 +36,9 @@ _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 class BoostingSettings:
     """Squared-error boosting. Training stops after ``patience`` trees without a lower validation error.
 
-    ``zone_indicators`` gives the trees one 0/1 input per zone in place of the zone's rank. That is slower,
-    since MLlib searches every input at every node.
+    By default a zone enters as its mean training count, and boosting starts from that mean, which anchors a
+    long recursive forecast to the zone's own level. With ``zone_indicators``, boosting starts from the overall
+    mean and has one 0/1 input per zone. That is slower, since MLlib searches every input at every node.
     """
 
     max_trees: int = 500
@@ -81,7 +82,7 @@ class BoostedModel:
 
     @property
     def ensemble(self) -> TreeEnsemble:
-        return TreeEnsemble(self.nodes, self.layout.zones)
+        return TreeEnsemble(self.nodes, self.layout.zone_levels)
 
     @property
     def validation_rmse(self) -> float:
@@ -102,18 +103,23 @@ def train_boosted_trees(features: DataFrame, settings: BoostingSettings = FULL_B
     if train_rows == 0:
         raise ValueError("There are no training rows: no trips lie in the training period")
 
-    layout = FeatureLayout.one_hot(features) if settings.zone_indicators else FeatureLayout.ranked(rows.where(is_train))
+    by_indicator = settings.zone_indicators
+    layout = FeatureLayout.one_hot(features) if by_indicator else FeatureLayout.by_level(rows.where(is_train))
     # A fixed order of rows makes MLlib's seeded sampling, and so the model, repeatable.
-    tasks = math.ceil(train_rows / _ROWS_PER_TASK)
-    ordered = layout.encode(rows).repartition(tasks, "zone_id", "trip_date").sortWithinPartitions("zone_id", "trip_date")
-    residual = (F.col("trip_count") - mean).alias("residual")
-    rows = materialize(ordered.select("split", "zone_id", *FEATURES, "features", residual))
-
-    passes, errors, best_round = [], [], 0
+    rows = (
+        layout.encode(rows)
+        .repartition(math.ceil(train_rows / _ROWS_PER_TASK), "zone_id", "trip_date")
+        .sortWithinPartitions("zone_id", "trip_date")
+        .select("split", "zone_id", *FEATURES, "features", F.col("trip_count").alias("residual"))
+    )
+    passes = [_starting_tree(layout.levels or [mean])]
+    rows, _ = _add_trees(rows, TreeEnsemble(passes[0], layout.zone_levels))
+
+    errors, best_round = [], 0
     while len(errors) < settings.max_trees and len(errors) - best_round < settings.patience:
         nodes = _grow_trees(rows.where(is_train), layout, settings, first_round=len(errors) + 1)
         passes.append(nodes)
-        rows, new_errors = _add_trees(rows, TreeEnsemble(nodes, layout.zones))
+        rows, new_errors = _add_trees(rows, TreeEnsemble(nodes, layout.zone_levels))
         for train_rmse, validation_rmse in new_errors:
             errors.append((train_rmse, validation_rmse))
             if best_round == 0 or validation_rows == 0 or validation_rmse < errors[best_round - 1][1]:
@@ -122,8 +128,6 @@ def train_boosted_trees(features: DataFrame, settings: BoostingSettings = FULL_B
                 break
 
     nodes = pd.concat(passes, ignore_index=True)
-    # The first tree carries the starting value, so that a score is nothing but a sum of leaves.
-    nodes.loc[nodes["round_no"] == 1, "leaf"] += mean
     curve = pd.DataFrame(errors, columns=["train_rmse", "validation_rmse"])
     curve.insert(0, "round_no", np.arange(1, len(errors) + 1, dtype=np.int32))
     kept = nodes[nodes["round_no"] <= best_round]
@@ -139,6 +143,25 @@ def train_per_side(features: DataFrame, settings: BoostingSettings, sides: Seque
     return {side.name: model for side, model in zip(sides, concurrently(features.sparkSession, train, sides))}
 
 
+def _starting_tree(levels: Sequence[float]) -> pd.DataFrame:
+    """Tree 0, which yields the level nearest to ``zone_level``. With it, a score is just a sum of leaves."""
+    tree: list[dict] = []
+
+    def add_subtree(values: list[float]) -> int:
+        node = {"round_no": 0, "tree_id": 0, "position": len(tree), "feature": None}
+        tree.append(node)
+        half = len(values) // 2
+        if half == 0:
+            node["leaf"] = values[0]
+        else:
+            node.update(feature=ZONE_LEVEL, threshold=(values[half - 1] + values[half]) / 2)
+            node.update(yes_node=add_subtree(values[:half]), no_node=add_subtree(values[half:]))
+        return node["position"]
+
+    add_subtree(sorted(set(levels)))
+    return pd.DataFrame(tree, columns=NODE_COLUMNS)
+
+
 def _grow_trees(train: DataFrame, layout: FeatureLayout, settings: BoostingSettings, first_round: int) -> pd.DataFrame:
     """The nodes of the next trees, already shrunk by the learning rate."""
     forest = RandomForestRegressor(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.models.trees import INDICATOR_PREFIX, ZONE_RANK
+from curbcast.models.trees import INDICATOR_PREFIX, ZONE_LEVEL
 from curbcast.operators.features import FEATURES
 from curbcast.sources.workspace import collect_bounded
 
@@ -21,38 +20,44 @@ MAX_ZONES = 100_000
 class FeatureLayout:
     """The slots of a model's input, in the text order of their names, for training and forecasting alike.
 
-    With ``indicators``, every zone has a 0/1 slot and vectors are sparse. Without, the single slot
-    ``zone_rank`` holds the zone's place in ``zones``. Unknown zones get no indicator, or rank -1.
+    The zone is encoded in one of two ways. Without ``levels``, each of ``zones`` has a 0/1 slot and vectors
+    are sparse. With them, the single slot ``zone_level`` holds the zone's mean count.
     """
 
     zones: tuple[str, ...]
-    indicators: bool
+    levels: tuple[float, ...] | None = None
 
     @classmethod
     def one_hot(cls, rows: DataFrame) -> FeatureLayout:
-        """An indicator for every zone in the rows, whichever split it occurs in."""
-        return cls(_zone_list(rows.select("zone_id").distinct().orderBy("zone_id")), indicators=True)
+        """An indicator for every zone in the rows; none is dropped. Other zones get no indicator."""
+        return cls(cls.by_level(rows).zones)
 
     @classmethod
-    def ranked(cls, rows: DataFrame) -> FeatureLayout:
-        """Zones from the quietest to the busiest, so that one split can set apart many similar zones."""
-        levels = rows.groupBy("zone_id").agg(F.avg("trip_count").alias("level"))
-        return cls(_zone_list(levels.orderBy("level", "zone_id")), indicators=False)
+    def by_level(cls, rows: DataFrame) -> FeatureLayout:
+        """Every zone as its mean count in the rows. Other zones take their rolling mean."""
+        means = rows.groupBy("zone_id").agg(F.avg("trip_count"))
+        zones, levels = collect_bounded(means, MAX_ZONES, "zones in one model").sort_by("zone_id").columns
+        return cls(tuple(zones.to_pylist()), tuple(levels.to_pylist()))
+
+    @property
+    def zone_levels(self) -> dict[str, float]:
+        return dict(zip(self.zones, self.levels or ()))
 
     @property
     def names(self) -> list[str]:
-        zone_slots = [INDICATOR_PREFIX + zone for zone in self.zones] if self.indicators else [ZONE_RANK]
+        zone_slots = [INDICATOR_PREFIX + zone for zone in self.zones] if self.levels is None else [ZONE_LEVEL]
         return sorted([*FEATURES, *zone_slots])
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A feature that is missing or not a number counts as 0."""
-        inputs = rows.withColumns({f"{name}_input": F.col(name).try_cast("double") for name in FEATURES})
-        columns = [f"{name}_input" for name in FEATURES]
-        inputs = inputs.fillna(0.0, columns)
-        if not self.indicators:
-            ranks = _numbered(rows.sparkSession, self.zones, "zone_id", ZONE_RANK)
-            inputs = inputs.join(ranks, "zone_id", "left").fillna({ZONE_RANK: -1})
-            columns.append(ZONE_RANK)
+        numbers = {f"{name}_input": F.col(name).try_cast("double") for name in FEATURES}
+        columns = list(numbers)
+        inputs = rows.withColumns(numbers).fillna(0.0, columns)
+        if self.levels is not None:
+            known = {"zone_id": pa.array(self.zones, pa.string()), "level": pa.array(self.levels, pa.float64())}
+            inputs = inputs.join(rows.sparkSession.createDataFrame(pa.table(known)), "zone_id", "left")
+            inputs = inputs.withColumn(ZONE_LEVEL, F.coalesce("level", "rolling_avg_input"))
+            columns.append(ZONE_LEVEL)
         elif self.zones:
             one_hot = CountVectorizerModel.from_vocabulary(sorted(self.zones), "own_zone", INDICATOR_PREFIX)
             inputs = one_hot.transform(inputs.withColumn("own_zone", F.array("zone_id")))
@@ -62,6 +67,7 @@ class FeatureLayout:
 
     def entries(self, encoded: DataFrame) -> DataFrame:
         """One row per non-zero vector entry: ``slot``, ``feature``, ``feature_value`` and ``vector_size``."""
+        slots = pa.table({"feature": self.names, "slot": pa.array(range(len(self.names)), pa.int32())})
         vector = F.unwrap_udt("features")
         stored = encoded.select("*", F.posexplode(vector["values"]).alias("entry", "feature_value"))
         slot = F.coalesce(F.get(vector["indices"], "entry"), "entry")
@@ -69,14 +75,5 @@ class FeatureLayout:
             stored.where(F.col("feature_value") != 0)
             .withColumns({"slot": slot, "vector_size": F.coalesce(vector["size"], F.size(vector["values"]))})
             .drop("features", "entry")
-            .join(_numbered(encoded.sparkSession, self.names, "feature", "slot"), "slot")
+            .join(encoded.sparkSession.createDataFrame(slots), "slot")
         )
-
-
-def _zone_list(ordered: DataFrame) -> tuple[str, ...]:
-    return tuple(collect_bounded(ordered, MAX_ZONES, "zones in one model")["zone_id"].to_pylist())
-
-
-def _numbered(spark: SparkSession, names: Sequence[str], name_column: str, number_column: str) -> DataFrame:
-    numbers = pa.array(range(len(names)), pa.int32())
-    return spark.createDataFrame(pa.table({name_column: pa.array(names, pa.string()), number_column: numbers}))

@@ -1,49 +1,57 @@
 """One-step-ahead models for long or numerous series: ridge regression on summaries of earlier counts.
 
 Hourly and per-pair series are mostly small counts around a slowly moving level. Weighing a few running means
-predicts them well, follows levels never seen in training, and takes MLlib a single pass over the rows.
+predicts them well, follows levels never seen in training, and is fitted in a single pass over the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.functions.times import DAYS_PER_WEEK, HOURS_PER_DAY, HOURS_PER_WEEK, hour_start, is_weekend
 from curbcast.operators.series import fill_steps, hour_number
-from curbcast.session import concurrently
-from curbcast.sources.workspace import materialize
 from curbcast.study import TRAIN, VALIDATION, Study
 
-RIDGE_PENALTIES = (1e-4, 1e-2, 1.0)
+# Penalties on the weights, relative to each input's mean square.
+RIDGE_PENALTIES = (1e-6, 1e-4, 1e-3, 1e-2, 1e-1)
 
 
 def fit_and_predict(rows: DataFrame, inputs: Sequence[str], study: Study) -> DataFrame:
     """Replace ``inputs`` by ``split`` and a non-negative ``prediction`` of ``trip_count``.
 
-    A model is fitted to the training split for each of ``RIDGE_PENALTIES``, and the validation split picks
-    one. Its coefficients become a column expression, so scoring is plain generated code.
+    One aggregation takes the mean products of all inputs and the count in each split. The training split's
+    products give the weights for every penalty, and the validation split's give each one's error, so tuning
+    reads no more rows. The chosen weights become a column expression. ``rows`` is computed twice in all.
     """
-    rows = materialize(rows).withColumn("split", study.split())
-    train = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(
-        rows.where(F.col("split") == TRAIN)
-    )
-    if train.isEmpty():
+    terms = [F.lit(1.0), *[F.col(name).cast("double") for name in (*inputs, "trip_count")]]
+    left, right = np.triu_indices(len(terms))
+    rows = rows.withColumn("split", study.split())
+    products = F.array(*[F.avg(terms[i] * terms[j]) for i, j in zip(left, right)])
+    moments = {}
+    for split, means in rows.where(F.col("split").isin(TRAIN, VALIDATION)).groupBy("split").agg(products).collect():
+        moments[split] = np.empty((len(terms), len(terms)))
+        moments[split][left, right] = moments[split][right, left] = means
+    if TRAIN not in moments:
         raise ValueError("There are no training rows: no trips lie in the training period")
 
-    def fit(penalty: float) -> Column:
-        model = LinearRegression(labelCol="trip_count", regParam=penalty, solver="normal").fit(train)
-        terms = [float(weight) * F.col(name) for weight, name in zip(model.coefficients.toArray(), inputs)]
-        return F.greatest(sum(terms, F.lit(model.intercept)), F.lit(0.0))
+    def validation_error(weights: np.ndarray) -> float:
+        residual = np.append(weights, -1.0)
+        return residual @ moments.get(VALIDATION, moments[TRAIN]) @ residual
+
+    weights = min((_ridge(moments[TRAIN], penalty) for penalty in RIDGE_PENALTIES), key=validation_error)
+    prediction = sum(float(weight) * term for weight, term in zip(weights, terms))
+    return rows.withColumn("prediction", F.greatest(prediction, F.lit(0.0))).drop(*inputs)
+
 
-    candidates = concurrently(rows.sparkSession, fit, RIDGE_PENALTIES)
-    losses = [F.zeroifnull(F.avg((candidate - F.col("trip_count")) ** 2)) for candidate in candidates]
-    found = rows.where(F.col("split") == VALIDATION).agg(*losses).first()
-    return rows.withColumn("prediction", candidates[found.index(min(found))]).drop(*inputs)
+def _ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
+    """The intercept, which is not penalised, and the weights. The last row of ``moments`` is the count's."""
+    gram, target = moments[:-1, :-1], moments[:-1, -1]
+    penalties = np.diag([0.0, *(penalty * gram.diagonal()[1:])])
+    return np.linalg.lstsq(gram + penalties, target, rcond=None)[0]
 
 
 def _mean_before(ordered: WindowSpec, rows: int | None = None, value: str = "trip_count") -> Column:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from curbcast.functions.numbers import array_mean, intensity
 from curbcast.functions.times import DAYS_PER_WEEK, calendar_features
-from curbcast.models.scoring import spread
 from curbcast.models.store import Models
 from curbcast.operators.counts import SERIES
+from curbcast.session import spread
 from curbcast.study import DateRange
 
 log = logging.getLogger(__name__)

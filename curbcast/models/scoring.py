@@ -13,16 +13,12 @@ from curbcast.functions.numbers import mean_absolute_error, r_squared, root_mean
 from curbcast.models.store import Models
 from curbcast.operators.counts import SERIES
 from curbcast.operators.features import FEATURES, LEAK_FREE, daily_features, training_mean
+from curbcast.session import spread
 from curbcast.study import TEST, Study
 
 _ZONE = "zone"
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are small but costly; by size alone they would form one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def score(features: DataFrame, models: Models) -> DataFrame:
     """Add ``prediction``: the score of each row by the model of its ``side``, unrounded and unclipped."""
 

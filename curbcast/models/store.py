@@ -7,7 +7,7 @@ share this form, and so share all scoring code.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -29,10 +29,12 @@ _NODE_SCHEMA = (
     "round_no int, tree_id bigint, position int, "
     "feature string, threshold double, yes_node int, no_node int, leaf double"
 )
-_LAYOUT_SCHEMA = "feature_order array<string>, zones array<string>, indicators boolean"
+_LAYOUT_SCHEMA = "feature_order array<string>, zones array<string>, levels array<double>"
 
 
-def read_models(trees: DataFrame, sides: Sequence[Side] = SIDES, ranked_zones: Sequence[str] = ()) -> Models:
+def read_models(
+    trees: DataFrame, sides: Sequence[Side] = SIDES, zone_levels: Mapping[str, float] | None = None
+) -> Models:
     """The model of each side, by the side's name. A side without trees scores 0."""
     names = [side.name for side in sides]
     flat = (
@@ -42,17 +44,17 @@ def read_models(trees: DataFrame, sides: Sequence[Side] = SIDES, ranked_zones: S
         .drop("node")
     )
     nodes = collect_bounded(flat, MAX_MODEL_NODES, "nodes in the model").to_pandas()
-    return {name: TreeEnsemble(nodes[nodes["side"] == name], ranked_zones) for name in names}
+    return {name: TreeEnsemble(nodes[nodes["side"] == name], zone_levels) for name in names}
 
 
 def save_layout(spark: SparkSession, layout: FeatureLayout, folder: str) -> None:
-    record = {"feature_order": [layout.names], "zones": [list(layout.zones)], "indicators": [layout.indicators]}
+    record = {"feature_order": [layout.names], "zones": [layout.zones], "levels": [layout.levels]}
     store(spark.createDataFrame(pa.table(record), _LAYOUT_SCHEMA), f"{folder}/layout")
 
 
 def load_layout(spark: SparkSession, folder: str) -> FeatureLayout:
     record = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{folder}/layout").first()
-    return FeatureLayout(tuple(record.zones), record.indicators)
+    return FeatureLayout(tuple(record.zones), None if record.levels is None else tuple(record.levels))
 
 
 def save_model(spark: SparkSession, nodes: pd.DataFrame, layout: FeatureLayout, side: Side, folder: str) -> None:
@@ -66,4 +68,4 @@ def save_model(spark: SparkSession, nodes: pd.DataFrame, layout: FeatureLayout,
 
 def load_model(spark: SparkSession, side: Side, folder: str) -> Models:
     """The model that ``save_model`` wrote, ready for scoring."""
-    return read_models(spark.read.parquet(f"{folder}/trees"), [side], load_layout(spark, folder).zones)
+    return read_models(spark.read.parquet(f"{folder}/trees"), [side], load_layout(spark, folder).zone_levels)

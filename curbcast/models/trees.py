@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from curbcast.functions.times import DAYS_PER_WEEK, SATURDAY
 from curbcast.operators.features import FEATURES
 
-ZONE_RANK = "zone_rank"
+ZONE_LEVEL = "zone_level"
 INDICATOR_PREFIX = "loc_"
 NODE_FIELDS = ("feature", "threshold", "yes_node", "no_node", "leaf")
 NODE_COLUMNS = ("round_no", "tree_id", "position", *NODE_FIELDS)
@@ -29,17 +29,18 @@ class TreeEnsemble:
 
     ``nodes`` has one row of ``NODE_COLUMNS`` per node, with each tree's root at position 0. A row goes to
     ``yes_node`` if its feature is below the threshold, else to ``no_node``. A feature is one of ``FEATURES``,
-    an indicator ``loc_<zone>``, or ``zone_rank``: the zone's place in ``ranked_zones``, -1 if it has none.
+    an indicator ``loc_<zone>``, or ``zone_level``, the zone's entry in ``zone_levels``. A zone without an
+    entry takes the level of its own counts: its rolling mean, or in a forecast its history's mean.
     """
 
-    def __init__(self, nodes: pd.DataFrame, ranked_zones: Sequence[str] = ()):
+    def __init__(self, nodes: pd.DataFrame, zone_levels: Mapping[str, float] | None = None):
         nodes = nodes.sort_values(["round_no", "tree_id", "position"], ignore_index=True)
-        indicators = sorted(set(nodes["feature"].dropna()) - {*FEATURES, ZONE_RANK})
+        indicators = sorted(set(nodes["feature"].dropna()) - {*FEATURES, ZONE_LEVEL})
         unknown = [name for name in indicators if not name.startswith(INDICATOR_PREFIX)]
         if unknown:
             raise ValueError(f"The model uses unknown features: {', '.join(unknown)}")
-        self._inputs = pd.Index([*FEATURES, ZONE_RANK, *indicators])
-        self._ranked_zones = pd.Index(ranked_zones, dtype=object)
+        self._inputs = pd.Index([*FEATURES, ZONE_LEVEL, *indicators])
+        self._zone_levels = pd.Series(zone_levels or {}, dtype=float)
 
         # Leaves point to themselves, so all rows can take the same number of steps through all trees.
         own = np.arange(len(nodes))
@@ -84,7 +85,7 @@ class TreeEnsemble:
         values = np.full((len(seeds), DAYS_PER_WEEK + days), np.nan)
         for row, recent in enumerate(seeds["recent"]):
             values[row, DAYS_PER_WEEK - len(recent) : DAYS_PER_WEEK] = recent
-        inputs = self._zone_inputs(seeds["zone_id"])
+        inputs = self._zone_inputs(seeds["zone_id"], seeds["history_mean"])
         first_day = seeds["first_day"].to_numpy("datetime64[D]")
         fallback = seeds["history_mean"].to_numpy(float)
         for step in range(days):
@@ -109,16 +110,16 @@ class TreeEnsemble:
         size = max(1, _CELLS_PER_CHUNK // (len(self._roots) + len(self._inputs)))
         return (rows.iloc[start : start + size] for start in range(0, max(len(rows), 1), size))
 
-    def _zone_inputs(self, zones: pd.Series) -> np.ndarray:
+    def _zone_inputs(self, zones: pd.Series, own_level: pd.Series) -> np.ndarray:
         inputs = np.zeros((len(zones), len(self._inputs)))
-        inputs[:, self._inputs.get_loc(ZONE_RANK)] = self._ranked_zones.get_indexer(zones)
+        inputs[:, self._inputs.get_loc(ZONE_LEVEL)] = zones.map(self._zone_levels).fillna(own_level)
         indicator = self._inputs.get_indexer(INDICATOR_PREFIX + zones.astype(str))
         inputs[indicator >= 0, indicator[indicator >= 0]] = 1.0
         return inputs
 
     def _observed_inputs(self, rows: pd.DataFrame) -> Iterator[np.ndarray]:
         for chunk in self._chunks(rows):
-            inputs = self._zone_inputs(chunk["zone_id"])
+            inputs = self._zone_inputs(chunk["zone_id"], chunk["rolling_avg"])
             inputs[:, : len(FEATURES)] = chunk[list(FEATURES)].to_numpy(float)
             yield inputs
 

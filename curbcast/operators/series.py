@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.numbers import array_mean
 from curbcast.functions.times import DAYS_PER_WEEK, HOURS_PER_DAY, date_spine
 from curbcast.operators.counts import SERIES
+from curbcast.session import spread
 from curbcast.study import DateRange, Study
 
 
@@ -36,7 +37,7 @@ def fill_steps(counts: DataFrame, keys: Sequence[str], step: Column, steps: int)
     """
     in_order = Window.partitionBy(*keys).orderBy("seen")
     seen = F.col("seen")
-    spans = counts.select(*keys, step.alias("seen"), "trip_count").withColumns(
+    spans = spread(counts.select(*keys, step.alias("seen"), "trip_count"), *keys).withColumns(
         {
             "first": F.when(F.row_number().over(in_order) == 1, 0).otherwise(seen),
             "last": F.lead(seen, default=steps).over(in_order) - 1,

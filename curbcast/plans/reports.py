@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.functions.geometry import geometry_type
 from curbcast.operators import demand
-from curbcast.operators.counts import hours_and_pairs
+from curbcast.operators.counts import PAIR, hours_and_pairs
 from curbcast.operators.demand import AVERAGE, HOUR_COLUMNS, METRICS
-from curbcast.operators.flows import FLOW_PRESETS, FlowSelection, flow_map_layer
+from curbcast.operators.flows import FLOW_PRESETS, FlowSelection, flow_map_layer, with_lines
 from curbcast.operators.zones import mapped_zones
 from curbcast.session import concurrently
+from curbcast.sources.geojson import read_geojson, write_geojson
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.monthly import union_by_name
 from curbcast.sources.stored import store
@@ -101,6 +103,20 @@ def publish_reports(
     return dict(zip(names, stored))
 
 
+def export_map_layers(reports: Mapping[str, DataFrame], output: str) -> dict[str, str]:
+    """Write each report that is a map to ``output/REPORT.geojson``, for any map viewer. Returns the paths.
+
+    Zones become polygons, leaving out those without a shape, and flow bundles become lines.
+    """
+    paths = {name: f"{output}/{name}.geojson" for name in reports if name != WEEKLY_DEMAND}
+    for name, path in paths.items():
+        if name == FLOW_MAP:
+            write_geojson(with_lines(reports[name]), path, list(PAIR))
+        else:
+            write_geojson(reports[name].where(F.isnotnull("geometry")), path, ["zone_id"])
+    return paths
+
+
 def describe_report(name: str, rows: DataFrame) -> DataFrame:
     """One row: the report's ``row_count`` and the sum and maximum of the values that it shows."""
     if name in _ZONE_REPORTS:
@@ -122,3 +138,22 @@ def demand_reports_publish(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_folder(spark, "reports")
     reports = publish_reports(spark, inputs, output, metrics=METRICS, flows=FLOW_PRESETS["light"])
     return union_by_name(describe_report(name, rows) for name, rows in reports.items())
+
+
+def map_layers_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The features of the pickup, dropoff and flow maps, as read back from their published GeoJSON files."""
+    inputs = Inputs.of(Tables(spark, data_dir))
+    output = output or new_folder(spark, "maps")
+    maps = [name for name in ANALYSES if name != WEEKLY_DEMAND]
+    paths = export_map_layers(publish_reports(spark, inputs, output, maps, flows=FLOW_PRESETS["light"]), output)
+    names, values = ("zone_id", *PAIR), ("pickup_count", "dropoff_count", "trip_count")
+    properties = ", ".join([*[f"{name} string" for name in names], *[f"{name} double" for name in values]])
+    return union_by_name(
+        read_geojson(spark, path, properties).select(
+            F.lit(layer).alias("layer"),
+            F.concat_ws(" to ", *names).alias("place"),
+            geometry_type(F.col("geometry")).alias("shape_type"),
+            F.coalesce(*values).alias("trips"),
+        )
+        for layer, path in paths.items()
+    )

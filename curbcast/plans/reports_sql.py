@@ -1,4 +1,4 @@
-"""The result of ``plans.reports`` in DuckDB SQL."""
+"""The results of ``plans.reports`` in DuckDB SQL."""
 
 from curbcast.plans.demand_sql import DROPOFF_ZONE_DEMAND, PICKUP_ZONE_DEMAND, WEEKLY_DEMAND
 from curbcast.plans.flows_sql import FLOW_MAP
@@ -20,3 +20,13 @@ FROM unnest(['weekly_demand', 'pickup_total', 'pickup_average', 'dropoff_total',
              'flow_map']) requested(report)
 LEFT JOIN shown USING (report) GROUP BY report
 """
+
+MAP_LAYERS_EXPORT = f"""
+SELECT 'pickup_average' AS layer, zone_id AS place, geometry->>'type' AS shape_type, avg_daily_pickups AS trips
+FROM ({PICKUP_ZONE_DEMAND}) WHERE geometry IS NOT NULL
+UNION ALL
+SELECT 'dropoff_average', zone_id, geometry->>'type', avg_daily_dropoffs
+FROM ({DROPOFF_ZONE_DEMAND}) WHERE geometry IS NOT NULL
+UNION ALL
+SELECT 'flow_map', pu_zone || ' to ' || do_zone, 'LineString', trip_count FROM ({FLOW_MAP})
+"""

@@ -31,7 +31,7 @@ from curbcast.operators.features import AS_FORECAST, LEAK_FREE, STANDARD, Featur
 from curbcast.operators.series import fill_days
 from curbcast.operators.zones import listed
 from curbcast.plans.features import training_table
-from curbcast.session import concurrently
+from curbcast.session import concurrently, spread
 from curbcast.sources.forecast_csv import forecast_csv_path, write_forecast_csv
 from curbcast.sources.stored import store
 from curbcast.sources.tables import Tables
@@ -228,8 +228,8 @@ def next_day_prediction_intervals(
     spark: SparkSession, data_dir: str, coverage: float = 0.8, study: Study = STUDY
 ) -> DataFrame:
     """Each zone's next-day pickups through the test split, with a range meant to hold ``coverage`` of them."""
-    daily = daily_zone_counts(Tables(spark, data_dir).trips(), study.period, [PICKUP])
-    ranges = uncertainty.next_day_intervals(linear.predict_next_day(daily, SERIES, study), coverage)
+    daily = materialize(daily_zone_counts(Tables(spark, data_dir).trips(), study.period, [PICKUP]))
+    ranges = uncertainty.next_day_intervals(materialize(linear.predict_next_day(daily, SERIES, study)), coverage)
     return ranges.select("zone_id", "trip_date", "trip_count", "lower_bound", "prediction", "upper_bound")
 
 
@@ -237,14 +237,14 @@ def hourly_demand_model(spark: SparkSession, data_dir: str, study: Study = STUDY
     """Pickups of each allow-listed zone, predicted one hour ahead for every hour of the test split."""
     tables = Tables(spark, data_dir)
     hours = listed(hourly_zone_counts(tables.trips(), study.period.holds, [PICKUP]), tables.allowlist())
-    scored = linear.predict_next_hour(hours, study)
+    scored = linear.predict_next_hour(materialize(hours), study)
     return scored.where(F.col("split") == TEST).select("zone_id", "hour_start", "trip_count", "prediction")
 
 
 def flow_demand_model(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Trips of every zone pair seen in training, predicted one day ahead for every day of the test split."""
-    daily = daily_pair_counts(Tables(spark, data_dir).trips(), study.period)
-    first_seen = daily.withColumn("first_date", F.min("trip_date").over(Window.partitionBy(*PAIR)))
+    daily = materialize(daily_pair_counts(Tables(spark, data_dir).trips(), study.period))
+    first_seen = spread(daily, *PAIR).withColumn("first_date", F.min("trip_date").over(Window.partitionBy(*PAIR)))
     complete = fill_days(first_seen.where(F.col("first_date") < study.validation_start), study.period, PAIR)
     scored = linear.predict_next_day(complete, PAIR, study)
     return scored.where(F.col("split") == TEST).select(*PAIR, "trip_date", "trip_count", "prediction")

@@ -1,4 +1,4 @@
-"""The Spark session, and running independent Spark jobs side by side in it."""
+"""The Spark session, and ways to keep all of its cores busy with small inputs."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,3 +34,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are small but costly; by size alone they would form one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from curbcast.sources.files import Files
 
@@ -21,7 +22,8 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> Dat
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(row)))).limit(0)
 
 
 class Journal:

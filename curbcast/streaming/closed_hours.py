@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.functions.times import date_of, hour_start
+from curbcast.functions.times import date_of, hour_start, wall_clock
 from curbcast.operators.counts import calendar_hour
 from curbcast.sources.stored import SnapshotTable
 from curbcast.sources.workspace import materialize
@@ -40,21 +40,23 @@ class ClosedHourStream(TripStreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         change = f"batch {batch_id}"
-        newest_month = batch.agg(F.max("file_month")).first()[0]
-        if newest_month is None or change in self._hours.changes():
+        if change in self._hours.changes():
             return
-        was_open_from = date.fromisoformat(self._hours.notes().get("open_from", str(date.min)))
-        open_from = max(was_open_from, newest_month - timedelta(days=self._grace_days))
+        open_from = date.fromisoformat(self._hours.notes().get("open_from", str(date.min)))
+        closed_by_file = F.date_sub("file_month", self._grace_days)
 
         # Judging each row by its own file gives the same result when a batch holds several months.
-        is_late = date_of("pickup_ts") < F.greatest(F.date_sub("file_month", self._grace_days), F.lit(str(was_open_from)).cast("date"))
+        is_late = date_of("pickup_ts") < F.greatest(closed_by_file, F.lit(str(open_from)).cast("date"))
         self.late_trips.write(batch.where(is_late), batch_id)
 
         counts = (
-            batch.where(F.isnotnull("pickup_ts"))
-            .withColumns(calendar_hour("pickup_ts"))
+            batch.withColumns(calendar_hour("pickup_ts"))
             .groupBy("trip_date", "hour_of_day")
-            .agg(F.count_if(~is_late).alias("on_time_trips"), F.count_if(is_late).alias("late_trips"))
+            .agg(
+                F.count_if(~is_late).alias("on_time_trips"),
+                F.count_if(is_late).alias("late_trips"),
+                F.max(closed_by_file).alias("open_from"),
+            )
             .withColumn("hour_start", hour_start(F.col("trip_date"), F.col("hour_of_day")))
         )
         hours = materialize(
@@ -65,8 +67,10 @@ class ClosedHourStream(TripStreamJob):
                 F.sum("on_time_trips").alias("on_time_trips"),
                 F.sum("late_trips").alias("late_trips"),
                 (F.count_if("is_closed") > 0).alias("was_closed"),
+                F.max("open_from").alias("open_from"),
             )
-            .withColumn("is_closed", date_of("hour_start") < open_from)
         )
+        open_from = max(open_from, hours.agg(F.max("open_from")).first()[0] or open_from)
+        hours = hours.where(F.isnotnull("hour_start")).withColumn("is_closed", F.col("hour_start") < wall_clock(open_from))
         self.closed_hours.write(hours.where(F.col("is_closed") & ~F.col("was_closed")), batch_id)
         self._hours.replace(hours, change, open_from=str(open_from))

@@ -90,11 +90,12 @@ class BatchLog:
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> str:
-        """Store a batch's rows and return their folder."""
-        folder = f"{self._folder}/batch={batch_id}"
-        store(rows.select(*self._schema.names), folder, partition_by)
-        return folder
+    def folder_of(self, batch_id: int) -> str:
+        return f"{self._folder}/batch={batch_id}"
+
+    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store a batch's rows and return them as stored."""
+        return store(rows.select(*self._schema.names), self.folder_of(batch_id), partition_by)
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         if not Files(self._spark).exists(self._folder):

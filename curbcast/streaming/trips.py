@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,10 +10,9 @@ from curbcast.functions.keys import zone_key, zone_number
 from curbcast.functions.times import month_of
 from curbcast.operators.cleaning import clean_trips
 from curbcast.operators.counts import PAIR
-from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.zones import attach_features
 from curbcast.sources.files import Files
-from curbcast.sources.monthly import stored_months
+from curbcast.sources.monthly import stored_months, union_by_name
 from curbcast.sources.stored import no_rows
 from curbcast.streaming.job import BatchLog, TripStreamJob, trip_schema
 
@@ -48,50 +44,46 @@ class TripDedupStream(TripStreamJob):
     """Keeps the first copy of records that are equal in every column but ``file_month``.
 
     Copies may come any number of months apart, so ``dropDuplicates`` would have to hold every trip ever seen
-    in the state store. The table of kept trips already does, so each batch is checked against that instead.
+    in the state store. The table ``kept`` already does, so each batch is checked against that instead.
+
+    Only a small part of it is shuffled. Copies share their pickup time, so if they came in different months'
+    files, at least one of them is a *stray*, picked up outside its file's month, and strays are rare.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.kept = BatchLog(spark, f"{folder}/kept", trip_schema())
-        self._received = BatchLog(spark, f"{folder}/received", "file_month date, pu_zone bigint, received bigint")
+        receipt = "file_month date, pu_zone bigint, stray bigint, received bigint"
+        self._receipts = BatchLog(spark, f"{folder}/receipts", receipt)
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         return trips.writeStream.foreachBatch(self._keep_new_records)
 
     def result(self) -> DataFrame:
         """Per ``file_month`` and ``pu_zone``: the records ``received``, ``kept`` and ``dropped``."""
-        tallies = self._received.read().unionByName(_tally(self.kept.read(), "kept"), allowMissingColumns=True)
-        totals = tallies.groupBy("file_month", zone_key("pu_zone").alias("pu_zone")).agg(
-            F.sum("received").alias("received"), F.zeroifnull(F.sum("kept")).alias("kept")
+        kept = self.kept.read().select("file_month", "pu_zone", F.lit(True).alias("kept"))
+        totals = (
+            self._receipts.read()
+            .unionByName(kept, allowMissingColumns=True)
+            .groupBy("file_month", zone_number("pu_zone").alias("pu_zone"))
+            .agg(F.sum("received").alias("received"), F.count("kept").alias("kept"))
         )
-        return totals.withColumn("dropped", F.col("received") - F.col("kept"))
+        return totals.withColumns({"pu_zone": zone_key("pu_zone"), "dropped": F.col("received") - F.col("kept")})
 
     def _keep_new_records(self, batch: DataFrame, batch_id: int) -> None:
-        tally_folder = self._received.write(_tally(batch, "received").repartition(1), batch_id, ["file_month"])
-        months = stored_months(self.spark, tally_folder)
-
-        # Grouping collapses copies before the shuffle. Structs compare null equal to null, and NaN to NaN.
-        identity = [name for name in batch.columns if name != "file_month"]
-        firsts = batch.groupBy(*identity).agg(F.min("file_month").alias("file_month"))
-        earlier = _possible_copies(self.kept.read(before_batch=batch_id), batch, months)
-        seen = earlier.select(F.struct(*identity).alias("seen"))
-        self.kept.write(firsts.join(seen, F.struct(*identity) == F.col("seen"), "left_anti"), batch_id, ["file_month"])
-
-
-def _tally(trips: DataFrame, name: str) -> DataFrame:
-    return trips.groupBy("file_month", zone_number("pu_zone").alias("pu_zone")).agg(F.count("*").alias(name))
-
-
-def _possible_copies(kept: DataFrame, batch: DataFrame, batch_months: Sequence[date]) -> DataFrame:
-    """A small superset of the kept trips that the batch repeats, so that history need not be shuffled.
-
-    Copies share their pickup time. If they came in files of different months, at least one of them is
-    therefore a stray, picked up outside its file's month, and strays are rare.
-    """
-    is_stray = ~month_of("pickup_ts").eqNullSafe(F.col("file_month"))
-    fingerprint = F.xxhash64("pickup_ts", "dropoff_ts", *PAIR)
-    strays = broadcast_if_small(batch.where(is_stray).select(fingerprint.alias("stray")))
-    is_suspect = is_stray | F.col("file_month").isin(batch_months)
-    matched = kept.where(~is_suspect).join(strays, fingerprint == F.col("stray"), "left_semi")
-    return kept.where(is_suspect).union(matched)
+        is_stray = ~month_of("pickup_ts").eqNullSafe(F.col("file_month"))
+        fingerprint = F.xxhash64("pickup_ts", "dropoff_ts", *PAIR)
+        tally = batch.groupBy("file_month", "pu_zone", F.when(is_stray, fingerprint).alias("stray"))
+        receipts = self._receipts.write(tally.agg(F.count("*").alias("received")), batch_id, ["file_month"])
+
+        earlier = self.kept.read(before_batch=batch_id).withColumn("is_known", F.lit(True))
+        months = stored_months(self.spark, self._receipts.folder_of(batch_id))
+        is_suspect = is_stray | F.col("file_month").isin(months)
+        like_a_stray = earlier.where(~is_suspect).join(receipts.select("stray"), fingerprint == F.col("stray"), "semi")
+
+        # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
+        records = union_by_name([batch, earlier.where(is_suspect), like_a_stray])
+        firsts = records.groupBy(*[name for name in batch.columns if name != "file_month"]).agg(
+            F.min("file_month").alias("file_month"), F.max("is_known").alias("is_known")
+        )
+        self.kept.write(firsts.where(F.isnull("is_known")), batch_id, ["file_month"])
