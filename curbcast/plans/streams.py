@@ -1,4 +1,8 @@
-"""Backfills of the streaming jobs: the data folder's trips arrive month by month, with restarts in between."""
+"""Backfills of the streaming jobs: the data folder's monthly files arrive in order, with restarts in between.
+
+``runs`` is the number of deliveries; the job stops after each and is resumed for the next. ``None`` delivers one
+month at a time, which is the default for the jobs whose results speak of single files.
+"""
 
 from __future__ import annotations
 
@@ -19,98 +23,92 @@ from curbcast.streaming.monitor import SurgeMonitorStream, weekday_baselines
 from curbcast.streaming.trips import TripDedupStream, TripLoadStream
 from curbcast.study import PICKUP, STUDY, Study
 
-# Jobs to which batching does not matter get the files in two runs; the others get one month per run.
-_IN_TWO_RUNS = 2
-_MONTH_BY_MONTH = None
-
-
-def stream_trip_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+_LOADED_COLUMNS = (
+    "file_month",
+    "pickup_ts",
+    "dropoff_ts",
+    "pu_zone",
+    "do_zone",
+    "pu_feature_pos",
+    "do_feature_pos",
+    "passenger_count",
+    "trip_distance",
+    "total_amount",
+)
+
+
+def stream_trip_load(spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2) -> DataFrame:
     """The main columns of a trip table to which every arriving trip was appended exactly once."""
     tables = Tables(spark, data_dir)
     mapped = materialize(mapped_zones(tables.zones(), tables.allowlist()).select("zone_id", "feature_pos"))
-    job = partial(TripLoadStream, spark, mapped=mapped)
-    return replay(tables.raw("trips"), job, output or new_folder(spark, "stream"), _IN_TWO_RUNS).select(
-        "file_month",
-        "pickup_ts",
-        "dropoff_ts",
-        "pu_zone",
-        "do_zone",
-        "pu_feature_pos",
-        "do_feature_pos",
-        "passenger_count",
-        "trip_distance",
-        "total_amount",
-    )
-
-
-def stream_trip_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    return replay(tables.raw("trips"), partial(TripLoadStream, mapped=mapped), runs, output).select(*_LOADED_COLUMNS)
+
+
+def stream_trip_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None
+) -> DataFrame:
     """Records received, kept and dropped per file and zone when repeats are removed on arrival."""
-    history = Tables(spark, data_dir).raw("trips")
-    return replay(history, partial(TripDedupStream, spark), output or new_folder(spark, "stream"), _MONTH_BY_MONTH)
+    return replay(Tables(spark, data_dir).raw("trips"), TripDedupStream, runs, output)
 
 
 def stream_daily_zone_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2, study: Study = STUDY
 ) -> DataFrame:
     """The daily series of both sides, maintained from arriving files."""
-    history = Tables(spark, data_dir).essentials("trips")
-    job = partial(DailyCountStream, spark, period=study.period)
-    return replay(history, job, output or new_folder(spark, "stream"), _IN_TWO_RUNS)
+    job = partial(DailyCountStream, period=study.period)
+    return replay(Tables(spark, data_dir).essentials("trips"), job, runs, output)
 
 
 def stream_closed_hour_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, grace_days: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None, grace_days: int = 3
 ) -> DataFrame:
     """Pickups per hour that came before and after the hour's count was made final."""
-    history = Tables(spark, data_dir).raw("trips")
-    job = partial(ClosedHourStream, spark, grace_days=grace_days)
-    return replay(history, job, output or new_folder(spark, "stream"), _MONTH_BY_MONTH)
+    return replay(Tables(spark, data_dir).raw("trips"), partial(ClosedHourStream, grace_days=grace_days), runs, output)
 
 
-def stream_weekly_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weekly_demand(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2
+) -> DataFrame:
     """Mean rides per weekday and hour, maintained from arriving files."""
-    history = Tables(spark, data_dir).essentials("trips")
-    return replay(history, partial(WeeklyDemandStream, spark), output or new_folder(spark, "stream"), _IN_TWO_RUNS)
+    return replay(Tables(spark, data_dir).essentials("trips"), WeeklyDemandStream, runs, output)
 
 
 def stream_top_flows(
-    spark: SparkSession, data_dir: str, output: str | None = None, selection: FlowSelection = FLOW_PRESETS["light"]
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    runs: int | None = 2,
+    selection: FlowSelection = FLOW_PRESETS["light"],
 ) -> DataFrame:
     """The leaderboard of flows between allow-listed zones, maintained from arriving files."""
     tables = Tables(spark, data_dir)
-    job = partial(TopFlowStream, spark, allowlist=tables.allowlist(), selection=selection)
-    return replay(tables.essentials("trips"), job, output or new_folder(spark, "stream"), _IN_TWO_RUNS)
+    job = partial(TopFlowStream, allowlist=tables.allowlist(), selection=selection)
+    return replay(tables.essentials("trips"), job, runs, output)
 
 
 def stream_sliding_zone_demand(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2, study: Study = STUDY
 ) -> DataFrame:
     """Each zone's busiest sliding hour of every day, maintained from arriving files."""
-    history = Tables(spark, data_dir).essentials("trips")
-    job = partial(SlidingPeakStream, spark, period=study.period)
-    return replay(history, job, output or new_folder(spark, "stream"), _IN_TWO_RUNS)
+    job = partial(SlidingPeakStream, period=study.period)
+    return replay(Tables(spark, data_dir).essentials("trips"), job, runs, output)
 
 
 def stream_next_day_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None, study: Study = STUDY
 ) -> DataFrame:
     """The stored model's next-day pickup forecast, as issued after each monthly file."""
     tables = Tables(spark, data_dir)
-    job = partial(
-        NextDayForecastStream,
-        spark,
-        allowlist=tables.allowlist(),
-        models=read_models(tables.raw("model_trees"), [PICKUP]),
-        first_day=study.period.first_day,
-    )
-    return replay(tables.essentials("trips"), job, output or new_folder(spark, "stream"), _MONTH_BY_MONTH)
+    models = read_models(tables.raw("model_trees"), [PICKUP])
+    job = partial(NextDayForecastStream, allowlist=tables.allowlist(), models=models, first_day=study.period.first_day)
+    return replay(tables.essentials("trips"), job, runs, output)
 
 
 def stream_demand_monitor(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2, study: Study = STUDY
 ) -> DataFrame:
     """Daily pickups in ``later_trips`` against each zone's usual weekday, with surges flagged."""
     tables = Tables(spark, data_dir)
     baselines = materialize(weekday_baselines(tables.trips(), study.period))
-    job = partial(SurgeMonitorStream, spark, baselines=baselines, watched=study.follow_up)
-    return replay(tables.essentials("later_trips"), job, output or new_folder(spark, "stream"), _IN_TWO_RUNS)
+    job = partial(SurgeMonitorStream, baselines=baselines, watched=study.follow_up)
+    return replay(tables.essentials("later_trips"), job, runs, output)

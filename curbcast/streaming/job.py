@@ -21,7 +21,7 @@ from curbcast.sources.files import Files
 from curbcast.sources.monthly import month_partition, stored_months
 from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SCHEMA
 from curbcast.sources.stored import no_rows, store
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, new_folder
 
 INBOX_SCHEMA = StructType([*TRIP_FILE_SCHEMA, FILE_MONTH])
 
@@ -112,7 +112,12 @@ def trip_schema() -> StructType:
     return StructType([StructField(TRIP_COLUMN_NAMES.get(f.name, f.name), f.dataType) for f in INBOX_SCHEMA])
 
 
-def replay(history: DataFrame, new_job: Callable[[str], TripStreamJob], folder: str, runs: int | None) -> DataFrame:
+def replay(
+    history: DataFrame,
+    new_job: Callable[[SparkSession, str], TripStreamJob],
+    runs: int | None,
+    folder: str | None = None,
+) -> DataFrame:
     """Backfill a job from a trip table, as if its monthly files arrived in order, and return the result.
 
     The months are delivered in ``runs`` groups, or one by one for ``None``. After each delivery a new job
@@ -120,6 +125,7 @@ def replay(history: DataFrame, new_job: Callable[[str], TripStreamJob], folder:
     """
     spark = history.sparkSession
     files = Files(spark)
+    folder = folder or new_folder(spark, "stream")
     waiting, inbox, job_folder = (f"{folder}/{name}" for name in ("waiting", "inbox", "job"))
     history.write.partitionBy(FILE_MONTH.name).parquet(waiting)
     files.make_folder(inbox)
@@ -129,5 +135,5 @@ def replay(history: DataFrame, new_job: Callable[[str], TripStreamJob], folder:
     for start in range(0, len(months), months_per_run):
         for month in months[start : start + months_per_run]:
             files.move(month_partition(waiting, month), month_partition(inbox, month))
-        new_job(job_folder).catch_up(inbox)
-    return new_job(job_folder).result()
+        new_job(spark, job_folder).catch_up(inbox)
+    return new_job(spark, job_folder).result()

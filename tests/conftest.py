@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.session import build_session
-from curbcast.sources.schemas import TRIP_COLUMN_NAMES
+from curbcast.sources.tables import Tables
 from tests import town
 
 
@@ -62,6 +63,14 @@ def folder_with(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 
 @pytest.fixture
-def trips_of(spark: SparkSession) -> Callable[..., DataFrame]:
+def trips_of(spark: SparkSession, folder_with: Callable[..., str]) -> Callable[..., DataFrame]:
     """Makes a DataFrame of ``town.trip`` rows under the library's column names."""
-    return lambda rows: spark.createDataFrame(town.trip_table(rows)).withColumnsRenamed(TRIP_COLUMN_NAMES)
+    return lambda rows: Tables(spark, folder_with(trips=rows)).trips()
+
+
+@pytest.fixture
+def two_series(spark: SparkSession) -> DataFrame:
+    """Daily pickups of zone 4 (10, 20, ... 80, without 5 January) and of zone 13 (3 and 5)."""
+    busy = [("4", day, 10 * place) for place, day in enumerate((1, 2, 3, 4, 6, 7, 8, 9), start=1)]
+    counts = [("pickup", zone, date(2024, 1, day), count) for zone, day, count in [*busy, ("13", 1, 3), ("13", 2, 5)]]
+    return spark.createDataFrame(counts[::-1], "side string, zone_id string, trip_date date, trip_count bigint")

@@ -1,14 +1,20 @@
-"""Comparing job results with DuckDB."""
+"""Helpers for comparing results and for interrupting jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from curbcast.sources.stored import Journal
+
 TABLES = ("trips", "later_trips", "reissued_trips", "text_trips", "zone_features", "zone_allowlist", "model_trees")
 
 
@@ -22,6 +28,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str, sql: str) -> pd.DataFrame:
+    with duckdb_over(data_dir) as database:
+        return database.sql(sql).to_arrow_table().to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floating-point values may differ in their last digits."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
@@ -50,3 +61,18 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted plain tuples, nulls first."""
     selected = frame.select(*columns) if columns else frame
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+@contextmanager
+def crash_before_journal(after_records: int = 0) -> Iterator[None]:
+    """Expect the block to die at the worst moment: with its data written but not yet journalled."""
+    append, written = Journal.append, []
+
+    def append_or_die(journal: Journal, record: dict) -> None:
+        if len(written) == after_records:
+            raise OSError("made-up failure")
+        written.append(append(journal, record))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(Journal, "append", append_or_die)
+        yield
