@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("job", help="run one of those jobs")
     command.add_argument("name", choices=catalog.jobs(), metavar="NAME")
     command.add_argument("data_dir", help="the folder of Parquet tables")
-    command.add_argument("--output", help="store the result here instead of showing its first rows")
+    command.add_argument("--output", help="store the result under OUTPUT/NAME instead of showing its first rows")
     command.set_defaults(run=_job)
     return parser
 
@@ -140,6 +140,6 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     result = catalog.jobs()[args.name](spark, args.data_dir)
     if args.output:
-        store(result, args.output)
+        store(result, f"{args.output}/{args.name}")
     else:
         result.show()

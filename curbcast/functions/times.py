@@ -43,8 +43,8 @@ def hour_start(day: Column, hour: Column) -> Column:
 
 
 def seconds_between(start: Column, end: Column) -> Column:
-    """The wall-clock difference in seconds, as a decimal that keeps every microsecond."""
-    return (end - start).cast("decimal(20,6)")
+    """The wall-clock difference in seconds, fractions included."""
+    return (end - start).cast("decimal(20,6)").cast("double")
 
 
 def is_weekend(day: str) -> Column:

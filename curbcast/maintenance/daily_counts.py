@@ -71,7 +71,8 @@ class DailyCountTable:
         if not newer:
             return no_rows(self._spark, _CHANGE_SCHEMA)
 
-        merged = materialize(self._merged(deliveries.where(is_among(newer)), replaced=list(newer)))
+        replaced = [month for month in newer if month in counted]
+        merged = materialize(self._merged(deliveries.where(is_among(newer)), replaced))
         old, new = F.col("old_count"), F.col("trip_count")
         change_type = F.when(old == 0, "insert").when(new == 0, "delete").otherwise("update")
         changes = merged.where(old != new).select(*_KEY, old, new.alias("new_count"), change_type.alias("change_type"))
@@ -83,24 +84,21 @@ class DailyCountTable:
     def _merged(self, trips: DataFrame, replaced: Sequence[date]) -> DataFrame:
         """The stored rows without the ``replaced`` files' shares, plus the counts of ``trips``."""
         by = {"trip_date": date_of("ts"), "file_month": F.col("file_month")}
-        fresh = count_by_zone(trips, by, self._keep).select(
-            *_KEY, F.lit(0).alias("trip_count"), F.create_map("file_month", "trip_count").alias("by_file")
-        )
-        stored = self._table.read()
+        shares = F.map_from_entries(F.collect_list(F.struct("file_month", "trip_count"))).alias("added_by_file")
+        added = count_by_zone(trips, by, self._keep).groupBy(*_KEY).agg(F.sum("trip_count").alias("added"), shares)
+        stored = self._table.read().withColumn("old_count", F.col("trip_count"))
         if replaced:
-            stored = stored.withColumn("by_file", F.map_filter("by_file", lambda month, _: ~month.isin(replaced)))
-        united = (
-            stored.unionByName(fresh)
-            .groupBy(*_KEY)
-            .agg(
-                F.sum("trip_count").alias("old_count"),
-                F.map_from_entries(F.flatten(F.collect_list(F.map_entries("by_file")))).alias("by_file"),
-            )
+            withdrawn = sum(F.zeroifnull(F.try_element_at("by_file", F.lit(month))) for month in replaced)
+            remaining = F.map_filter("by_file", lambda month, _: ~month.isin(replaced))
+            stored = stored.withColumns({"trip_count": F.col("trip_count") - withdrawn, "by_file": remaining})
+        return stored.join(added, list(_KEY), "full").select(
+            *_KEY,
+            F.zeroifnull("old_count").alias("old_count"),
+            (F.zeroifnull("trip_count") + F.zeroifnull("added")).alias("trip_count"),
+            F.coalesce(F.map_concat("by_file", "added_by_file"), "by_file", "added_by_file").alias("by_file"),
         )
-        total = F.aggregate(F.map_values("by_file"), F.lit(0).cast("bigint"), lambda so_far, share: so_far + share)
-        return united.withColumn("trip_count", total)
 
     def _commit(self, merged: DataFrame, editions: dict[date, int]) -> None:
         change = ", ".join(f"{month} #{number}" for month, number in editions.items())
         counted = {str(month): number for month, number in {**self.deliveries(), **editions}.items()}
-        self._table.replace(merged.where(F.size("by_file") > 0), change, deliveries=counted)
+        self._table.replace(merged.where(F.col("trip_count") > 0), change, deliveries=counted)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +23,11 @@ def newest_deliveries(deliveries: DataFrame) -> dict[date, int]:
 
 def is_among(editions: dict[date, int]) -> Column:
     """Whether a row belongs to one of these deliveries, as a filter that reaches the scan."""
-    months_of = {number: [month for month in editions if editions[month] == number] for number in editions.values()}
-    tests = [(F.col("delivery_no") == number) & F.col("file_month").isin(months) for number, months in months_of.items()]
-    return reduce(or_, tests, F.lit(False))
+    matches = F.lit(False)
+    for number in sorted(set(editions.values())):
+        months = [month for month in editions if editions[month] == number]
+        matches |= (F.col("delivery_no") == number) & F.col("file_month").isin(months)
+    return matches
 
 
 class TripTable:

@@ -29,7 +29,7 @@ def score(features: DataFrame, models: Models) -> DataFrame:
             scores[rows] = models[side].predict(batch.iloc[rows])
         return pd.Series(scores)
 
-    return spread(features, *SERIES).withColumn("prediction", predict(F.struct(*SERIES, *FEATURES)))
+    return features.withColumn("prediction", predict(F.struct(*SERIES, *FEATURES)))
 
 
 def regression_metrics(scored: DataFrame, *keys: str) -> DataFrame:
@@ -66,7 +66,7 @@ def validation_curve(features: DataFrame, models: Models) -> DataFrame:
                 sums = {"round_no": models[side].rounds, "squared": np.square(errors).sum(axis=0)}
                 yield pd.DataFrame(sums).assign(side=side, rows=len(rows))
 
-    inputs = spread(features.select(*SERIES, *FEATURES, "trip_count"), *SERIES)
+    inputs = features.select(*SERIES, *FEATURES, "trip_count")
     partial = inputs.mapInPandas(sum_errors, "side string, round_no int, squared double, rows bigint")
     # A side's sums are added in one order for all its trees, so equal errors stay exactly equal.
     by_round = partial.repartition("side").groupBy("side", "round_no")
@@ -97,7 +97,7 @@ def blanking_importance(features: DataFrame, models: Models) -> DataFrame:
     means = features.groupBy("side").agg(*[F.avg(name).alias(f"mean_{name}") for name in FEATURES])
     blanked = F.col("feature")
     variants = (
-        features.join(means, "side")
+        spread(features.join(means, "side"), *SERIES)
         .withColumn("feature", F.explode(F.lit([None, *FEATURES, _ZONE])))
         .withColumns({n: F.when(blanked == n, F.col(f"mean_{n}")).otherwise(F.col(n)) for n in FEATURES})
         .withColumn("zone_id", F.concat(F.when(blanked == _ZONE, "not ").otherwise(""), "zone_id"))

@@ -85,7 +85,7 @@ def horizon_bands(
 
     held_out = DateRange(study.validation_start, study.period.last_day)
     trial = daily_predictions(forecast_from_origins(daily, models, [held_out.first_day], held_out.days))
-    # The models describe days with trips, so they are judged on those.
+    # The models describe days with trips, so they are tested on those.
     errors = materialize(
         with_actuals(trial, daily)
         .where(F.col("trip_count") > 0)

@@ -1,4 +1,4 @@
-"""Turning trip records into clean, typed trips, and judging their validity."""
+"""Turning trip records into clean, typed trips, and checking their validity."""
 
 from __future__ import annotations
 
@@ -53,13 +53,13 @@ def parse_text_trips(records: DataFrame) -> DataFrame:
     )
 
 
-def judge_trips(trips: DataFrame, zones: DataFrame, period: DateRange) -> DataFrame:
+def with_verdicts(trips: DataFrame, zones: DataFrame, period: DateRange) -> DataFrame:
     """Add ``verdict``: the first check below that a trip fails, or "valid". Zone ids must be unfilled."""
     known = broadcast_if_small(zones.select(F.col("zone_id").try_cast("bigint").alias("id")).distinct())
-    judged = trips
+    matched = trips
     for side in SIDES:
         match = f"{side.name}_match"
-        judged = judged.join(known.toDF(match), F.col(side.zone) == F.col(match), "left")
+        matched = matched.join(known.toDF(match), F.col(side.zone) == F.col(match), "left")
     verdict = (
         F.when(F.isnull("pickup_ts") | F.isnull("dropoff_ts"), "missing_time")
         .when(F.isnull("pu_zone") | F.isnull("do_zone"), "missing_zone")
@@ -68,4 +68,4 @@ def judge_trips(trips: DataFrame, zones: DataFrame, period: DateRange) -> DataFr
         .when(F.isnull("pickup_match") | F.isnull("dropoff_match"), "unknown_zone")
         .otherwise(VALID)
     )
-    return judged.select(*trips.columns, verdict.alias("verdict"))
+    return matched.select(*trips.columns, verdict.alias("verdict"))

@@ -24,7 +24,7 @@ _MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
 def timed_trips(trips: DataFrame) -> DataFrame:
     """The trips that end after they start, with their duration in ``seconds``."""
     start, end = F.col("pickup_ts"), F.col("dropoff_ts")
-    return trips.where(end > start).withColumn("seconds", seconds_between(start, end).cast("double"))
+    return trips.where(end > start).withColumn("seconds", seconds_between(start, end))
 
 
 def exact_travel_times(trips: DataFrame) -> DataFrame:
@@ -88,19 +88,23 @@ def concurrent_trips(trips: DataFrame, period: DateRange) -> DataFrame:
     summed per instant and folded into minutes and then hours, each relative to the number of trips under way
     when the span begins. Only the hours of the period pass through the last, unpartitioned running sum.
     """
-    kept = timed_trips(trips).where(period.holds("pickup_ts") & period.holds("dropoff_ts"))
+    start, end = F.col("pickup_ts"), F.col("dropoff_ts")
     is_pickup = F.col("change") > 0
-    moment = F.when(is_pickup, F.col("pickup_ts")).otherwise(F.col("dropoff_ts"))
-    micros = (seconds_between(wall_clock(period.first_day), moment) * _MICROS_PER_SECOND).cast("bigint")
-    events = kept.withColumn("change", F.explode(F.lit([1, -1]))).select(micros.alias("start"), "change")
-
+    events = (
+        trips.where(period.holds("pickup_ts") & period.holds("dropoff_ts") & (end > start))
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .select(F.when(is_pickup, start).otherwise(end).alias("moment"), "change")
+    )
     # An empty event opens every hour, so that hours without events exist and have their opening level.
-    period_micros = period.days * HOURS_PER_DAY * _MICROS_PER_HOUR
-    openings = trips.sparkSession.range(0, period_micros, _MICROS_PER_HOUR).withColumn("change", F.lit(0))
+    openings = trips.sparkSession.range(period.days * HOURS_PER_DAY).select(
+        hour_start(F.lit(period.first_day), F.col("id").cast("int")), F.lit(0)
+    )
+    elapsed = seconds_between(wall_clock(period.first_day), F.col("moment"))
     instants = (
         events.union(openings)
-        .groupBy("start")
+        .groupBy("moment")
         .agg(F.sum("change").alias("change"), F.count_if(is_pickup).alias("trip_count"))
+        .withColumn("start", F.rint(elapsed * _MICROS_PER_SECOND).cast("bigint"))
     )
     into_hour = F.col("start") % _MICROS_PER_HOUR
     spans = instants.withColumns(
@@ -108,19 +112,19 @@ def concurrent_trips(trips: DataFrame, period: DateRange) -> DataFrame:
             "peak": F.col("change"),
             # A trip that ends on the hour is not under way in it.
             "trip_count": F.when(into_hour == 0, F.col("change")).otherwise(F.col("trip_count")),
-            "busy": F.col("change").cast("decimal(18,0)") * (_MICROS_PER_HOUR - into_hour),
+            "busy": F.col("change").cast("double") * (_MICROS_PER_HOUR - into_hour),
         }
     )
     hours = _fold_spans(_fold_spans(spans, _MICROS_PER_MINUTE), _MICROS_PER_HOUR)
 
     carried = F.sum("change").over(Window.orderBy("start")) - F.col("change")
-    busy_micros = carried.cast("decimal(18,0)") * _MICROS_PER_HOUR + F.col("busy")
+    busy_micros = carried.cast("double") * _MICROS_PER_HOUR + F.col("busy")
     hour_no = (F.col("start") / _MICROS_PER_HOUR).cast("int")
     return hours.select(
         hour_start(F.lit(period.first_day), hour_no).alias("hour_start"),
         (carried + F.col("trip_count")).alias("active_trips"),
         (carried + F.col("peak")).alias("peak_trips"),
-        (busy_micros.cast("double") / _MICROS_PER_SECOND).alias("busy_seconds"),
+        (busy_micros / _MICROS_PER_SECOND).alias("busy_seconds"),
     ).where(F.col("active_trips") > 0)
 
 

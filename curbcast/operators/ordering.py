@@ -29,6 +29,8 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
     ``sort_rank`` is 1 plus the number of strictly earlier trips. A plain ``rank()`` would need all trips in
     one task. Here the period is cut into time slots, a few per partition, and the running sum of their counts
     tells each slot its first rank and its partition. Ranks are then local to a slot.
+
+    ``trips`` must come straight from files, so that a task that is run again numbers its rows alike.
     """
     at_most = max(trips.count(), 1)
     parallelism = trips.sparkSession.sparkContext.defaultParallelism
@@ -36,10 +38,10 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
     part_rows = math.ceil(at_most / parts)
     slot_seconds = period.days * _SECONDS_PER_DAY / (parts * _SLOTS_PER_PART)
 
-    elapsed = seconds_between(wall_clock(period.first_day), F.col(side.time)).cast("double")
+    elapsed = seconds_between(wall_clock(period.first_day), F.col(side.time))
     kept = (
         trips.where(period.holds(side.time))
-        .select(*_COLUMNS, F.floor(elapsed / slot_seconds).alias("slot"))
+        .select(*_COLUMNS, F.floor(elapsed / slot_seconds).alias("slot"), F.monotonically_increasing_id().alias("row"))
         .withColumns(zone_keys(*PAIR))
     )
     earlier = F.sum("count").over(Window.orderBy("slot")) - F.col("count")
@@ -63,8 +65,7 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
 def _spread_crowded_slots(placed: DataFrame, crowded: DataFrame, side: Side) -> DataFrame:
     """Split slots that exceed a partition by sort key, and scatter each key's trips over its range of places.
 
-    Trips with the same key share a rank, so they may lie in any of those places. The input partition is part
-    of the hash, which parts even identical rows and gives the same result when a task is run again.
+    Trips with the same key share a rank, so they may lie in any of those places.
     """
     key = [side.time, side.zone]
     in_slot = Window.partitionBy("slot").orderBy(*key)
@@ -74,10 +75,9 @@ def _spread_crowded_slots(placed: DataFrame, crowded: DataFrame, side: Side) ->
         .agg(F.count("*").alias("ties"))
         .select(*key, "ties", (F.sum("ties").over(in_slot) - F.col("ties")).alias("earlier_in_slot"))
     )
-    scatter = F.pmod(F.xxhash64(*_COLUMNS, "source"), F.col("ties"))
+    scatter = F.pmod(F.xxhash64("row"), F.col("ties"))
     return (
-        placed.withColumn("source", F.spark_partition_id())
-        .join(broadcast_if_small(materialize(keys)), key, "left")
+        placed.join(broadcast_if_small(materialize(keys)), key, "left")
         .withColumn("earlier", F.col("earlier") + F.zeroifnull("earlier_in_slot"))
         .withColumn("place", F.col("earlier") + F.zeroifnull(scatter))
     )

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.functions.keys import zone_number, zone_pair
+from curbcast.functions.keys import zone_key, zone_number, zone_pair
 from curbcast.functions.times import date_of, month_label
 from curbcast.operators.counts import total_trips, trip_count
 from curbcast.operators.demand import ALL
@@ -16,8 +16,11 @@ from curbcast.operators.durations import timed_trips
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 HLL_LOG_REGISTERS = 14
+# A KLL sketch of this size is exact up to as many values, and beyond misses a rank by about 0.1% at most.
+KLL_SIZE = 2_500
 # A frequent-items sketch with m counters overstates a count by at most 3.5 / m of all items.
 _FREQUENT_ITEMS_ERROR_FACTOR = 3.5
+_MERGE_GROUPS = 1_024
 
 
 def daily_flow_sketches(trips: DataFrame) -> DataFrame:
@@ -50,9 +53,15 @@ def heavy_flows(trips: DataFrame, min_share: float, max_error: float) -> DataFra
         raise ValueError("Expected 0 < max_error < min_share <= 1")
     most_reported = math.ceil(1 / (min_share - max_error))
     counters = max(math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / max_error), most_reported)
-    sketch = trips.select(F.concat_ws(" ", *zone_pair()).alias("pair")).agg(
-        F.expr(f"approx_top_k(pair, {most_reported}, {counters})").alias("leaders"),
-        F.count("*").alias("total_trips"),
+    # Sketches are merged in two stages, so that no single task has to take in those of all others.
+    groups = (
+        trips.select(F.concat_ws(" ", *zone_pair()).alias("pair"), F.spark_partition_id().alias("task"))
+        .groupBy(F.col("task") % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"), trip_count())
+    )
+    sketch = groups.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("leaders"),
+        F.sum("trip_count").alias("total_trips"),
     )
     leaders = sketch.select(F.inline("leaders").alias("pair", "approx_trips"), "total_trips")
     return leaders.where(F.col("approx_trips") / F.col("total_trips") >= min_share).select(
@@ -63,21 +72,23 @@ def heavy_flows(trips: DataFrame, min_share: float, max_error: float) -> DataFra
     )
 
 
-def duration_quantiles(trips: DataFrame, quantiles: Mapping[str, float], rank_error: float) -> DataFrame:
-    """Named quantiles of trip durations per pickup zone and hour of the day, and for zone "all"."""
-    timed = timed_trips(trips).select(
-        zone_number("pu_zone").alias("zone"), F.hour("pickup_ts").alias("hour_of_day"), "seconds"
-    )
-    summaries = timed.groupingSets([["zone", "hour_of_day"], ["hour_of_day"]], "zone", "hour_of_day").agg(
-        trip_count(),
-        F.percentile_approx("seconds", list(quantiles.values()), math.ceil(1 / rank_error)).alias("found"),
+def duration_quantiles(trips: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Named quantiles of trip durations per pickup zone and hour of the day, from KLL sketches.
+
+    The rows for zone "all" come from merging the zones' sketches, so each trip is sketched only once.
+    """
+    zones = (
+        timed_trips(trips)
+        .groupBy(zone_number("pu_zone").alias("zone_id"), F.hour("pickup_ts").alias("hour_of_day"))
+        .agg(trip_count(), F.kll_sketch_agg_double("seconds", KLL_SIZE).alias("sketch"))
     )
-    return summaries.select(
-        F.coalesce(F.col("zone").cast("string"), F.lit(ALL)).alias("zone_id"),
-        "hour_of_day",
-        "trip_count",
-        *[F.col("found")[position].alias(name) for position, name in enumerate(quantiles)],
+    merged = (
+        zones.withColumn("zone_id", F.explode(F.array(zone_key("zone_id"), F.lit(ALL))))
+        .groupBy("zone_id", "hour_of_day")
+        .agg(total_trips(), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
     )
+    found = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(level)) for name, level in quantiles.items()}
+    return merged.withColumns(found).drop("sketch")
 
 
 def sample_rows(stored: DataFrame, fraction: float, seed: int) -> DataFrame:

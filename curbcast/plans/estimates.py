@@ -9,7 +9,7 @@ from curbcast.functions.keys import zone_key, zone_number
 from curbcast.operators import sketches
 from curbcast.sources.stored import store
 from curbcast.sources.tables import Tables
-from curbcast.sources.workspace import new_folder
+from curbcast.sources.workspace import table_folder
 
 DURATION_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -17,7 +17,7 @@ DURATION_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.9
 def approx_distinct_flows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roughly how many zone pairs are travelled per day, month and overall, from stored daily sketches."""
     daily = sketches.daily_flow_sketches(Tables(spark, data_dir).trips())
-    return sketches.merge_flow_sketches(store(daily, output or new_folder(spark, "flow-sketches")))
+    return sketches.merge_flow_sketches(store(daily, table_folder(spark, output, "flow_sketches")))
 
 
 def approx_heavy_flows(
@@ -27,9 +27,9 @@ def approx_heavy_flows(
     return sketches.heavy_flows(Tables(spark, data_dir).trips(), min_share, max_error)
 
 
-def approx_duration_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail durations per pickup zone and hour of the day."""
-    return sketches.duration_quantiles(Tables(spark, data_dir).trips(), DURATION_QUANTILES, rank_error)
+    return sketches.duration_quantiles(Tables(spark, data_dir).trips(), DURATION_QUANTILES)
 
 
 def sampled_zone_demand(
@@ -37,7 +37,7 @@ def sampled_zone_demand(
 ) -> DataFrame:
     """Pickups per zone as estimated from a stored, repeatable sample of whole trips."""
     drawn = sketches.sample_rows(Tables(spark, data_dir).trips(), fraction, seed)
-    sample = store(drawn, output or new_folder(spark, "sample"))
+    sample = store(drawn, table_folder(spark, output, "sampled_trips"))
     counts = sample.groupBy(zone_number("pu_zone").alias("zone")).agg(F.count("*").alias("sampled_trips"))
     estimate = F.round(F.col("sampled_trips") / fraction).cast("bigint")
     return counts.select(zone_key("zone").alias("zone_id"), "sampled_trips", estimate.alias("estimated_pickups"))

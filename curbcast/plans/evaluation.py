@@ -12,6 +12,7 @@ from curbcast.models.store import Models, read_models
 from curbcast.operators.counts import SERIES, daily_zone_counts
 from curbcast.operators.demand import ALL
 from curbcast.operators.features import daily_features
+from curbcast.session import spread
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import materialize
 from curbcast.study import SIDES, STUDY, TEST, VALIDATION, Study
@@ -20,14 +21,14 @@ log = logging.getLogger(__name__)
 
 
 def _rows_and_models(tables: Tables, split: str, study: Study) -> tuple[DataFrame, Models]:
-    features = daily_features(daily_zone_counts(tables.trips(), study.period), study)
+    features = daily_features(spread(daily_zone_counts(tables.trips(), study.period), *SERIES), study)
     return features.where(F.col("split") == split), read_models(tables.raw("model_trees"))
 
 
 def stored_model_test_scores(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The stored model's prediction for every test day of every zone, beside the observed count."""
-    scored = score(*_rows_and_models(Tables(spark, data_dir), TEST, study))
-    return scored.select(*SERIES, "trip_date", "trip_count", "prediction")
+    rows, models = _rows_and_models(Tables(spark, data_dir), TEST, study)
+    return score(rows, models).select(*SERIES, "trip_date", "trip_count", "prediction")
 
 
 def stored_model_metrics(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -31,7 +31,8 @@ def training_table(trips: DataFrame, study: Study = STUDY, sides: Sequence[Side]
         splits = [summary[side.name, split] for split in SPLITS]
         times = [time for row in splits for time in (row.first_ts, row.last_ts) if time is not None]
         sizes = ", ".join(f"{row.split} {row.row_count}" for row in splits)
-        log.info("%s times run from %s to %s; rows: %s", side.name, min(times, default=None), max(times, default=None), sizes)
+        first, last = min(times, default=None), max(times, default=None)
+        log.info("%s times run from %s to %s; rows: %s", side.name, first, last, sizes)
     return daily_features(daily, study)
 
 

@@ -13,8 +13,8 @@ from curbcast.operators.cleaning import (
     VALID,
     clean_trips,
     fill_missing_numbers,
-    judge_trips,
     parse_text_trips,
+    with_verdicts,
 )
 from curbcast.operators.counts import total_trips, trip_count
 from curbcast.operators.ordering import sort_trips
@@ -24,7 +24,7 @@ from curbcast.sources.inputs import Inputs
 from curbcast.sources.monthly import read_monthly_inputs, union_by_name, write_monthly_inputs
 from curbcast.sources.stored import store
 from curbcast.sources.tables import Tables
-from curbcast.sources.workspace import materialize, new_folder
+from curbcast.sources.workspace import materialize, new_folder, table_folder
 from curbcast.study import PICKUP, SIDES, STUDY, Side, Study
 
 
@@ -99,7 +99,7 @@ def union_drifted_months(spark: SparkSession, data_dir: str, output: str | None
     tables = Tables(spark, data_dir)
     united = fill_missing_numbers(union_by_name([tables.raw("trips"), tables.raw("later_trips")]))
     month_last = united.select(*[name for name in united.columns if name != "file_month"], "file_month")
-    return store(month_last, output or new_folder(spark, "all-months"), ["file_month"])
+    return store(month_last, table_folder(spark, output, "all_months"), ["file_month"])
 
 
 def text_trip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,7 +108,7 @@ def text_trip_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     One pass writes ``status=loaded``, the typed table, and ``status=quarantined``, which keeps the text.
     """
     parsed = parse_text_trips(Tables(spark, data_dir).trips("text_trips"))
-    return store(parsed, output or new_folder(spark, "text-trips"), ["status"]).drop("original")
+    return store(parsed, table_folder(spark, output, "typed_trips"), ["status"]).drop("original")
 
 
 def trip_validation_quarantine(
@@ -122,8 +122,8 @@ def trip_validation_quarantine(
     tables = Tables(spark, data_dir)
     trips = tables.trips()
     outcome = F.when(F.col("verdict") == VALID, VALID).otherwise(QUARANTINED)
-    judged = judge_trips(trips, tables.zones(), study.period).withColumn("outcome", outcome)
-    stored = store(judged, output or new_folder(spark, "validated"), ["outcome"])
+    checked = with_verdicts(trips, tables.zones(), study.period).withColumn("outcome", outcome)
+    stored = store(checked, table_folder(spark, output, "validated_trips"), ["outcome"])
 
     verdicts = materialize(stored.groupBy("file_month", "verdict").agg(trip_count()))
     written, received = verdicts.agg(total_trips()).first()[0] or 0, trips.count()
@@ -138,4 +138,4 @@ def sorted_trip_export(
 ) -> DataFrame:
     """The period's trips with their rank by time and zone, in files whose names sort in that order too."""
     ordered = sort_trips(Tables(spark, data_dir).trips(), side, study.period)
-    return store(ordered, output or new_folder(spark, "sorted-trips"))
+    return store(ordered, table_folder(spark, output, f"trips_by_{side.name}"))

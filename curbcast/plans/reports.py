@@ -35,13 +35,20 @@ ANALYSES = {
 
 _ZONE_REPORTS = {f"{side.name}_{metric}": (side, metric) for side in SIDES for metric in METRICS}
 
+Choices = str | int | Iterable[str | int]
 
-def choose_reports(analyses: Iterable[str | int], metrics: Iterable[str] = (AVERAGE,)) -> list[str]:
+
+def _normalised(choices: Choices) -> list[str]:
+    listed = [choices] if isinstance(choices, (str, int)) else choices
+    return [str(choice).strip().lower() for choice in listed]
+
+
+def choose_reports(analyses: Choices, metrics: Choices = AVERAGE) -> list[str]:
     """The reports that a user's choices stand for, ignoring letter case and surrounding white space.
 
     A zone analysis gives one report per metric, such as "pickup_total"; those names are choices too.
     """
-    metrics = [metric.strip().lower() for metric in metrics]
+    metrics = _normalised(metrics)
     if not metrics or not set(metrics) <= set(METRICS):
         raise ValueError(f"Unknown metric in {metrics}; choose from {', '.join(METRICS)}")
     meanings = {report: [report] for report in _ZONE_REPORTS}
@@ -50,10 +57,9 @@ def choose_reports(analyses: Iterable[str | int], metrics: Iterable[str] = (AVER
         meanings.update(dict.fromkeys((name, *aliases), by_metric))
 
     reports = []
-    for analysis in analyses:
-        choice = str(analysis).strip().lower()
+    for choice in _normalised(analyses):
         if choice not in meanings:
-            raise ValueError(f"Unknown analysis {analysis!r}; choose 1 to 4 or from {', '.join(ANALYSES)}")
+            raise ValueError(f"Unknown analysis {choice!r}; choose 1 to 4 or from {', '.join(ANALYSES)}")
         reports += meanings[choice]
     return list(dict.fromkeys(reports))
 
@@ -88,8 +94,8 @@ def publish_reports(
     spark: SparkSession,
     inputs: Inputs,
     output: str,
-    analyses: Iterable[str | int] = tuple(ANALYSES),
-    metrics: Iterable[str] = (AVERAGE,),
+    analyses: Choices = tuple(ANALYSES),
+    metrics: Choices = AVERAGE,
     flows: FlowSelection = FLOW_PRESETS["detailed"],
 ) -> dict[str, DataFrame]:
     """Create or overwrite one folder per report under ``output``, and return the reports as stored.

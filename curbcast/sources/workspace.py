@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def table_folder(spark: SparkSession, output: str | None, table: str) -> str:
+    """Where a job stores a table: always in a folder of its own, so that it overwrites nothing else."""
+    return f"{output}/{table}" if output else new_folder(spark, table)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

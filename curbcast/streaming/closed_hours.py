@@ -45,7 +45,7 @@ class ClosedHourStream(TripStreamJob):
         open_from = date.fromisoformat(self._hours.notes().get("open_from", str(date.min)))
         closed_by_file = F.date_sub("file_month", self._grace_days)
 
-        # Judging each row by its own file gives the same result when a batch holds several months.
+        # Holding each row against its own file gives the same result when a batch holds several months.
         is_late = date_of("pickup_ts") < F.greatest(closed_by_file, F.lit(str(open_from)).cast("date"))
         self.late_trips.write(batch.where(is_late), batch_id)
 
@@ -71,6 +71,7 @@ class ClosedHourStream(TripStreamJob):
             )
         )
         open_from = max(open_from, hours.agg(F.max("open_from")).first()[0] or open_from)
-        hours = hours.where(F.isnotnull("hour_start")).withColumn("is_closed", F.col("hour_start") < wall_clock(open_from))
+        is_closed = F.col("hour_start") < wall_clock(open_from)
+        hours = hours.where(F.isnotnull("hour_start")).withColumn("is_closed", is_closed)
         self.closed_hours.write(hours.where(F.col("is_closed") & ~F.col("was_closed")), batch_id)
         self._hours.replace(hours, change, open_from=str(open_from))

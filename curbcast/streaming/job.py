@@ -8,6 +8,7 @@ regardless, because it holds counts per zone and time rather than trips.
 from __future__ import annotations
 
 import math
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import Any
@@ -25,6 +26,9 @@ from curbcast.sources.workspace import materialize, new_folder
 
 INBOX_SCHEMA = StructType([*TRIP_FILE_SCHEMA, FILE_MONTH])
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_start_lock = threading.Lock()
+
 
 class TripStreamJob(ABC):
     """A streaming query over an inbox. All it knows lies in ``folder``, so a new object resumes an old one."""
@@ -74,6 +78,17 @@ class RunningCountJob(TripStreamJob):
     def publish(self, counts: DataFrame, batch_id: int) -> None:
         """Store the aggregation's output. After a failure Spark calls this again with the same batch."""
 
+    def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
+        # Every batch commits each state partition, however empty, so small state gets at most one per core.
+        # A query copies the session's settings as it starts.
+        with _start_lock:
+            configured = self.spark.conf.get(_PARTITIONS)
+            self.spark.conf.set(_PARTITIONS, min(int(configured), self.spark.sparkContext.defaultParallelism))
+            try:
+                return super().start(inbox, max_bytes_per_batch, **trigger)
+            finally:
+                self.spark.conf.set(_PARTITIONS, configured)
+
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         # Materializing updates the state exactly once, however often ``publish`` reads the batch.
         def on_batch(counts: DataFrame, batch_id: int) -> None:
@@ -121,18 +136,20 @@ def replay(
     """Backfill a job from a trip table, as if its monthly files arrived in order, and return the result.
 
     The months are delivered in ``runs`` groups, or one by one for ``None``. After each delivery a new job
-    object is made on the same folder, catches up and stops, just as a scheduled run would.
+    object is made on the same folder, catches up and stops, just as a scheduled run would. A backfill that was
+    interrupted goes on from there when it is given the same ``folder``.
     """
     spark = history.sparkSession
     files = Files(spark)
     folder = folder or new_folder(spark, "stream")
     waiting, inbox, job_folder = (f"{folder}/{name}" for name in ("waiting", "inbox", "job"))
-    history.write.partitionBy(FILE_MONTH.name).parquet(waiting)
-    files.make_folder(inbox)
+    if not files.exists(inbox):
+        store(history, waiting, [FILE_MONTH.name])
+        files.make_folder(inbox)
 
     months = stored_months(spark, waiting)
     months_per_run = max(1, math.ceil(len(months) / runs)) if runs else 1
-    for start in range(0, len(months), months_per_run):
+    for start in range(0, max(len(months), 1), months_per_run):
         for month in months[start : start + months_per_run]:
             files.move(month_partition(waiting, month), month_partition(inbox, month))
         new_job(spark, job_folder).catch_up(inbox)

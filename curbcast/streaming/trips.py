@@ -76,13 +76,12 @@ class TripDedupStream(TripStreamJob):
         tally = batch.groupBy("file_month", "pu_zone", F.when(is_stray, fingerprint).alias("stray"))
         receipts = self._receipts.write(tally.agg(F.count("*").alias("received")), batch_id, ["file_month"])
 
-        earlier = self.kept.read(before_batch=batch_id).withColumn("is_known", F.lit(True))
         months = stored_months(self.spark, self._receipts.folder_of(batch_id))
-        is_suspect = is_stray | F.col("file_month").isin(months)
-        like_a_stray = earlier.where(~is_suspect).join(receipts.select("stray"), fingerprint == F.col("stray"), "semi")
+        may_be_repeated = is_stray | F.col("file_month").isin(months) | fingerprint.isin(receipts.select("stray"))
+        earlier = self.kept.read(before_batch=batch_id).where(may_be_repeated)
 
         # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
-        records = union_by_name([batch, earlier.where(is_suspect), like_a_stray])
+        records = union_by_name([batch, earlier.withColumn("is_known", F.lit(True))])
         firsts = records.groupBy(*[name for name in batch.columns if name != "file_month"]).agg(
             F.min("file_month").alias("file_month"), F.max("is_known").alias("is_known")
         )

@@ -40,7 +40,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """About 400,000 trips, enough to judge the accuracy of models."""
+    """About 400,000 trips, enough to measure the accuracy of models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

@@ -83,7 +83,8 @@ def test_travel_time_quantiles_are_durations_that_occur(spark, folder_with):
 def test_analyses_are_chosen_by_number_title_or_name():
     assert reports.choose_reports([1, " Flow Map\n", "WEEKLY_DEMAND"]) == ["weekly_demand", "flow_map"]
     assert reports.choose_reports(["2", "dropoff_total"]) == ["pickup_average", "dropoff_total"]
-    assert reports.choose_reports(["Dropoff Zone Heatmap"], [" Total ", "average"]) == ["dropoff_total", "dropoff_average"]
+    assert reports.choose_reports("Dropoff Zone Heatmap", " Total ") == ["dropoff_total"]
+    assert reports.choose_reports(3, ["total", "average"]) == ["dropoff_total", "dropoff_average"]
 
 
 @pytest.mark.parametrize(("analyses", "metrics"), [(["1", "5"], ["total"]), (["1", "2"], ["median"])])

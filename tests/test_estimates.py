@@ -83,7 +83,7 @@ def test_sampled_demand(spark, data_dir):
 def test_identical_rows_are_drawn_independently(spark, folder_with, tmp_path):
     data_dir = folder_with(trips=[trip("2024-01-05 08:00")] * 4000)
     estimates.sampled_zone_demand(spark, data_dir, str(tmp_path), fraction=0.25)
-    sample = pq.read_table(tmp_path)
+    sample = pq.read_table(tmp_path / "sampled_trips")
     assert 880 < sample.num_rows < 1120 and sample.num_columns == len(TRIP_TYPES)
 
 

@@ -37,9 +37,11 @@ def test_lags_count_rows_and_fall_back_on_the_series_mean(two_series):
 
 def test_leak_free_features_ignore_the_day_itself_and_later_days(two_series):
     study = Study(validation_start=date(2024, 1, 3), test_start=date(2024, 1, 7))
-    changed_day = date(2024, 1, 9)
-    changed = two_series.withColumn("trip_count", F.when(F.col("trip_date") >= changed_day, 999).otherwise(F.col("trip_count")))
-    before, after = (rows(daily_features(s, study, LEAK_FREE), "zone_id", "trip_date", *LAGS) for s in (two_series, changed))
+    last_day_changed = F.when(F.col("trip_date") == date(2024, 1, 9), 999).otherwise(F.col("trip_count"))
+    before, after = (
+        rows(daily_features(series, study, LEAK_FREE), "zone_id", "trip_date", *LAGS)
+        for series in (two_series, two_series.withColumn("trip_count", last_day_changed))
+    )
     assert before == after
     assert before[2][2:] == (15, 15, 15) and before[-1][2:] == (70, 10, 40)
 

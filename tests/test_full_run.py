@@ -22,7 +22,8 @@ TINY = BoostingSettings(max_trees=2, max_depth=2)
 
 
 def test_a_resumed_run_stores_what_each_job_gives_alone(spark, town_dir, tmp_path):
-    progress = rows(full_run_with_restart(spark, town_dir, str(tmp_path), TINY), "stage_no", "stage", "run_no", "row_count")
+    stages = full_run_with_restart(spark, town_dir, str(tmp_path), TINY)
+    progress = rows(stages, "stage_no", "stage", "run_no", "row_count")
     sizes = [len(query(town_dir, catalog.equivalent_sql(catalog.jobs()[stage]))) for stage in STAGES[:6]]
     seeds = query(town_dir, catalog.equivalent_sql(catalog.jobs()["forecast_seed_history"]))["side"].value_counts()
     assert progress == list(zip(range(1, 9), STAGES, [1] * 6 + [2] * 2, [*sizes, seeds["pickup"], seeds["dropoff"]]))
@@ -71,7 +72,8 @@ def test_reports_command(input_options, tmp_path):
 
 def test_forecast_command(input_options, tmp_path):
     model = ["--max-trees", "2", "--max-depth", "2", "--horizon", "2026-01-01", "2026-01-10"]
-    cli.main(["forecast", *input_options, "--output", str(tmp_path), "--sides", "pickup", "--allowlist", "7", "31", *model])
+    scope = ["--sides", "pickup", "--allowlist", "7", "31"]
+    cli.main(["forecast", *input_options, "--output", str(tmp_path), *scope, *model])
     lines = (tmp_path / "pickup" / "predicted_taxi_pickups_2026.csv").read_text().split()
     assert [line.split(",")[0] for line in lines] == ["PULocationID", "31", "7"]
 
@@ -86,4 +88,4 @@ def test_jobs_are_listed_and_run_by_name(spark, town_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert "weekly_demand: Mean citywide pickups" in capsys.readouterr().out
     cli.main(["job", "weekly_demand", town_dir, "--output", str(tmp_path)])
-    assert pq.read_table(tmp_path).num_rows == 7
+    assert pq.read_table(tmp_path / "weekly_demand").num_rows == 7

@@ -105,10 +105,13 @@ def test_inconsistent_studies_are_rejected():
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     assert value_of(spark, hour_start(F.lit(date(2024, 3, 10)), F.lit(2))) == datetime(2024, 3, 10, 2)
-    assert value_of(spark, seconds_between(wall_clock("2024-03-10 01:00"), wall_clock("2024-03-10 03:00:00.5"))) == 7200.5
+    across_the_gap = seconds_between(wall_clock("2024-03-10 01:00"), wall_clock("2024-03-10 03:00:00.5"))
+    assert value_of(spark, across_the_gap) == 7200.5
 
 
-@pytest.mark.parametrize(("last_day", "days"), [(date(2025, 12, 31), 365), (date(2025, 1, 1), 1), (date(2024, 1, 1), 0)])
+@pytest.mark.parametrize(
+    ("last_day", "days"), [(date(2025, 12, 31), 365), (date(2025, 1, 1), 1), (date(2024, 1, 1), 0)]
+)
 def test_date_spine_includes_both_ends_and_never_runs_backwards(spark, last_day, days):
     spine = value_of(spark, date_spine(F.lit(date(2025, 1, 1)), F.lit(last_day)))
     assert spine == DateRange(date(2025, 1, 1), last_day).dates() and len(spine) == days

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import bisect
 import json
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,8 +34,8 @@ def test_loaded_trips_offer_the_latest_shapes_of_listed_zones(spark, folder_with
 
 def test_quarantined_text_records_keep_their_original_fields(spark, town_dir, tmp_path):
     loading.text_trip_ingest(spark, town_dir, str(tmp_path))
-    assert pq.read_table(tmp_path / "status=loaded")["record_no"].to_pylist() == [0, 3]
-    originals = pq.read_table(tmp_path / "status=quarantined").sort_by("record_no")["original"].to_pylist()
+    assert pq.read_table(tmp_path / "typed_trips/status=loaded")["record_no"].to_pylist() == [0, 3]
+    originals = pq.read_table(tmp_path / "typed_trips/status=quarantined").sort_by("record_no")["original"].to_pylist()
     assert [tuple(fields.values()) for fields in originals] == list(town.ODD_TEXT[2:])
 
 
@@ -51,7 +50,7 @@ def test_every_trip_lands_in_one_output_with_its_first_verdict(spark, folder_wit
     }
     trips = [{**row, "store_and_fwd_flag": verdict} for verdict, row in cases.items()]
     loading.trip_validation_quarantine(spark, folder_with(trips=trips), str(tmp_path))
-    valid, quarantined = (pq.read_table(tmp_path / f"outcome={name}") for name in ("valid", "quarantined"))
+    quarantined, valid = map(pq.read_table, sorted(tmp_path.glob("validated_trips/outcome=*")))
     assert valid["store_and_fwd_flag"].to_pylist() == ["valid"] and valid.num_columns == len(town.TRIP_TYPES) + 1
     assert quarantined.num_rows == 5 and quarantined["verdict"].equals(quarantined["store_and_fwd_flag"])
 
@@ -59,7 +58,7 @@ def test_every_trip_lands_in_one_output_with_its_first_verdict(spark, folder_wit
 @pytest.mark.parametrize("side", [PICKUP, DROPOFF], ids=lambda side: side.name)
 def test_exported_files_read_in_name_order_are_sorted(spark, town_dir, tmp_path, side):
     loading.sorted_trip_export(spark, town_dir, str(tmp_path), side)
-    files = sorted(Path(tmp_path).glob("part-*"))
+    files = sorted(tmp_path.glob(f"trips_by_{side.name}/part-*"))
     exported = [row for file in files for row in pq.read_table(file).to_pylist()]
     keys = [(row[side.time], row[side.zone]) for row in exported]
     assert keys == sorted(keys)
@@ -68,7 +67,7 @@ def test_exported_files_read_in_name_order_are_sorted(spark, town_dir, tmp_path,
 
 def test_identical_trips_at_a_hot_instant_are_spread_and_still_ranked(trips_of):
     hot = [trip("2024-03-05 12:00", 24)] * 600 + [trip("2024-03-05 12:00", 100)] * 300
-    trips = trips_of([*ordinary_trips("2024-01", 500), *ordinary_trips("2024-03", 400), *hot]).repartition(60)
+    trips = trips_of([*ordinary_trips("2024-01", 500), *ordinary_trips("2024-03", 400), *hot])
     parts = sort_trips(trips, PICKUP, STUDY.period, rows_per_part=100).rdd.glom().collect()
     keys = [(row.pickup_ts, row.pu_zone) for part in parts for row in part]
     assert len(keys) == 1800 and keys == sorted(keys)

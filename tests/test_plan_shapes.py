@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from curbcast.operators.cleaning import clean_trips, judge_trips
+from curbcast.operators.cleaning import clean_trips, with_verdicts
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.ordering import sort_trips
 from curbcast.operators.zones import attach_features, mapped_zones
@@ -70,7 +70,7 @@ def test_trips_meet_zones_without_being_shuffled(spark, sample_dir, plan_of):
     tables = Tables(spark.newSession(), sample_dir)
     tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     loaded = attach_features(clean_trips(tables.trips()), mapped_zones(tables.zones(), tables.allowlist()))
-    for joined in (loaded, judge_trips(tables.trips(), tables.zones(), STUDY.period)):
+    for joined in (loaded, with_verdicts(tables.trips(), tables.zones(), STUDY.period)):
         assert not any("pickup_ts" in columns for columns in shuffled_columns(plan_of(joined)))
 
 

@@ -98,4 +98,5 @@ def test_a_side_without_test_rows_is_reported(spark, folder_with, caplog):
 def test_patience_counts_trees_without_a_strictly_lower_error(spark, patience, visited, best):
     errors = [("pickup", no, error) for no, error in enumerate([5.0, 4.0, 4.5, 4.0, 3.0, 3.0], start=1)]
     curve = spark.createDataFrame(errors, "side string, round_no int, validation_rmse double")
-    assert rows(stop_early(curve, patience), "round_no", "is_best") == [(no, no == best) for no in range(1, visited + 1)]
+    kept = rows(stop_early(curve, patience), "round_no", "is_best")
+    assert kept == [(no, no == best) for no in range(1, visited + 1)]

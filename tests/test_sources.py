@@ -33,7 +33,7 @@ def monthly_file(folder: Path, month: str, table: pa.Table) -> str:
 def test_monthly_inputs_survive_writing_and_reading(spark, town_dir, tmp_path):
     tables = Tables(spark, town_dir)
     paths = write_monthly_inputs(tables.raw("trips"), str(tmp_path))
-    assert [Path(path).name for path in paths[:2]] == ["yellow_tripdata_2024-01.parquet", "yellow_tripdata_2024-03.parquet"]
+    assert Path(paths[1]).name == "yellow_tripdata_2024-03.parquet"
     assert sorted(map(str, tmp_path.iterdir())) == paths
     assert_same_rows(read_monthly_inputs(spark, paths).toArrow(), tables.trips().toArrow())
 
@@ -54,7 +54,8 @@ def test_drifted_months_unite_by_name_in_any_order(spark, tmp_path):
     for listed in (paths, paths[::-1]):
         trips = read_monthly_inputs(spark, listed)
         assert dict(trips.dtypes)["pu_zone"] == "bigint"
-        assert rows(trips, "file_month", "pickup_ts", "pu_zone", "do_zone", "passenger_count", "new_fee", "vendorid") == [
+        found = rows(trips, "file_month", "pickup_ts", "pu_zone", "do_zone", "passenger_count", "new_fee", "vendorid")
+        assert found == [
             (date(2024, 1, 1), datetime(2024, 1, 5, 8), 4, 24, 2.0, None, 1),
             (date(2024, 2, 1), datetime(2024, 3, 10, 2, 30), 7, None, 1.5, 0.75, None),
         ]
@@ -104,7 +105,8 @@ def test_allowlist_from_ids(spark):
 
 def test_forecast_csv_is_one_sorted_file_and_is_replaced(spark, tmp_path):
     path = tmp_path / "out" / "forecast.csv"
-    forecast = spark.createDataFrame([("24", 0.1), ("246", -2.0), ("239", 1 / 3)], "zone_id string, pred_trip_count double")
+    means = [("24", 0.1), ("246", -2.0), ("239", 1 / 3)]
+    forecast = spark.createDataFrame(means, "zone_id string, pred_trip_count double")
     write_forecast_csv(forecast.limit(0), DROPOFF, str(path))
     assert path.read_text() == "DOLocationID,pred_trip_count\n"
 

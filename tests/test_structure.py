@@ -20,7 +20,8 @@ from tests.town import trip
 def edges_of(spark):
     def make(counts):
         listed = [(str(origin), str(destination), count) for (origin, destination), count in counts.items()]
-        return spark.createDataFrame(listed, "pu_zone string, do_zone string, trip_count bigint").coalesce(2).checkpoint()
+        edges = spark.createDataFrame(listed, "pu_zone string, do_zone string, trip_count bigint")
+        return edges.coalesce(2).checkpoint()
 
     return make
 
@@ -76,7 +77,9 @@ def test_communities_are_a_local_optimum(edges_of, counts):
 
 def test_communities_find_the_samples_service_areas(spark, sample_dir):
     result = flows.flow_communities(spark, sample_dir).collect()
-    pairs = query(sample_dir, "SELECT pulocationid, dolocationid, count(*) FROM trips WHERE pulocationid <> dolocationid GROUP BY ALL")
+    pairs = query(
+        sample_dir, "SELECT pulocationid AS a, dolocationid AS b, count(*) FROM trips WHERE a <> b GROUP BY ALL"
+    )
     assert_no_better_grouping(result, {(origin, destination): count for origin, destination, count in pairs.values})
     assert result[0].modularity > 0.25
 

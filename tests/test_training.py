@@ -50,7 +50,10 @@ def test_exported_trees_score_as_mllib_does(town_features, encoding):
 
 @pytest.mark.parametrize(
     "settings",
-    [replace(TINY, max_trees=200), replace(TINY, max_trees=200, trees_per_pass=1, learning_rate=0.8, zone_indicators=True)],
+    [
+        replace(TINY, max_trees=200),
+        replace(TINY, max_trees=200, trees_per_pass=1, learning_rate=0.8, zone_indicators=True),
+    ],
     ids=["levels in passes", "indicators tree by tree"],
 )
 def test_training_stops_after_its_patience_and_keeps_the_best_trees(town_features, settings):
@@ -94,7 +97,8 @@ def test_a_forecast_without_test_rows_warns_and_still_publishes(spark, folder_wi
     assert rows(forecast) == [("24", 1.0, 1.0, 0, None, None, None)]
     assert "no dropoff test rows" in caplog.text
     assert (tmp_path / "predicted_taxi_dropoffs_2025.csv").read_text() == "DOLocationID,pred_trip_count\n24,1.0\n"
-    assert rows(spark.read.parquet(f"{tmp_path}/map_layer"), "feature_pos", "intensity") == [(3, 1 / 5000), (9, 1 / 5000)]
+    layer = spark.read.parquet(f"{tmp_path}/map_layer")
+    assert rows(layer, "feature_pos", "intensity") == [(3, 1 / 5000), (9, 1 / 5000)]
 
 
 def test_the_full_model_explains_the_test_split_and_keeps_zones_in_order(spark, sample_dir):

@@ -220,7 +220,8 @@ def write_town(folder: Path) -> str:
     repeats = trips[:20] + [{**row, "file_month": date(2024, 9, 1)} for row in trips[10:40]]
     refunds = [{**row, "total_amount": -10.0} for row in trips[300:305]]
     later = ordinary_trips("2024-12", 400, district_fee=math.nan) + ordinary_trips("2025-02", 200, district_fee=0.75)
-    later += [trip("2025-02-28 23:59:59.5", 1288), trip("2024-11-05 09:00:00", month="2024-12"), trip(None, month="2025-02")]
+    later += [trip("2025-02-28 23:59:59.5", 1288), trip("2024-11-05 09:00:00", month="2024-12")]
+    later += [trip(None, month="2025-02")]
     reissued = [
         *ordinary_trips("2024-03", 100, seed=2, delivery_no=2),
         *ordinary_trips("2024-03", 50, seed=1, delivery_no=1),
