@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import zone_key, zone_number
-from curbcast.functions.times import HOURS_PER_DAY, date_of, day_name, hour_start, month_label
+from curbcast.functions.times import HOURS_PER_DAY, date_of, date_spine, day_name, hour_start, month_label
 from curbcast.operators.counts import SERIES, count_each, total_trips
 from curbcast.operators.zones import latest_features, neighbours
 from curbcast.study import DROPOFF, PICKUP, SIDES, DateRange, Side
@@ -37,6 +37,26 @@ def weekly_matrix(hours: DataFrame) -> DataFrame:
     return matrix.select("weekday", day_name("weekday").alias("day_name"), *HOUR_COLUMNS)
 
 
+def missing_hours(hours: DataFrame, period: DateRange) -> DataFrame:
+    """The period's hours that have no row in ``hours``, each with the ``usual_rides`` of its weekday and hour.
+
+    ``hours`` is read twice, so materialize it first.
+    """
+    dates = date_spine(F.lit(period.first_day), F.lit(period.last_day))
+    return (
+        hours.sparkSession.range(1)
+        .select(F.explode(dates).alias("trip_date"))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .join(hours, ["trip_date", "hour_of_day"], "left_anti")
+        .withColumn("weekday", F.weekday("trip_date"))
+        .join(weekday_hour_means(hours), ["weekday", "hour_of_day"], "left")
+        .select(
+            hour_start(F.col("trip_date"), F.col("hour_of_day")).alias("hour_start"),
+            F.col("demand").alias("usual_rides"),
+        )
+    )
+
+
 def weekly_profiles(zone_hours: DataFrame) -> DataFrame:
     """Every series' week, with each hour's ``share`` of its trips and its earliest busiest hour marked."""
     series = Window.partitionBy(*SERIES)

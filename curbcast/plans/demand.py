@@ -27,6 +27,12 @@ def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.weekly_matrix(city_hourly_counts(Tables(spark, data_dir).trips()))
 
 
+def empty_hours(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Hours of the study period without any pickup, with their usual rides: busy ones point to lost data."""
+    trips = Tables(spark, data_dir).trips().where(study.period.holds("pickup_ts"))
+    return demand.missing_hours(materialize(city_hourly_counts(trips)), study.period)
+
+
 def _zone_demand(tables: Tables, side: Side) -> DataFrame:
     return demand.zone_demand(tables.trips(), mapped_zones(tables.zones(), tables.allowlist()), side)
 

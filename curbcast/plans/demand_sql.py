@@ -15,6 +15,16 @@ WEEKLY_DEMAND = f"""
 SELECT weekday, dayname(trip_date) AS day_name, {_CELLS} FROM ({HOURLY_COUNTS}) GROUP BY ALL
 """
 
+EMPTY_HOURS = f"""
+WITH {KEYED},
+seen AS (
+    SELECT date_trunc('hour', pickup_ts) AS hour_start, count(*) AS rides
+    FROM keyed WHERE pickup_ts {IN_PERIOD} GROUP BY ALL)
+SELECT hour_start, avg(rides) OVER (PARTITION BY isodow(hour_start), hour(hour_start)) AS usual_rides
+FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 HOUR) every_hour(hour_start)
+LEFT JOIN seen USING (hour_start) QUALIFY rides IS NULL
+"""
+
 
 def _zone_demand(side: str) -> str:
     return f"""

@@ -11,7 +11,7 @@ from curbcast.models.scoring import blanking_importance, regression_metrics, sco
 from curbcast.models.store import Models, read_models
 from curbcast.operators.counts import SERIES, daily_zone_counts
 from curbcast.operators.demand import ALL
-from curbcast.operators.features import daily_features
+from curbcast.operators.features import AS_FORECAST, STANDARD, daily_features
 from curbcast.session import spread
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import materialize
@@ -43,6 +43,21 @@ def stored_model_metrics(spark: SparkSession, data_dir: str, study: Study = STUD
     return metrics
 
 
+def stored_model_leakage(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """How optimistic the standard test is: the model's metrics with and without the day in its rolling mean.
+
+    A real forecast cannot know the day's count, so the rows without it are the ones to expect in use.
+    """
+    tables = Tables(spark, data_dir)
+    daily = spread(materialize(daily_zone_counts(tables.trips(), study.period)), *SERIES)
+    seen, unseen = (
+        daily_features(daily, study, recipe).withColumn("sees_the_day", F.lit(recipe.rolling_includes_day))
+        for recipe in (STANDARD, AS_FORECAST)
+    )
+    scored = score(seen.union(unseen).where(F.col("split") == TEST), read_models(tables.raw("model_trees")))
+    return regression_metrics(scored, "side", "sees_the_day")
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = 50, study: Study = STUDY) -> DataFrame:
     """The stored model's validation error tree by tree, up to where early stopping would end."""
     return stop_early(validation_curve(*_rows_and_models(Tables(spark, data_dir), VALIDATION, study)), patience)

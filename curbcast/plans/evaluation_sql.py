@@ -28,6 +28,17 @@ SELECT side, coalesce(scores.zone_id, 'all') AS zone_id, {METRICS}
 FROM ({STORED_MODEL_TEST_SCORES}) scores GROUP BY side, ROLLUP (scores.zone_id)
 """
 
+STORED_MODEL_LEAKAGE = f"""
+WITH RECURSIVE {FEATURES},
+variants AS (
+    SELECT *, true AS sees_the_day FROM features
+    UNION ALL
+    SELECT * REPLACE (lag(rolling_avg, 1, rolling_avg) OVER by_date AS rolling_avg), false FROM features
+    WINDOW by_date AS (PARTITION BY side, zone_id ORDER BY trip_date)),
+inputs AS (FROM variants WHERE split = 'test'), {_REACHED}
+SELECT side, sees_the_day, {METRICS} FROM scored GROUP BY side, sees_the_day
+"""
+
 EARLY_STOPPING_CURVE = f"""
 WITH RECURSIVE {FEATURES}, inputs AS (FROM features WHERE split = 'validation'), {_REACHED},
 curve AS MATERIALIZED (

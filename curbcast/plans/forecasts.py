@@ -45,6 +45,27 @@ def forecast_seed_history(spark: SparkSession, data_dir: str, study: Study = STU
     )
 
 
+def forecast_zone_health(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+    """Which zones' forecasts rest on a weak history, and why.
+
+    ``concern`` is the first that applies: "short", under a week of counts; "stale", no trip in the period's
+    last week, though the forecast goes on as if there were; "untrained", no count in the training split;
+    "sparse", trips on under half of its days, so that its mean over active days overstates it; else "none".
+    """
+    series = _listed_series(Tables(spark, data_dir), study).groupBy(*SERIES)
+    spans = series.agg(
+        F.count("*").alias("active_days"), F.min("trip_date").alias("first_date"), F.max("trip_date").alias("last_date")
+    )
+    concern = (
+        F.when(F.col("active_days") < DAYS_PER_WEEK, "short")
+        .when(F.date_add("last_date", DAYS_PER_WEEK) <= study.period.last_day, "stale")
+        .when(F.col("first_date") >= study.validation_start, "untrained")
+        .when(2 * F.col("active_days") <= F.datediff("last_date", "first_date"), "sparse")
+        .otherwise("none")
+    )
+    return spans.withColumn("concern", concern)
+
+
 def recursive_daily_forecast(
     spark: SparkSession,
     data_dir: str,

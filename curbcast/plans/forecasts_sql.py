@@ -53,6 +53,17 @@ SELECT side, zone_id, array_to_string(history, ',') AS history, len(history)::IN
 FROM seeds
 """
 
+FORECAST_ZONE_HEALTH = f"""
+WITH {DAILY}
+SELECT side, zone_id, count(*) AS active_days, min(trip_date) AS first_date, max(trip_date) AS last_date,
+       CASE WHEN active_days < 7 THEN 'short'
+            WHEN last_date < '2024-11-24' THEN 'stale'
+            WHEN first_date >= '2024-06-15' THEN 'untrained'
+            WHEN active_days / (last_date - first_date + 1) < 0.5 THEN 'sparse'
+            ELSE 'none' END AS concern
+FROM daily WHERE zone_id IN {LISTED} GROUP BY side, zone_id
+"""
+
 RECURSIVE_DAILY_FORECAST = f"WITH RECURSIVE {_YEAR} SELECT * EXCLUDE (history_mean, first_day) FROM predictions"
 
 FORECAST_CSV_EXPORT = f"WITH RECURSIVE {_YEAR} FROM means"

@@ -94,6 +94,18 @@ def monthly_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_files(read_monthly_inputs(spark, months))
 
 
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by how many days before their file's month they began, for choosing a grace period.
+
+    ``cumulative_share`` is the share of all timed trips that a grace period of ``days_late`` days lets in.
+    """
+    days_late = F.greatest(F.datediff("file_month", date_of("pickup_ts")), F.lit(0)).alias("days_late")
+    counts = Tables(spark, data_dir).trips().where(F.isnotnull("pickup_ts")).groupBy(days_late).agg(trip_count())
+    # These windows see one row per number of days, whatever the number of trips.
+    let_in = F.sum("trip_count").over(Window.orderBy("days_late"))
+    return counts.withColumn("cumulative_share", let_in / F.sum("trip_count").over(Window.partitionBy()))
+
+
 def union_drifted_months(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Earlier and later months, whose columns and types differ, as one stored table with one schema."""
     tables = Tables(spark, data_dir)

@@ -27,6 +27,14 @@ SELECT file_month, count(*) AS trip_count,
 FROM keyed GROUP BY file_month
 """
 
+LATE_ARRIVAL_PROFILE = f"""
+WITH {KEYED},
+delays AS (SELECT greatest(file_month - pickup_ts::DATE, 0)::INT AS days_late FROM keyed WHERE pickup_ts IS NOT NULL)
+SELECT DISTINCT days_late, count(*) OVER (PARTITION BY days_late) AS trip_count,
+       cume_dist() OVER (ORDER BY days_late) AS cumulative_share
+FROM delays
+"""
+
 UNION_DRIFTED_MONTHS = f"""
 SELECT {zero_filled("vendorid")}, tpep_pickup_datetime, tpep_dropoff_datetime,
        {zero_filled("passenger_count", "trip_distance", "ratecodeid")}, store_and_fwd_flag,
@@ -66,7 +74,7 @@ FROM (SELECT record_no, trim(COLUMNS(* EXCLUDE (record_no)), ' ') FROM text_trip
 TRIP_VALIDATION_QUARANTINE = f"""
 WITH {KEYED},
 known AS (SELECT location_id FROM zone_features WHERE location_id IS NOT NULL),
-judged AS (
+checked AS (
     SELECT file_month,
            CASE WHEN pickup_ts IS NULL OR dropoff_ts IS NULL THEN 'missing_time'
                 WHEN pulocationid IS NULL OR dolocationid IS NULL THEN 'missing_zone'
@@ -77,7 +85,7 @@ judged AS (
     FROM keyed)
 SELECT file_month, verdict, count(*) AS trip_count,
        count(*) / sum(count(*)) OVER (PARTITION BY file_month) AS share
-FROM judged GROUP BY file_month, verdict
+FROM checked GROUP BY file_month, verdict
 """
 
 SORTED_TRIP_EXPORT = f"""
