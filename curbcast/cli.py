@@ -17,7 +17,7 @@ from curbcast.plans import catalog
 from curbcast.plans.features import training_table
 from curbcast.plans.full_run import STAGES, StudyRun
 from curbcast.plans.loading import load
-from curbcast.plans.reports import ANALYSES, export_map_layers, publish_reports
+from curbcast.plans.reports import ANALYSES, describe_reports, export_map_layers, publish_reports
 from curbcast.plans.training import train_and_forecast
 from curbcast.session import build_session, concurrently
 from curbcast.sources.inputs import Inputs
@@ -117,6 +117,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     reports = publish_reports(spark, _inputs(args), args.output, args.analyses, args.metrics, _flows(args))
     if args.geojson:
         export_map_layers(reports, args.output)
+    describe_reports(reports).show(truncate=False)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:

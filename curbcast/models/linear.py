@@ -35,6 +35,8 @@ def fit_and_predict(rows: DataFrame, inputs: Sequence[str], study: Study) -> Dat
     for split, means in rows.where(F.col("split").isin(TRAIN, VALIDATION)).groupBy("split").agg(products).collect():
         moments[split] = np.empty((len(terms), len(terms)))
         moments[split][left, right] = moments[split][right, left] = means
+    if not moments and rows.isEmpty():
+        return rows.withColumn("prediction", F.lit(0.0)).drop(*inputs)
     if TRAIN not in moments:
         raise ValueError("There are no training rows: no trips lie in the training period")
 

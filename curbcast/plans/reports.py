@@ -123,8 +123,12 @@ def export_map_layers(reports: Mapping[str, DataFrame], output: str) -> dict[str
     return paths
 
 
-def describe_report(name: str, rows: DataFrame) -> DataFrame:
-    """One row: the report's ``row_count`` and the sum and maximum of the values that it shows."""
+def describe_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """Each report's ``row_count``, and the sum and maximum of the values that it shows."""
+    return union_by_name(_describe(name, rows) for name, rows in reports.items())
+
+
+def _describe(name: str, rows: DataFrame) -> DataFrame:
     if name in _ZONE_REPORTS:
         measures = [f"{_ZONE_REPORTS[name][0].name}_count"]
     else:
@@ -142,8 +146,7 @@ def demand_reports_publish(spark: SparkSession, data_dir: str, output: str | Non
     """Publishes all six descriptive reports and gives the size and totals of each as read back."""
     inputs = Inputs.of(Tables(spark, data_dir))
     output = output or new_folder(spark, "reports")
-    reports = publish_reports(spark, inputs, output, metrics=METRICS, flows=FLOW_PRESETS["light"])
-    return union_by_name(describe_report(name, rows) for name, rows in reports.items())
+    return describe_reports(publish_reports(spark, inputs, output, metrics=METRICS, flows=FLOW_PRESETS["light"]))
 
 
 def map_layers_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

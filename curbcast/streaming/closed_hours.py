@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from curbcast.functions.times import date_of, hour_start, wall_clock
-from curbcast.operators.counts import calendar_hour
+from curbcast.functions.times import date_of
+from curbcast.sources.monthly import union_by_name
+from curbcast.sources.schemas import TRIP_FILE_SCHEMA
 from curbcast.sources.stored import SnapshotTable
-from curbcast.sources.workspace import materialize
-from curbcast.streaming.job import BatchLog, TripStreamJob, trip_schema
+from curbcast.streaming.job import BatchLog, TripStreamJob
 
-_SCHEMA = "hour_start timestamp_ntz, on_time_trips bigint, late_trips bigint, is_closed boolean"
+_SCHEMA = "hour_start timestamp_ntz, on_time_trips bigint, late_trips bigint, closed_in_batch bigint"
 
 
 class ClosedHourStream(TripStreamJob):
@@ -25,53 +24,50 @@ class ClosedHourStream(TripStreamJob):
     ``closed_hours`` holds the final counts and ``late_trips`` the trips that missed them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, grace_days: int = 3, file_schema: StructType = TRIP_FILE_SCHEMA
+    ):
+        super().__init__(spark, folder, file_schema)
         self._grace_days = grace_days
         self._hours = SnapshotTable(spark, f"{folder}/hours", _SCHEMA)
         self.closed_hours = BatchLog(spark, f"{folder}/closed_hours", "hour_start timestamp_ntz, on_time_trips bigint")
-        self.late_trips = BatchLog(spark, f"{folder}/late_trips", trip_schema())
+        self.late_trips = BatchLog(spark, f"{folder}/late_trips", self.trip_schema)
 
     def writer(self, trips: DataFrame) -> DataStreamWriter:
         return trips.writeStream.foreachBatch(self._take_in)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().withColumn("is_closed", F.isnotnull("closed_in_batch")).drop("closed_in_batch")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        change = f"batch {batch_id}"
-        if change in self._hours.changes():
-            return
-        open_from = date.fromisoformat(self._hours.notes().get("open_from", str(date.min)))
-        closed_by_file = F.date_sub("file_month", self._grace_days)
+        if f"batch {batch_id}" not in self._hours.changes():
+            self._count(batch, batch_id)
+        self.closed_hours.write(self._hours.read().where(F.col("closed_in_batch") == batch_id), batch_id)
 
+    def _count(self, batch: DataFrame, batch_id: int) -> None:
         # Holding each row against its own file gives the same result when a batch holds several months.
-        is_late = date_of("pickup_ts") < F.greatest(closed_by_file, F.lit(str(open_from)).cast("date"))
-        self.late_trips.write(batch.where(is_late), batch_id)
+        was_open_from = self._hours.notes().get("open_from")
+        opens = F.greatest(F.date_sub("file_month", self._grace_days), F.lit(was_open_from).cast("date"))
+        is_late = date_of("pickup_ts") < opens
 
-        counts = (
-            batch.withColumns(calendar_hour("pickup_ts"))
-            .groupBy("trip_date", "hour_of_day")
-            .agg(
-                F.count_if(~is_late).alias("on_time_trips"),
-                F.count_if(is_late).alias("late_trips"),
-                F.max(closed_by_file).alias("open_from"),
-            )
-            .withColumn("hour_start", hour_start(F.col("trip_date"), F.col("hour_of_day")))
+        newest = Observation()
+        observed = batch.observe(newest, F.max(opens).cast("string").alias("open_from"))
+        self.late_trips.write(observed.where(is_late), batch_id)
+        open_from = newest.get["open_from"] or was_open_from
+
+        arrivals = batch.where(F.isnotnull("pickup_ts")).select(
+            F.window("pickup_ts", "1 hour")["start"].alias("hour_start"),
+            (~is_late).cast("int").alias("on_time_trips"),
+            is_late.cast("int").alias("late_trips"),
         )
-        hours = materialize(
-            self._hours.read()
-            .unionByName(counts, allowMissingColumns=True)
+        closes_now = F.when(date_of("hour_start") < F.lit(open_from).cast("date"), batch_id)
+        hours = (
+            union_by_name([self._hours.read(), arrivals])
             .groupBy("hour_start")
             .agg(
                 F.sum("on_time_trips").alias("on_time_trips"),
                 F.sum("late_trips").alias("late_trips"),
-                (F.count_if("is_closed") > 0).alias("was_closed"),
-                F.max("open_from").alias("open_from"),
+                F.coalesce(F.min("closed_in_batch"), closes_now).alias("closed_in_batch"),
             )
         )
-        open_from = max(open_from, hours.agg(F.max("open_from")).first()[0] or open_from)
-        is_closed = F.col("hour_start") < wall_clock(open_from)
-        hours = hours.where(F.isnotnull("hour_start")).withColumn("is_closed", is_closed)
-        self.closed_hours.write(hours.where(F.col("is_closed") & ~F.col("was_closed")), batch_id)
-        self._hours.replace(hours, change, open_from=str(open_from))
+        self._hours.replace(hours, f"batch {batch_id}", open_from=open_from)

@@ -24,18 +24,28 @@ from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SC
 from curbcast.sources.stored import no_rows, store
 from curbcast.sources.workspace import materialize, new_folder
 
-INBOX_SCHEMA = StructType([*TRIP_FILE_SCHEMA, FILE_MONTH])
-
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _start_lock = threading.Lock()
 
 
 class TripStreamJob(ABC):
-    """A streaming query over an inbox. All it knows lies in ``folder``, so a new object resumes an old one."""
+    """A streaming query over an inbox. All it knows lies in ``folder``, so a new object resumes an old one.
+
+    Files are read with ``file_schema``. Only the columns that a job uses need to fit it, and narrower integers
+    do. So the counting jobs take any edition of the files, while jobs that keep whole trips need the right one.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, file_schema: StructType = TRIP_FILE_SCHEMA):
         self.spark = spark
         self.folder = folder
+        self._inbox_schema = StructType([*file_schema, FILE_MONTH])
+
+    @property
+    def trip_schema(self) -> StructType:
+        """The columns of the stream that ``writer`` is given."""
+        return StructType(
+            [StructField(TRIP_COLUMN_NAMES.get(f.name.lower(), f.name), f.dataType) for f in self._inbox_schema]
+        )
 
     @abstractmethod
     def writer(self, trips: DataFrame) -> DataStreamWriter:
@@ -47,7 +57,7 @@ class TripStreamJob(ABC):
 
     def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
         """Start or resume. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        reader = self.spark.readStream.schema(INBOX_SCHEMA)
+        reader = self.spark.readStream.schema(self._inbox_schema)
         # Spark would otherwise skip a file that is a week older than the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
         if max_bytes_per_batch:
@@ -122,11 +132,6 @@ class BatchLog:
         return rows.select(*self._schema.names)
 
 
-def trip_schema() -> StructType:
-    """The columns of the stream that ``TripStreamJob.writer`` is given."""
-    return StructType([StructField(TRIP_COLUMN_NAMES.get(f.name, f.name), f.dataType) for f in INBOX_SCHEMA])
-
-
 def replay(
     history: DataFrame,
     new_job: Callable[[SparkSession, str], TripStreamJob],

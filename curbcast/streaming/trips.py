@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from curbcast.functions.keys import zone_key, zone_number
 from curbcast.functions.times import month_of
@@ -13,8 +14,9 @@ from curbcast.operators.counts import PAIR
 from curbcast.operators.zones import attach_features
 from curbcast.sources.files import Files
 from curbcast.sources.monthly import stored_months, union_by_name
+from curbcast.sources.schemas import TRIP_FILE_SCHEMA
 from curbcast.sources.stored import no_rows
-from curbcast.streaming.job import BatchLog, TripStreamJob, trip_schema
+from curbcast.streaming.job import BatchLog, TripStreamJob
 
 
 class TripLoadStream(TripStreamJob):
@@ -23,8 +25,8 @@ class TripLoadStream(TripStreamJob):
     Spark's file sink logs the files of every finished batch, and readers see only those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, mapped: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, mapped: DataFrame, file_schema: StructType = TRIP_FILE_SCHEMA):
+        super().__init__(spark, folder, file_schema)
         self._mapped = mapped
         self._table = f"{folder}/trips"
 
@@ -36,7 +38,7 @@ class TripLoadStream(TripStreamJob):
 
     def result(self) -> DataFrame:
         if not Files(self.spark).names(self._table):
-            return self._load(no_rows(self.spark, trip_schema()))
+            return self._load(no_rows(self.spark, self.trip_schema))
         return self.spark.read.parquet(self._table)
 
 
@@ -46,13 +48,14 @@ class TripDedupStream(TripStreamJob):
     Copies may come any number of months apart, so ``dropDuplicates`` would have to hold every trip ever seen
     in the state store. The table ``kept`` already does, so each batch is checked against that instead.
 
-    Only a small part of it is shuffled. Copies share their pickup time, so if they came in different months'
-    files, at least one of them is a *stray*, picked up outside its file's month, and strays are rare.
+    Copies share their pickup time. A kept trip can therefore only be repeated if it was picked up in one of the
+    batch's months, or looks like one of the batch's rare *strays*, the trips picked up outside their file's month.
+    A scan of just times and zones finds the earlier files that hold such trips, and only those are read in full.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.kept = BatchLog(spark, f"{folder}/kept", trip_schema())
+    def __init__(self, spark: SparkSession, folder: str, file_schema: StructType = TRIP_FILE_SCHEMA):
+        super().__init__(spark, folder, file_schema)
+        self.kept = BatchLog(spark, f"{folder}/kept", self.trip_schema)
         receipt = "file_month date, pu_zone bigint, stray bigint, received bigint"
         self._receipts = BatchLog(spark, f"{folder}/receipts", receipt)
 
@@ -77,8 +80,12 @@ class TripDedupStream(TripStreamJob):
         receipts = self._receipts.write(tally.agg(F.count("*").alias("received")), batch_id, ["file_month"])
 
         months = stored_months(self.spark, self._receipts.folder_of(batch_id))
-        may_be_repeated = is_stray | F.col("file_month").isin(months) | fingerprint.isin(receipts.select("stray"))
-        earlier = self.kept.read(before_batch=batch_id).where(may_be_repeated)
+        candidates = (
+            self.kept.read(before_batch=batch_id)
+            .withColumn("fingerprint", fingerprint)
+            .where(month_of("pickup_ts").isin(months) | F.col("fingerprint").isin(receipts.select("stray")))
+        )
+        earlier = candidates.where(F.col("file_month").isin(candidates.agg(F.collect_set("file_month")).first()[0]))
 
         # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
         records = union_by_name([batch, earlier.withColumn("is_known", F.lit(True))])

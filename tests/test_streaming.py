@@ -19,7 +19,7 @@ from curbcast.streaming.monitor import SurgeMonitorStream
 from curbcast.streaming.trips import TripDedupStream
 from curbcast.study import STUDY
 from tests.support import assert_matches_sql, rows
-from tests.town import trip, trip_table
+from tests.town import DRIFTED_TYPES, TRIP_TYPES, trip, trip_table
 
 
 @pytest.fixture
@@ -27,10 +27,10 @@ def inbox(tmp_path):
     return tmp_path / "inbox"
 
 
-def drop_file(inbox, month, *trips):
+def drop_file(inbox, month, *trips, types=TRIP_TYPES):
     folder = inbox / f"file_month={month}-01"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(trip_table(trips).drop_columns("file_month"), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(trip_table(trips, types).drop_columns("file_month"), folder / f"{uuid.uuid4().hex}.parquet")
 
 
 @pytest.fixture
@@ -73,6 +73,17 @@ def test_copies_are_recognised_in_any_later_file(deliver):
     assert rows(june, "total_amount", "tip_amount") == [(-10.0, None), (10.0, 0.0)]
 
 
+def test_drifted_files_are_counted_as_they_are_and_kept_under_their_own_schema(spark, inbox, tmp_path):
+    trips = [trip("2024-12-02 08:00", passenger_count=1.5, payment_type=1, district_fee=fee) for fee in (0, 1, 1)]
+    drop_file(inbox, "2024-12", *trips, types=DRIFTED_TYPES)
+    drifted = spark.read.parquet(str(inbox)).drop("file_month").schema
+    weekly, dedup = WeeklyDemandStream(spark, f"{tmp_path}/a"), TripDedupStream(spark, f"{tmp_path}/b", drifted)
+    for job in (weekly, dedup):
+        job.catch_up(str(inbox))
+    assert rows(weekly.result(), "rides") == [(3,)]
+    assert rows(dedup.kept.read(), "passenger_count", "district_fee") == [(1.5, 0), (1.5, 1)]
+
+
 def test_a_surge_raises_one_alert(spark, deliver):
     baselines = spark.createDataFrame([("4", 0, 3.0)], "zone_id string, weekday int, baseline double")
     monitor = partial(SurgeMonitorStream, baselines=baselines, watched=STUDY.follow_up)

@@ -194,6 +194,11 @@ def test_the_flow_model_beats_last_week_and_the_overall_mean(spark, sample_dir):
     assert error < rmse(days["trip_count"], pairs.shift(7)) and error < days["trip_count"].std()
 
 
+@pytest.mark.parametrize("job", [training.hourly_demand_model, training.flow_demand_model])
+def test_no_series_give_no_predictions(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []
+
+
 @pytest.mark.parametrize(
     ("job", "options", "time"),
     [
