@@ -59,7 +59,8 @@ def heavy_flows(trips: DataFrame, min_share: float, max_error: float) -> DataFra
         .groupBy(F.col("task") % _MERGE_GROUPS)
         .agg(F.expr(f"approx_top_k_accumulate(pair, {counters})").alias("sketch"), trip_count())
     )
-    sketch = groups.agg(
+    # Spark cannot combine zero sketches; with a grouping key, no trips give no group.
+    sketch = groups.groupBy(F.lit(ALL)).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})").alias("leaders"),
         F.sum("trip_count").alias("total_trips"),
     )

@@ -40,7 +40,7 @@ def shuffled_columns(plan: str) -> list[str]:
         ("weekly_demand", PICKUP_TIME, 2),
         ("od_counts", ZONES, 2),
         ("top_destinations_per_zone", ZONES, 2),
-        ("approx_heavy_flows", ZONES, 1),
+        ("approx_heavy_flows", ZONES, 2),
         ("flow_daily_features", PICKUP_TIME | ZONES, 2),
         ("trips_in_progress", TIMES, 4),
         ("leak_free_features", TIMES | ZONES, 2),

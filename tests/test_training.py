@@ -194,6 +194,23 @@ def test_the_flow_model_beats_last_week_and_the_overall_mean(spark, sample_dir):
     assert error < rmse(days["trip_count"], pairs.shift(7)) and error < days["trip_count"].std()
 
 
+@pytest.mark.parametrize(
+    "job", [training.hourly_demand_model, training.flow_demand_model, training.next_day_prediction_intervals]
+)
+def test_a_flood_of_copies_in_training_barely_moves_the_predictions(spark, folder_with, job):
+    usual = [row for month in range(1, 11) for row in ordinary_trips(f"2024-{month:02d}", 600)]
+    calm, flooded = (
+        job(spark, folder_with(trips=trips)).toArrow().to_pandas()
+        for trips in (usual, usual + [trip("2024-03-12 10:00")] * 3000)
+    )
+    assert rmse(flooded["trip_count"], flooded["prediction"]) < 1.05 * rmse(calm["trip_count"], calm["prediction"])
+
+
+def test_a_flooded_day_does_not_set_a_zones_level(spark):
+    days = spark.createDataFrame([("4", count) for count in (1, 2, 2, 5, 10**9)], "zone_id string, trip_count bigint")
+    assert FeatureLayout.by_level(days).zone_levels == {"4": 4.0}
+
+
 @pytest.mark.parametrize("job", [training.hourly_demand_model, training.flow_demand_model])
 def test_no_series_give_no_predictions(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
