@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, materialize_as_table
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def _exact(count: Column) -> Column:
 
 def _with_sizes(members: DataFrame) -> DataFrame:
     size = F.sum("zone_trips").over(Window.partitionBy("community"))
-    return materialize(members.select("zone_id", "zone_trips", "community", size.alias("community_trips")))
+    return materialize_as_table(members.select("zone_id", "zone_trips", "community", size.alias("community_trips")))
 
 
 def _placed(ties: DataFrame, members: DataFrame) -> DataFrame:

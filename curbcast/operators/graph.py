@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbcast.operators.counts import PAIR, pair_counts
 from curbcast.operators.flows import between_zones
 from curbcast.operators.joins import broadcast_if_small
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, materialize_as_table
 
 _RESTART = "restart"
 _RANK_STEPS_PER_CHECKPOINT = 8
@@ -89,7 +89,7 @@ def catchments(edges: DataFrame) -> DataFrame:
             F.least("lowest", "onward_lowest").alias("lowest"),
             F.col("onward_lowest").alias("cycle"),
         )
-        paths = materialize(doubled)
+        paths = materialize_as_table(doubled)
 
     catchment = Window.partitionBy("cycle")
     return paths.select(

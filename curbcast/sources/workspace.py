@@ -11,6 +11,8 @@ import uuid
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.sources.stored import store
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
@@ -53,6 +55,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop that joins it with itself.
+
+    A checkpoint inherits its plan's size estimate, and a join's estimate is the product of its sides'. In such a
+    loop the estimate's digits multiply with every step until planning stalls. A table has its true size.
+    """
+    return store(rows, new_folder(rows.sparkSession, "state"))
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch model parameters or the like, failing clearly rather than running out of memory."""
     table = rows.limit(max_rows + 1).toArrow()

@@ -12,7 +12,7 @@ from curbcast.operators.ordering import sort_trips
 from curbcast.operators.zones import attach_features, mapped_zones
 from curbcast.plans import catalog
 from curbcast.sources.tables import Tables
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, materialize_as_table
 from curbcast.study import PICKUP, STUDY
 
 PICKUP_TIME = {"tpep_pickup_datetime"}
@@ -87,5 +87,12 @@ def test_sorting_shuffles_and_sorts_the_trips_once(spark, sample_dir, plan_of):
     assert len(shuffled_columns(plan)) == 1 and plan.count(") Sort\n") == 1 and "SinglePartition" not in plan
 
 
+def test_the_state_of_a_self_joining_loop_keeps_its_true_size(spark, plan_of):
+    state = spark.range(1000)
+    for _ in range(3):
+        state = materialize_as_table(state.join(state, "id"))
+    assert "BroadcastHashJoin" in plan_of(state.join(state, "id"))
+
+
 def test_the_forecast_enters_python_once(spark, sample_dir, plan_of):
     assert plan_of(catalog.jobs()["forecast_hotspots"](spark, sample_dir)).count(") ArrowEvalPython") == 1
