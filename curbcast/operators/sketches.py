@@ -18,7 +18,7 @@ from curbcast.operators.durations import timed_trips
 HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size is exact up to as many values, and beyond misses a rank by about 0.1% at most.
 KLL_SIZE = 2_500
-# A frequent-items sketch with m counters overstates a count by at most 3.5 / m of all items.
+# A frequent-items sketch with m counters miscounts by at most 3.5 / m of all items.
 _FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 _MERGE_GROUPS = 1_024
 
@@ -46,13 +46,14 @@ def merge_flow_sketches(sketches: DataFrame) -> DataFrame:
 def heavy_flows(trips: DataFrame, min_share: float, max_error: float) -> DataFrame:
     """The zone pairs with at least ``min_share`` of all trips, from one frequent-items sketch per task.
 
-    ``approx_trips`` is never too low, and too high by at most ``max_error`` of all trips. So no heavy pair is
-    missed, and a pair that falls short by less than that error may be reported.
+    The sketches are sized to miscount by at most half of ``max_error``, as a share of all trips, and the bar is
+    lowered by as much. So no heavy pair is missed, and none that falls short by ``max_error`` is reported.
     """
     if not 0 < max_error < min_share <= 1:
         raise ValueError("Expected 0 < max_error < min_share <= 1")
     most_reported = math.ceil(1 / (min_share - max_error))
-    counters = max(math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / max_error), most_reported)
+    margin = max_error / 2
+    counters = max(math.ceil(_FREQUENT_ITEMS_ERROR_FACTOR / margin), most_reported)
     # Sketches are merged in two stages, so that no single task has to take in those of all others.
     groups = (
         trips.select(F.concat_ws(" ", *zone_pair()).alias("pair"), F.spark_partition_id().alias("task"))
@@ -65,7 +66,7 @@ def heavy_flows(trips: DataFrame, min_share: float, max_error: float) -> DataFra
         F.sum("trip_count").alias("total_trips"),
     )
     leaders = sketch.select(F.inline("leaders").alias("pair", "approx_trips"), "total_trips")
-    return leaders.where(F.col("approx_trips") / F.col("total_trips") >= min_share).select(
+    return leaders.where(F.col("approx_trips") / F.col("total_trips") >= min_share - margin).select(
         F.substring_index("pair", " ", 1).alias("pu_zone"),
         F.substring_index("pair", " ", -1).alias("do_zone"),
         "approx_trips",

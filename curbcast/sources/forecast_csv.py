@@ -10,7 +10,7 @@ from curbcast.study import DateRange, Side
 
 
 def forecast_csv_path(folder: str, side: Side, horizon: DateRange) -> str:
-    return f"{folder}/predicted_taxi_{side.name}s_{horizon.first_day.year}.csv"
+    return f"{folder}/{side.name}_forecast_{horizon.first_day.year}.csv"
 
 
 def write_forecast_csv(forecast: DataFrame, side: Side, path: str) -> None:

@@ -6,7 +6,9 @@ import math
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from curbcast.operators.sketches import heavy_flows
 from curbcast.plans import estimates
 from curbcast.plans.shared_sql import KEYED, PAIRS
 from tests.support import query, rows
@@ -54,6 +56,23 @@ def test_heavy_flows_with_more_pairs_than_counters(spark, folder_with):
     assert_heavy_flows(spark, folder_with(trips=trips), 0.1, 0.02)
 
 
+def test_a_borderline_flow_survives_merging_overfull_sketches(spark):
+    total = 1_200_000
+    origin = F.when(F.col("id") % 1000 == 0, -1).when(F.col("id") % 1300 == 1, -2).otherwise(F.col("id"))
+    trips = spark.range(total, numPartitions=12).select(origin.alias("pu_zone"), F.lit(4).alias("do_zone"))
+    ((zone, _, estimate, _),) = heavy_flows(trips, 0.001, 0.0002).collect()
+    assert zone == "-1" and abs(estimate - 0.001 * total) <= 0.0002 * total
+
+
+@pytest.mark.parametrize("per_task", [193, 385, 386])
+def test_a_borderline_flow_survives_tasks_whose_sketches_end_up_empty(spark, per_task):
+    one_of_each = F.when(F.col("id") % per_task == 0, -1).otherwise(F.col("id")).alias("pu_zone")
+    thin = spark.range(20 * per_task, numPartitions=20).select(one_of_each)
+    up_to_a_tenth = spark.range(math.ceil(20 * (per_task - 10) / 9), numPartitions=1).select(F.lit(-1))
+    trips = thin.union(up_to_a_tenth).withColumn("do_zone", F.lit(4))
+    assert rows(heavy_flows(trips, 0.1, 0.02), "pu_zone") == [("-1",)]
+
+
 def test_duration_quantiles(spark, data_dir):
     groups = query(
         data_dir,

@@ -27,7 +27,7 @@ def test_a_resumed_run_stores_what_each_job_gives_alone(spark, town_dir, tmp_pat
     sizes = [len(query(town_dir, catalog.equivalent_sql(catalog.jobs()[stage]))) for stage in STAGES[:6]]
     seeds = query(town_dir, catalog.equivalent_sql(catalog.jobs()["forecast_seed_history"]))["side"].value_counts()
     assert progress == list(zip(range(1, 9), STAGES, [1] * 6 + [2] * 2, [*sizes, seeds["pickup"], seeds["dropoff"]]))
-    assert len(list(tmp_path.glob("published/*/predicted_taxi_*_2025.csv"))) == 2
+    assert len(list(tmp_path.glob("published/*/*_forecast_2025.csv"))) == 2
 
 
 def test_only_journalled_stages_count_as_finished(spark, town_dir, tmp_path):
@@ -74,7 +74,7 @@ def test_forecast_command(input_options, tmp_path):
     model = ["--max-trees", "2", "--max-depth", "2", "--horizon", "2026-01-01", "2026-01-10"]
     scope = ["--sides", "pickup", "--allowlist", "7", "31"]
     cli.main(["forecast", *input_options, "--output", str(tmp_path), *scope, *model])
-    lines = (tmp_path / "pickup" / "predicted_taxi_pickups_2026.csv").read_text().split()
+    lines = (tmp_path / "pickup" / "pickup_forecast_2026.csv").read_text().split()
     assert [line.split(",")[0] for line in lines] == ["PULocationID", "31", "7"]
 
 

@@ -76,8 +76,8 @@ def test_exporting_twice_leaves_the_same_files(spark, town_dir, tmp_path):
 
     first = export()
     assert export() == first
-    assert first["predicted_taxi_pickups_2025.csv"].startswith("PULocationID,pred_trip_count\n0,")
-    assert first["predicted_taxi_dropoffs_2025.csv"].startswith("DOLocationID,pred_trip_count\n0,")
+    assert first["pickup_forecast_2025.csv"].startswith("PULocationID,pred_trip_count\n0,")
+    assert first["dropoff_forecast_2025.csv"].startswith("DOLocationID,pred_trip_count\n0,")
 
 
 def test_metrics(spark):

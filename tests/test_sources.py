@@ -17,7 +17,7 @@ from curbcast.sources.geojson import write_geojson
 from curbcast.sources.monthly import read_monthly_inputs, write_monthly_inputs
 from curbcast.sources.stored import Journal, SnapshotTable
 from curbcast.sources.tables import Tables
-from curbcast.sources.workspace import collect_bounded, new_folder, shared_folder
+from curbcast.sources.workspace import collect_bounded, materialize, materialize_as_table, new_folder, shared_folder
 from curbcast.sources.zones import read_allowlist, read_zones
 from curbcast.study import DROPOFF, MANHATTAN_ZONES, PICKUP
 from tests.support import assert_same_rows, rows
@@ -139,6 +139,15 @@ def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     assert new_folder(spark, "x") != new_folder(spark, "x")
 
 
+@pytest.mark.parametrize("keep", [materialize, materialize_as_table])
+def test_materialized_rows_need_neither_their_source_nor_an_executors_memory(spark, tmp_path, keep):
+    source = tmp_path / "ids.parquet"
+    pq.write_table(pa.table({"id": [1, 2]}), source)
+    kept = keep(spark.read.parquet(str(source)))
+    pq.write_table(pa.table({"id": [9]}), source)
+    assert not kept.is_cached and rows(kept) == [(1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

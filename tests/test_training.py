@@ -96,7 +96,7 @@ def test_a_forecast_without_test_rows_warns_and_still_publishes(spark, folder_wi
     forecast = training.dropoff_forecast(spark, data_dir, str(tmp_path), TINY)
     assert rows(forecast) == [("24", 1.0, 1.0, 0, None, None, None)]
     assert "no dropoff test rows" in caplog.text
-    assert (tmp_path / "predicted_taxi_dropoffs_2025.csv").read_text() == "DOLocationID,pred_trip_count\n24,1.0\n"
+    assert (tmp_path / "dropoff_forecast_2025.csv").read_text() == "DOLocationID,pred_trip_count\n24,1.0\n"
     layer = spark.read.parquet(f"{tmp_path}/map_layer")
     assert rows(layer, "feature_pos", "intensity") == [(3, 1 / 5000), (9, 1 / 5000)]
 

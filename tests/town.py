@@ -206,7 +206,7 @@ ODD_TEXT = (
     ("  2024-02-29 ", "0001-01-01 00:00:00.000001", " 41.0 ", "9" * 18, "+2", "1e999", "1e-999"),
     ("2023-02-29 10:00:00", "2024-01-01 24:00:00", "41.5", "9" * 19, "NaN", "Infinity", "10.32d"),
     ("0000-01-01", "2024-01-01 23:59:60", "-41", "４１", "1,5", "$9", ".5"),
-    ("2024-01-01 10:00:00\n", "2024-01-01 10:00:00 ", "41\n", "\t41", "1.", "1\n", "0x10"),
+    ("2024-01-01 10:00:00\n", "2024-01-01 10:00:00\u00a0", "41\n", "\t41", "1.", "1\n", "0x10"),
     ("2024-01-01 10:00", "2024-01-01 10:00:00.1234567", "", "n/a", "", "1" * 5000, "1;" * 3000),
     ("2024-01-01 10:00:00Z", "2024-1-1", "0", "000", "007", "1e", "١"),
     ("2024-01-01", None, None, None, None, None, None),
