@@ -91,6 +91,11 @@ def pair_counts(trips: DataFrame, *by: Column | str) -> DataFrame:
     return trips.groupBy(*zone_pair(), *by).agg(trip_count()).withColumns(zone_keys(*PAIR))
 
 
+def flow_counts(trips: DataFrame, *by: Column | str) -> DataFrame:
+    """``pair_counts`` without the trips that stay in their zone."""
+    return pair_counts(trips.where(zone_number("pu_zone") != zone_number("do_zone")), *by)
+
+
 def daily_pair_counts(trips: DataFrame, period: DateRange) -> DataFrame:
     """The daily series of every zone pair, dated by pickup. Empty days have no row."""
     return pair_counts(trips.where(period.holds("pickup_ts")), date_of("pickup_ts").alias("trip_date"))

@@ -129,12 +129,12 @@ def rank_flows(pairs: DataFrame, top_n: int, *slices: str) -> DataFrame:
     return leaders.where(F.col("flow_rank") <= top_n).withColumn("linewidth", width)
 
 
-def top_destinations(pairs: DataFrame, top_n: int) -> DataFrame:
-    """Each origin's ``top_n`` other zones, with their share of the trips that leave it."""
+def top_destinations(flows: DataFrame, top_n: int) -> DataFrame:
+    """Each origin's ``top_n`` destinations in ``flow_counts``, with their share of the trips that leave it."""
     origin = Window.partitionBy("pu_zone")
     busiest_first = origin.orderBy(F.desc("trip_count"), "do_zone")
     leaving = F.sum("trip_count").over(origin)
-    ranked = between_zones(pairs).select(
+    ranked = flows.select(
         "pu_zone",
         F.row_number().over(busiest_first).alias("destination_rank"),
         "do_zone",

@@ -12,16 +12,21 @@ _ENDS = ("pu", "do")
 
 
 def listed(rows: DataFrame, allowlist: DataFrame, *zone_columns: str) -> DataFrame:
-    """The rows whose ``zone_id``, or each of the given zone columns, is on the allow-list."""
+    """The rows whose ``zone_id``, or each of the given zone columns, is on the allow-list.
+
+    This is an inner join because Spark would push a semi join beneath the count that produced the rows, and
+    then build a text key for every trip.
+    """
+    ids = allowlist.select("zone_id").distinct()
     kept = rows
     for column in zone_columns or ("zone_id",):
-        kept = kept.join(allowlist.select(F.col("zone_id").alias(column)), column, "left_semi")
+        kept = kept.join(ids.toDF(column), column)
     return kept.select(*rows.columns)
 
 
 def flag_listed(rows: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Add ``listed``: whether ``zone_id`` is on the allow-list."""
-    flags = allowlist.select("zone_id", F.lit(True).alias("listed"))
+    flags = allowlist.select("zone_id", F.lit(True).alias("listed")).distinct()
     return rows.join(flags, "zone_id", "left").fillna({"listed": False}).select(*rows.columns, "listed")
 
 

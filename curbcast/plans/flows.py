@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.times import is_weekend
 from curbcast.operators import flows, graph
 from curbcast.operators.communities import find_communities
-from curbcast.operators.counts import PAIR, pair_counts
+from curbcast.operators.counts import PAIR, flow_counts, pair_counts
 from curbcast.operators.durations import exact_travel_times
 from curbcast.operators.flows import FLOW_PRESETS, FlowSelection
 from curbcast.operators.zones import listed, mapped_zones
@@ -44,16 +44,15 @@ def flow_map_uncapped(spark: SparkSession, data_dir: str, min_trips: int = _LIGH
 
 def top_destinations_per_zone(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """The main destinations of every pickup zone, and how much of its outgoing demand they take."""
-    return flows.top_destinations(pair_counts(Tables(spark, data_dir).trips()), top_n)
+    return flows.top_destinations(flow_counts(Tables(spark, data_dir).trips()), top_n)
 
 
 def top_flows_by_hour(spark: SparkSession, data_dir: str, top_n: int = 100) -> DataFrame:
     """The heaviest flows between allow-listed zones in each hour of working days and of weekends."""
     tables = Tables(spark, data_dir)
     slices = [is_weekend("pickup_ts").alias("is_weekend"), F.hour("pickup_ts").alias("hour_of_day")]
-    pairs = pair_counts(tables.trips().where(F.isnotnull("pickup_ts")), *slices)
-    drawable = listed(flows.between_zones(pairs), tables.allowlist(), *PAIR)
-    return flows.rank_flows(drawable, top_n, "is_weekend", "hour_of_day")
+    sliced = flow_counts(tables.trips().where(F.isnotnull("pickup_ts")), *slices)
+    return flows.rank_flows(listed(sliced, tables.allowlist(), *PAIR), top_n, "is_weekend", "hour_of_day")
 
 
 def flow_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def test_one_pruned_scan_is_reduced_before_any_shuffle(spark, sample_dir, plan_o
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["forecast_seed_history", "top_flows_by_hour", "top_destinations_per_zone"])
+def test_zones_become_text_only_after_counting(spark, sample_dir, plan_of, name):
+    plan = plan_of(catalog.jobs()[name](spark, sample_dir))
+    assert "as string" not in plan[: plan.index("[partial_count")]
+
+
 def test_the_period_filter_reaches_the_scan(spark, sample_dir, plan_of):
     (pushed,) = re.findall(r"PushedFilters: (.*)", plan_of(catalog.jobs()["daily_zone_series"](spark, sample_dir)))
     assert all(f"GreaterThanOrEqual({time}" in pushed for time in TIMES)
