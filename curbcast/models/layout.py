@@ -6,17 +6,16 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.models.trees import INDICATOR_PREFIX, ZONE_LEVEL
 from curbcast.operators.features import FEATURES
+from curbcast.operators.series import without_floods
 from curbcast.sources.workspace import collect_bounded
 
 MAX_ZONES = 100_000
 
-_MAX_TIMES_MEDIAN = 5
-
 
 @dataclass(frozen=True)
 class FeatureLayout:
@@ -36,12 +35,8 @@ class FeatureLayout:
 
     @classmethod
     def by_level(cls, rows: DataFrame) -> FeatureLayout:
-        """Every zone as its mean count in the rows. Other zones take their rolling mean.
-
-        Counts are cut off at a few times the zone's median, so that one flooded day does not set its level.
-        """
-        ceiling = _MAX_TIMES_MEDIAN * F.percentile("trip_count", 0.5).over(Window.partitionBy("zone_id"))
-        means = rows.withColumn("usual", F.least("trip_count", ceiling)).groupBy("zone_id").agg(F.avg("usual"))
+        """Every zone as its mean count in the rows, floods cut off. Other zones take their rolling mean."""
+        means = without_floods(rows, ["zone_id"]).groupBy("zone_id").agg(F.avg("trip_count"))
         zones, levels = collect_bounded(means, MAX_ZONES, "zones in one model").sort_by("zone_id").columns
         return cls(tuple(zones.to_pylist()), tuple(levels.to_pylist()))
 

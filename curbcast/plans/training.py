@@ -28,7 +28,7 @@ from curbcast.models.scoring import regression_metrics, score
 from curbcast.models.store import load_model, save_model
 from curbcast.operators.counts import PAIR, SERIES, daily_pair_counts, daily_zone_counts, hourly_zone_counts
 from curbcast.operators.features import AS_FORECAST, LEAK_FREE, STANDARD, FeatureRecipe, daily_features
-from curbcast.operators.series import fill_days
+from curbcast.operators.series import fill_days, without_floods
 from curbcast.operators.zones import listed
 from curbcast.plans.features import training_table
 from curbcast.session import concurrently, spread
@@ -195,11 +195,15 @@ def full_history_refit_forecast(
     settings: BoostingSettings = replace(LIGHT_BOOSTING, max_trees=40),
     study: Study = STUDY,
 ) -> DataFrame:
-    """Monthly demand per zone from models fitted to the whole period and rolled on without skipping a day."""
+    """Monthly demand per zone from models fitted to the whole period and rolled on without skipping a day.
+
+    No validation split is left to stop the trees from chasing a flooded day, so such days are cut off first.
+    """
     tables = Tables(spark, data_dir)
-    features = _features(tables, study, AS_FORECAST).withColumn("split", F.lit(TRAIN))
+    daily = materialize(daily_zone_counts(tables.trips(), study.period))
+    features = materialize(daily_features(without_floods(daily), study, AS_FORECAST)).withColumn("split", F.lit(TRAIN))
     onward = DateRange(study.period.last_day + timedelta(days=1), study.horizon.last_day)
-    paths = rollout.forecast_horizon(listed(features, tables.allowlist()), train_per_side(features, settings), onward)
+    paths = rollout.forecast_horizon(listed(daily, tables.allowlist()), train_per_side(features, settings), onward)
     return (
         rollout.daily_predictions(paths)
         .where(F.col("forecast_date") >= study.horizon.first_day)

@@ -206,6 +206,13 @@ def test_a_flood_of_copies_in_training_barely_moves_the_predictions(spark, folde
     assert rmse(flooded["trip_count"], flooded["prediction"]) < 1.05 * rmse(calm["trip_count"], calm["prediction"])
 
 
+def test_the_refitted_forecast_does_not_chase_a_flooded_day(spark, folder_with):
+    usual = [row for month in range(1, 12) for row in ordinary_trips(f"2024-{month:02d}", 420)]
+    data_dir = folder_with(trips=usual + [trip("2024-03-12 10:00")] * 20_000)
+    forecast = training.full_history_refit_forecast(spark, data_dir).toPandas()
+    assert forecast["pred_trip_count"].between(0.5, 12).all()
+
+
 def test_a_flooded_day_does_not_set_a_zones_level(spark):
     days = spark.createDataFrame([("4", count) for count in (1, 2, 2, 5, 10**9)], "zone_id string, trip_count bigint")
     assert FeatureLayout.by_level(days).zone_levels == {"4": 4.0}
