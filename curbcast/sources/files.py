@@ -26,6 +26,10 @@ class Files:
         file_system = location.getFileSystem(self._conf)
         return file_system, file_system.makeQualified(location)
 
+    def uri(self, path: str) -> str:
+        """The path with its file system's scheme, so that it means the same on every machine."""
+        return self._resolve(path)[1].toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         file_system, location = self._resolve(path)
         return file_system.exists(location)
@@ -59,16 +63,27 @@ class Files:
             stream.close()
 
     def write_record(self, path: str, record: dict[str, Any]) -> None:
-        """Create a small JSON file that readers see either whole or not at all."""
+        self.write_bytes(path, json.dumps(record).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that readers see either whole or not at all."""
         draft = _hidden_sibling(path)
         file_system, location = self._resolve(draft)
         stream = file_system.create(location, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
 
+    def folder_until_exit(self, parent: str) -> str:
+        """A new folder inside ``parent``, removed again when the application ends."""
+        folder = posixpath.join(parent, f"run-{uuid.uuid4().hex[:12]}")
+        file_system, location = self._resolve(folder)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        return folder
+
     @contextmanager
     def staging_beside(self, path: str) -> Iterator[str]:
         """A new hidden folder next to ``path``, removed again when the block ends."""

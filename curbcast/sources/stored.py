@@ -13,10 +13,10 @@ from pyspark.sql.types import ArrayType, StructType
 from curbcast.sources.files import Files
 
 
-def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Create or overwrite a table, and return it as stored."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(folder, mode="overwrite")
+    writer.parquet(folder, mode="overwrite", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

@@ -7,15 +7,21 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from curbcast.sources.files import Files
 from curbcast.sources.stored import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.Lock()
+_run_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,8 +46,16 @@ def _temporary_folder(master: str) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder. What is written there lasts until the application ends."""
+    shared = shared_folder(spark)
+    with _setup_lock:
+        if shared not in _run_folders:
+            _run_folders[shared] = Files(spark).folder_until_exit(shared)
+    return _unused_path(_run_folders[shared], purpose)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return f"{folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def table_folder(spark: SparkSession, output: str | None, table: str) -> str:
@@ -64,6 +78,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "state"))
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like ``materialize_as_table`` whose tables are removed when the block ends."""
+    with Files(spark).staging_beside(new_folder(spark, "scratch")) as folder:
+        yield lambda rows: store(rows, _unused_path(folder, "table"), compression="zstd")
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch model parameters or the like, failing clearly rather than running out of memory."""
     table = rows.limit(max_rows + 1).toArrow()
