@@ -55,7 +55,7 @@ def profile_documents(docs: DataFrame, topics: int = 8) -> DataFrame:
 def _measure(texts: pa.Array, topics: int) -> pa.StructArray:
     words = Words.of(texts)
     text = owners(words.characters.text_offsets, words.starts)
-    is_long = words.ends - words.starts >= _MIN_KEYWORD_LENGTH
+    is_long = words.lengths >= _MIN_KEYWORD_LENGTH
     uses, counts = np.unique((text << 32 | words.hashes().astype(np.uint32))[is_long], return_counts=True)
     ranked = uses[np.lexsort((-counts, uses >> 32))]
     keywords = ranked[run_starts(ranked >> 32)]

@@ -23,7 +23,7 @@ from curbcast.llm.labelled import Sample, labelled_sample
 from curbcast.llm.tasks import per_text
 
 _PADDING = 256
-_CHUNKS_PER_PRODUCT = 16
+_CHUNKS_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -31,11 +31,11 @@ class QualitySettings:
     """The network's shape and training. It is fitted on at most ``max_rows`` texts of ``max_bytes`` in all."""
 
     embedding_size: int = 8
-    filter_width: int = 6
+    filter_width: int = 4
     filters: int = 32
     chunk_stride: int = 256
     hidden_units: int = 16
-    steps: int = 400
+    steps: int = 600
     batch_size: int = 16
     learning_rate: float = 0.02
     max_rows: int = 6_000
@@ -66,14 +66,14 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         chunks, offsets = self._cut(texts)
-        pooled = np.concatenate([responses.max(axis=2).T for responses in self._convolve(chunks)])
+        pooled = np.concatenate([responses.max(axis=2) for responses in self._convolve(chunks)])
         return self._combine(pooled, offsets)[-1].astype(float)
 
     def gradients(self, texts: pa.Array, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy, by back-propagation."""
         weights, filters = self.weights, self.settings.filters
         chunks, offsets = self._cut(texts)
-        peaks = np.concatenate([responses.argmax(axis=2).T for responses in self._convolve(chunks)])
+        peaks = np.concatenate([responses.argmax(axis=2) for responses in self._convolve(chunks)])
         windows = sliding_window_view(chunks, self.settings.filter_width, axis=1)
         peak_bytes = windows[np.arange(len(chunks))[:, None], peaks]
         peak_inputs = weights["embedding"][peak_bytes].reshape(len(chunks), filters, -1)
@@ -113,14 +113,16 @@ class QualityModel:
         return chunks, offsets_of(counts)
 
     def _convolve(self, chunks: np.ndarray) -> Iterator[np.ndarray]:
-        """Responses by filter, chunk and position, for as many chunks at a time as fit the processor's cache."""
+        """Responses by chunk, filter and position, for as many chunks at a time as fit the processor's cache.
+
+        Each chunk is a matrix product of its own, too small for the linear algebra library to start threads.
+        """
         filters = self.weights["filters"]
-        for start in range(0, len(chunks), _CHUNKS_PER_PRODUCT):
-            part = chunks[start : start + _CHUNKS_PER_PRODUCT]
+        for start in range(0, len(chunks), _CHUNKS_PER_PASS):
+            part = chunks[start : start + _CHUNKS_PER_PASS]
             embedded = self.weights["embedding"].take(part, axis=0).reshape(len(part), -1)
             windows = sliding_window_view(embedded, len(filters), axis=1)[:, :: self.settings.embedding_size]
-            inputs = np.ascontiguousarray(windows).reshape(-1, len(filters))
-            yield (filters.T @ inputs.T).reshape(self.settings.filters, len(part), -1)
+            yield filters.T @ np.ascontiguousarray(windows).swapaxes(1, 2)
 
     def _combine(self, pooled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's summary of its chunks, hidden layer and probability."""

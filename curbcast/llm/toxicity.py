@@ -25,7 +25,7 @@ from curbcast.llm.words import Words
 THRESHOLD = 0.5
 
 # A word is known by its spelling and by its first few characters, which carry over to unseen endings.
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = (4, 5, 7)
 # A sentence ends after any of the first marks, or after white space that follows one of the second.
 _BREAKS = [ord(mark) for mark in "\n。！？"]
 _STOPS = [ord(mark) for mark in ".!?"]

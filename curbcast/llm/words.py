@@ -33,6 +33,10 @@ class Words:
         is_word = in_word[cuts[:-1]]
         return cls(characters, cuts[:-1][is_word], cuts[1:][is_word], SliceHasher(data))
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return self.ends - self.starts
+
     def hashes(self, max_length: int | None = None) -> np.ndarray:
         """A hash of each word, or of its first ``max_length`` characters."""
         ends = self.ends if max_length is None else np.minimum(self.ends, self.starts + max_length)

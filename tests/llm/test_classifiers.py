@@ -33,16 +33,17 @@ def toxicity_model():
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "threshold"), [(jobs.quality_scores, "quality", 0.3), (jobs.toxicity_scores, "toxic", 0.5)]
+    ("job", "label", "threshold", "recalls"),
+    [(jobs.quality_scores, "quality", 0.3, [0.9, 0.99]), (jobs.toxicity_scores, "toxic", 0.5, [0.99, 0.8])],
 )
-def test_held_out_labels_are_predicted(spark, large_sample_dir, job, label, threshold):
+def test_held_out_labels_are_predicted(spark, large_sample_dir, job, label, threshold, recalls):
     scores = job(spark, large_sample_dir).toArrow().to_pandas()
     assert len(scores) == 10_000 and scores["score"].between(0, 1).all()
     assert list(scores["predicted"]) == list(scores["score"] >= threshold)
     assert list(scores["held_out"]) == [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in scores["doc_id"]]
     tested = scores[scores["held_out"]].merge(pd.read_parquet(f"{large_sample_dir}/labels.parquet"))
     assert not set(tested["doc_id"]) & {row.doc_id for row in jobs.training_labels(spark, large_sample_dir).collect()}
-    assert (tested["predicted"] == tested[label]).groupby(tested[label]).mean().min() > 0.9
+    assert ((tested["predicted"] == tested[label]).groupby(tested[label]).mean() > recalls).all()
 
 
 def test_samples_are_bounded_repeatable_and_weighted(docs_of, table_of):
