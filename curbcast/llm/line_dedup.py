@@ -6,102 +6,105 @@ similarity reaches the threshold are linked. Union-find gives the components, an
 A bucket, the lines with one band key, is not expanded into all its pairs. Its lines are first compared with the
 most copied among them, which is usually the original of the others and connects nearly all. Only lines that are
 then still outside the bucket's largest component are compared with the rest, a growing number of them per pass,
-until every pair in the bucket has been compared or is connected anyway.
+until every pair in the bucket is connected, compared, or proved dissimilar by a bitmap of its shingles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.components import merge_roots, to_roots, union_find
 from curbcast.llm.corpus import DOCUMENT, identified, text, uniform
-from curbcast.llm.minhash import MinHash
+from curbcast.llm.minhash import SKETCH, MinHash
 from curbcast.llm.staging import outcome, steps
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.sources.workspace import Keep
 
+# Lines are taken as identical if these two independent 64-bit hashes agree.
+_DIGEST = ["digest_0", "digest_1"]
+_AS_PIVOT = {name: f"pivot_{name}" for name in ("node", "root", *SKETCH)}
 _PIVOT_GROWTH = 64
 _POPULARITY_SHIFT = 56
 
 
 def remove_repeated_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """For every row with an id: ``doc_id``, the remaining ``text``, ``n_lines`` and the ``removed`` line numbers.
+    """For every row with an id: ``doc_id``, the remaining ``text`` and the ``removed`` line numbers.
 
     Lines end at line feeds and are numbered from 0. Of all lines in a component, the first one of the document
     with the smallest id stays. Blank lines always stay, so a null or empty text gives one empty line. Repeated
     rows are one document and get the same result. A document that loses all its lines remains, with an empty text.
     """
-    split = identified(docs, F.split(text(), "\n").alias("lines"))
-    lines = split.select(*DOCUMENT, F.posexplode("lines").alias("line_no", "line")).where(F.col("line").rlike(r"\S"))
+    docs = identified(docs, text().alias("text"))
+    lines = docs.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where((F.ascii("line") > ord(" ")) | F.col("line").rlike(r"\S"))
+    lines = lines.withColumns({name: F.xxhash64(F.lit(name), "line") for name in _DIGEST})
     with steps(docs.sparkSession) as step:
-        distinct = step(_distinct_lines(lines))
-        roots = _similar_lines(step, distinct.select("node", "line"), minhash)
-
-        grouped = to_roots(distinct.select("digest", "copies", F.col("node").alias("root")), roots, "root")
-        repeated = grouped.groupBy("root").agg(F.sum("copies").alias("copies")).where("copies > 1")
-        suspects = step(grouped.join(repeated, "root", "left_semi").select("digest", "root"))
-        places = lines.select(_digest(), F.struct(*DOCUMENT, "line_no").alias("place"))
-        places = step(places.join(suspects, "digest").select("root", "place"))
-        firsts = step(places.groupBy("root").agg(F.min("place").alias("place")))
-        removed = places.join(firsts, "place", "left_anti").select("place.*").groupBy(*DOCUMENT)
-        removed = outcome(removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
-
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone), lambda at: F.col("lines")[at])
-    return split.join(removed, DOCUMENT, "left").select(
-        "doc_id", F.array_join(kept, "\n").alias("text"), F.size("lines").alias("n_lines"), gone.alias("removed")
-    )
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2("line", 256)).alias("digest")
-
-
-def _distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its ``copies`` and a unique ``node``. Lines with far more copies get smaller nodes."""
-    counted = lines.groupBy("line").agg(F.count("*").alias("copies"))
+        distinct = step(_distinct_lines(lines, minhash))
+        pairs, followers = _candidates(step, distinct)
+
+        # Only lines with a copy or a candidate can be removed, and only those with a candidate need their text.
+        paired = step(pairs.select(F.explode(F.array("node", "other")).alias("paired")).distinct())
+        suspects = distinct.join(paired, F.col("node") == F.col("paired"), "left")
+        suspects = step(suspects.where("copies > 1 OR paired IS NOT NULL").select(*_DIGEST, "node", "paired"))
+        place, line = F.struct(*DOCUMENT, "line_no").alias("place"), F.when(F.isnotnull("paired"), F.col("line"))
+        found = step(lines.join(broadcast_if_small(suspects), _DIGEST).select("node", place, line.alias("line")))
+        texts = step(found.where("line IS NOT NULL").select("node", "line").distinct())
+
+        roots = _connect(step, pairs, followers, texts, minhash)
+        places = step(to_roots(found.select("node", "place"), roots, "node"))
+        firsts = places.groupBy("node").agg(F.min("place").alias("place"))
+        removed = places.select("place.*").join(firsts.select("place.*"), [*DOCUMENT, "line_no"], "left_anti")
+        removed = outcome(removed.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+
+    split = docs.join(removed, DOCUMENT, "left")
+    split = split.withColumn("lines", F.when(F.isnotnull("removed"), F.split("text", "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    remaining = F.coalesce(F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n"), "text")
+    return split.select("doc_id", remaining.alias("text"), F.coalesce("removed", F.array()).alias("removed"))
+
+
+def _distinct_lines(lines: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each line's digest, ``copies``, ``bands`` and a unique ``node``. Lines with far more copies get smaller nodes."""
+    counted = lines.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), F.any_value("line").alias("line"))
     node = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("copies")), _POPULARITY_SHIFT)
-    return counted.select(node.alias("node"), _digest(), "copies", "line")
+    return minhash.band_keys(counted).withColumn("node", node)
 
 
-def _similar_lines(step: Keep, lines: DataFrame, minhash: MinHash) -> DataFrame:
-    """The roots of the components that the verified candidates form."""
-    banded = step(minhash.band_keys(lines)).select("node", F.explode("bands").alias("band"))
+def _candidates(step: Keep, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pairs of each line with its buckets' leaders, and the other lines of all buckets that hold more than two."""
+    banded = distinct.select("node", F.explode("bands").alias("band"))
     ends = F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("size")
     buckets = step(banded.groupBy("band").agg(*ends).where("size > 1"))
     large = broadcast_if_small(buckets.where("size > 2").select("band", "leader"))
     followers = step(banded.join(large, "band").where("node != leader"))
-
-    pairs = step(_pairs(buckets, "last", "leader").union(_pairs(followers, "node", "leader")).distinct())
-    involved = step(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-    texts = step(lines.join(broadcast_if_small(involved), "node", "left_semi"))
-    compared = step(_verify(pairs, texts, minhash))
-    roots = union_find(compared.where("is_similar"))
-
-    waiting, quota = followers.select("band", "node"), 1
-    while True:
+    pairs = _pairs(buckets, "last", "leader").union(_pairs(followers, "node", "leader"))
+    return step(pairs.distinct()), followers.select("band", "node")
+
+
+def _connect(step: Keep, pairs: DataFrame, followers: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The roots of the components that all similar lines with a common bucket form."""
+    roots = union_find(step(minhash.verify(pairs, texts)).where("is_similar"))
+    quota = _PIVOT_GROWTH
+    members = _split_buckets(step, followers, roots, quota)
+    if members.isEmpty():
+        return roots
+    sketches = step(minhash.sketches(texts.join(members, "node", "left_semi").repartition("node")))
+    while not members.isEmpty():
+        sketched = members.join(sketches, "node")
+        pivots = sketched.where("is_pivot").withColumnsRenamed(_AS_PIVOT)
+        met = sketched.join(pivots, "band").where(F.expr("root != pivot_root") & minhash.may_be_similar("pivot_"))
+        links = step(minhash.verify(step(_pairs(met, "node", "pivot_node").distinct()), texts)).where("is_similar")
+        roots = step(merge_roots(roots, union_find(to_roots(links, roots, "node", "other"))))
         quota *= _PIVOT_GROWTH
-        members = _split_buckets(step, waiting, roots, quota)
-        if members.isEmpty():
-            return roots
-        pivots = members.where("is_pivot").select("band", F.col("node").alias("pivot"), F.col("root").alias("own_root"))
-        pairs = _pairs(members.join(pivots, "band").where("root != own_root"), "node", "pivot").distinct()
-        verdicts = step(_verify(step(pairs.join(compared, ["node", "other"], "left_anti")), texts, minhash))
-        links = to_roots(verdicts.where("is_similar"), roots, "node", "other")
-        roots = step(merge_roots(roots, union_find(links)))
-        waiting, compared = members.where("NOT is_pivot").select("band", "node"), compared.unionByName(verdicts)
+        members = _split_buckets(step, members.where("NOT is_pivot").select("band", "node"), roots, quota)
+    return roots
 
 
 def _pairs(rows: DataFrame, one: str, another: str) -> DataFrame:
     return rows.select(F.greatest(one, another).alias("node"), F.least(one, another).alias("other"))
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    others = texts.select(F.col("node").alias("other"), F.col("line").alias("other_line"))
-    return minhash.similar(pairs.join(others, "other").join(texts, "node"), "line", "other_line")
-
-
 def _split_buckets(step: Keep, waiting: DataFrame, roots: DataFrame, quota: int) -> DataFrame:
     """The lines of buckets that span several components. About ``quota`` of those outside the largest are pivots."""
     members = step(to_roots(waiting.withColumn("root", F.col("node")), roots, "root"))

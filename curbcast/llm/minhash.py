@@ -8,9 +8,51 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In UTF-32 every character has the same width, so that a shingle is found without scanning its line.
-_BYTES_PER_CHARACTER = 4
-_SHINGLES_PER_ROW = 16
+_HASHES = [f"hash_{place}" for place in range(16)]
+_WORDS = [f"word_{place}" for place in range(64)]
+SKETCH = ["size", *_WORDS]
+
+
+@dataclass(frozen=True)
+class _Shingler:
+    """Shingles of lines in an encoding of fixed ``width``, where any of them is found without scanning its line."""
+
+    size: int
+    encoding: str
+    width: int
+
+    def hash_rows(self, lines: DataFrame) -> DataFrame:
+        """Replace ``line`` by rows with the 32-bit ``_HASHES`` of consecutive shingles. The last one may repeat.
+
+        Exploding and aggregating runs as generated code, several times as fast as a lambda over an array, and
+        many shingles in a row spread the cost of updating the aggregates.
+        """
+        keys, encoded = lines.drop("line").columns, F.col("encoded")
+        rows = lines.select(*keys, self._encode("line").alias("encoded"))
+        rows = rows.withColumn("start", F.explode(self._starts(encoded, len(_HASHES))))
+        starts = (F.least(F.col("start") + no * self.width, self._last_start(encoded)) for no in range(len(_HASHES)))
+        return rows.select(*keys, *(F.hash(self._shingle(encoded, start)) for start in starts)).toDF(*keys, *_HASHES)
+
+    def shingle_set(self, line: str) -> Column:
+        """The distinct shingles, as 64-bit hashes."""
+
+        def hash_all(encoded: Column) -> Column:
+            return F.transform(self._starts(encoded, 1), lambda start: F.xxhash64(self._shingle(encoded, start)))
+
+        # As a lambda's argument the line is read once. As a column it would be copied for every shingle.
+        return F.array_distinct(F.transform(F.array(self._encode(line)), hash_all)[0])
+
+    def _encode(self, line: str) -> Column:
+        return F.encode(F.make_valid_utf8(line), self.encoding)
+
+    def _shingle(self, encoded: Column, start: Column) -> Column:
+        return F.substring(encoded, start, self.size * self.width)
+
+    def _starts(self, encoded: Column, every: int) -> Column:
+        return F.sequence(F.lit(1), self._last_start(encoded), F.lit(every * self.width))
+
+    def _last_start(self, encoded: Column) -> Column:
+        return F.greatest(F.length(encoded) - (self.size * self.width - 1), F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -32,40 +74,69 @@ class MinHash:
             raise ValueError("The threshold must be above 0 and up to 1, and all sizes must be positive")
 
     def band_keys(self, lines: DataFrame) -> DataFrame:
-        """For rows of a unique ``node`` and its ``line``, the node and an array ``bands`` with a key for each band.
+        """Replace ``line`` by an array ``bands`` with a key for each band. The other columns must identify a row.
 
-        Shingles are exploded and aggregated, which runs as generated code, ten times as fast as a lambda over an
-        array. Each exploded row holds several shingles, to spread the cost of updating the minima.
+        The signature comes from one permutation (Li and others, 2012): the hashes are divided into bins, and each
+        bin keeps its smallest. An empty bin borrows from the first filled one in a random order of its own
+        (Shrivastava, 2017). Here alone, characters beyond the basic plane count as two, which halves the bytes to hash.
+        """
+        keys, bins = lines.drop("line").columns, [f"bin_{no}" for no in range(self.bands * self.band_size)]
+        bits = 31 - len(bins).bit_length()
+        binned = (f"(({name} >>> 16) * {len(bins)} >> 16 << {bits}) | ({name} & {(1 << bits) - 1})" for name in _HASHES)
+        hashes = _Shingler(self.shingle_size, "UTF-16LE", width=2).hash_rows(lines)
+        hashes = hashes.selectExpr(*keys, *binned).toDF(*keys, *_HASHES)
+
+        def smallest(no: int) -> Column:
+            """The XOR clears the bin's number from its own hashes, and leaves all others above the limit."""
+            cleared = ", ".join(f"{name} ^ {no << bits}" for name in _HASHES)
+            return F.expr(f"nullif(min(least({1 << bits}, {cleared})), {1 << bits}) AS {bins[no]}")
+
+        orders = random.Random(self.seed)
+        filled = [F.expr(f"coalesce({name}, {', '.join(orders.sample(bins, len(bins)))})") for name in bins]
+        bands = F.array(*(F.array(*filled[band :: self.bands]) for band in range(self.bands)))
+        band_keys = F.transform(bands, lambda values, band: F.xxhash64(band, values))
+        return hashes.groupBy(*keys).agg(*map(smallest, range(len(bins)))).select(*keys, band_keys.alias("bands"))
+
+    def verify(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
+        """Whether each pair of ``node`` and ``other`` ``is_similar``, given each node's ``line``.
+
+        Many pairs have the same ``other``, so its shingles are gathered before the join, and only once.
         """
-        size, stride = self.shingle_size * _BYTES_PER_CHARACTER, _SHINGLES_PER_ROW * _BYTES_PER_CHARACTER
-        last = F.greatest(F.length("wide") - size + 1, F.lit(1))
-        rows = lines.select("node", F.encode(F.make_valid_utf8("line"), "UTF-32").alias("wide"))
-        rows = rows.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
-        hashes = {
-            f"hash_{skip}": F.xxhash64(F.substring("wide", F.least(F.col("start") + skip, last), size))
-            for skip in range(0, stride, _BYTES_PER_CHARACTER)
-        }
-        rows = rows.select("node", *(F.shiftright(value, 32).cast("int").alias(name) for name, value in hashes.items()))
-
-        masks = random.Random(self.seed)
-
-        def minimum(mask: int) -> str:
-            return f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
-
-        def band_key(band: int) -> Column:
-            minima = (minimum(masks.randrange(-(1 << 31), 1 << 31)) for _ in range(self.band_size))
-            return F.expr(f"xxhash64({band}, {', '.join(minima)})")
-
-        return rows.groupBy("node").agg(F.array(*map(band_key, range(self.bands))).alias("bands"))
-
-    def shingles(self, line: Column | str) -> Column:
-        """The distinct shingles themselves, not their hashes."""
-        pattern = rf"(?s)(?=(.{{{self.shingle_size}}}|\A.+))"
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(pattern), 1))
-
-    def similar(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
-        """Replace two columns of lines by ``is_similar``, from their exact Jaccard similarity."""
-        sets = pairs.withColumns({left: self.shingles(left), right: self.shingles(right)})
-        sizes = sets.withColumns({"total": F.size(left) + F.size(right), "either": F.size(F.array_union(left, right))})
+        others = lines.withColumnRenamed("node", "other").join(pairs, "other", "left_semi")
+        others = others.select("other", self._exact.shingle_set("line").alias("theirs")).hint("rebalance")
+        sets = pairs.join(lines, "node").join(others, "other").withColumn("ours", self._exact.shingle_set("line"))
+        either = F.size(F.array_union("ours", "theirs"))
+        sizes = sets.withColumns({"total": F.size("ours") + F.size("theirs"), "either": either})
         similarity = (F.col("total") - F.col("either")) / F.col("either")
-        return sizes.withColumn("is_similar", similarity >= self.threshold).drop(left, right, "total", "either")
+        return sizes.select("node", "other", (similarity >= self.threshold).alias("is_similar"))
+
+    def sketches(self, lines: DataFrame) -> DataFrame:
+        """Replace each ``node``'s ``line`` by the ``SKETCH`` columns: its length in shingles, and a bitmap of them."""
+        sized = lines.withColumn("size", F.greatest(F.length("line") - self.shingle_size + 1, F.lit(1)))
+        places = (f"({name} >> 6) & {len(_WORDS) - 1} AS {name}_place" for name in _HASHES)
+        bits = (f"shiftleft(1L, {name} & 63) AS {name}_bit" for name in _HASHES)
+
+        def word(place: int) -> Column:
+            own_bits = " | ".join(f"if({name}_place = {place}, {name}_bit, 0L)" for name in _HASHES)
+            return F.expr(f"bit_or({own_bits}) AS {_WORDS[place]}")
+
+        rows = self._exact.hash_rows(sized).selectExpr("node", "size", *places, *bits)
+        return rows.groupBy("node", "size").agg(*map(word, range(len(_WORDS))))
+
+    def may_be_similar(self, prefix: str) -> Column:
+        """False only if a row's sketch and the one named with ``prefix`` prove their lines dissimilar.
+
+        Every bit in which they differ stands for a shingle that only one of them has (Sandes and others, 2020).
+        """
+
+        def differing(words: list[str]) -> str:
+            if len(words) == 1:
+                return f"bit_count({words[0]} ^ {prefix}{words[0]})"
+            return f"({differing(words[::2])} + {differing(words[1::2])})"
+
+        allowed = (F.col("size") + F.col(f"{prefix}size")) * ((1 - self.threshold) / (1 + self.threshold))
+        return F.expr(differing(_WORDS)) <= F.ceil(allowed)
+
+    @property
+    def _exact(self) -> _Shingler:
+        return _Shingler(self.shingle_size, "UTF-32", width=4)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from curbcast.llm import jobs, line_dedup, staging
 from curbcast.llm.line_dedup import remove_repeated_lines
-from curbcast.llm.minhash import MinHash
+from curbcast.llm.minhash import SKETCH, MinHash
+from curbcast.sources.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.texts import ODD_TEXTS, edited, prose, read_texts
 from tests.support import rows
@@ -19,7 +20,7 @@ class OneBucket(MinHash):
     """Makes all lines candidates, so that the result depends on nothing but the comparisons."""
 
     def band_keys(self, lines):
-        return lines.select("node", F.array(F.lit(0).cast("bigint")).alias("bands"))
+        return lines.drop("line").withColumn("bands", F.array(F.lit(0).cast("bigint")))
 
 
 def jaccard(one: str, another: str) -> float:
@@ -47,11 +48,11 @@ def test_odd_texts_and_rows_need_no_python(docs_of, monkeypatch, capsys):
     cleaned = remove_repeated_lines(docs_of(texts, (1, texts[1]), (None, "Menu")))
     found = rows(cleaned)
     assert found[:6] == [
-        *[(1, f"{line}\n\nMenu\n", 5, [3])] * 2,
-        (2, "\nmenu", 4, [0, 2]),
-        (3, long, 1, []),
-        (4, "", 1, [0]),
-        (5, "", 1, []),
+        *[(1, f"{line}\n\nMenu\n", [3])] * 2,
+        (2, "\nmenu", [0, 2]),
+        (3, long, []),
+        (4, "", [0]),
+        (5, "", []),
     ]
     assert {doc_id: removed for doc_id, *_, removed in found} == brute_force.repeated_lines(texts)
     cleaned.explain()
@@ -78,9 +79,17 @@ def pairs():
 
 def test_similarity_is_exact_in_characters(table_of, pairs):
     pairs = [*pairs[:300], ("abcdefghijkl", "abcdefghijk"), ("😀" * 7 + "abcde", "😀" * 7 + "abcd"), ("ab\r", "ab")]
-    table = table_of(no=list(range(len(pairs))), one=[a for a, _ in pairs], another=[b for _, b in pairs])
-    found = rows(MinHash().similar(table, "one", "another"))
-    assert found == [(no, jaccard(*pair) >= 0.8) for no, pair in enumerate(pairs)]
+    lines = table_of(node=list(range(2 * len(pairs))), line=[line for pair in pairs for line in pair])
+    candidates = lines.where("node % 2 = 0").selectExpr("node", "node + 1 AS other")
+    similarities = {2 * no: jaccard(*pair) for no, pair in enumerate(pairs)}
+    found = rows(MinHash().verify(candidates, lines), "node", "is_similar")
+    assert found == [(node, similarity >= 0.8) for node, similarity in similarities.items()]
+
+    sketches = materialize(MinHash().sketches(lines))
+    others = sketches.toDF("other", *(f"other_{name}" for name in SKETCH))
+    sketched = candidates.join(sketches, "node").join(others, "other")
+    passed = {node for (node,) in rows(sketched.where(MinHash().may_be_similar("other_")), "node")}
+    assert {node for node, is_similar in found if is_similar} <= passed < set(similarities)
 
 
 def test_banding_finds_pairs_just_above_the_threshold(table_of, pairs):
