@@ -26,6 +26,14 @@ def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     return features.select("position", "feature.properties.*", "feature.geometry")
 
 
+def lacks_property(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether the file has features, but none that mentions the property, not even as null."""
+    schema = "features array<struct<properties map<string, string>>>"
+    features = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST").select(F.inline("features"))
+    total, having = features.agg(F.count("*"), F.count_if(F.map_contains_key("properties", name))).first()
+    return total > 0 and having == 0
+
+
 def write_geojson(features: DataFrame, path: str, order_by: list[str]) -> None:
     """Create or replace one file. ``geometry`` holds GeoJSON text; the other columns become properties."""
     spark = features.sparkSession

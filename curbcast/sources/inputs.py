@@ -6,13 +6,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from curbcast.sources.files import Files
 from curbcast.sources.monthly import read_monthly_inputs
 from curbcast.sources.tables import Tables
 from curbcast.sources.zones import read_allowlist, read_zones
 from curbcast.study import MANHATTAN_ZONES
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file under the paths is added, removed or written. No content is read."""
+    missing = [path for path in paths if not Files(spark).exists(path)]
+    if missing:
+        raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    count, checksum = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, checksum {checksum}"
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Where the trips, the zone shapes and the allow-list come from.
@@ -36,3 +48,8 @@ class Inputs:
             read_zones(spark, self.zones),
             read_allowlist(spark, self.allowlist),
         )
+
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A text that changes whenever any of the inputs does."""
+        listed = fingerprint(spark, self.allowlist) if isinstance(self.allowlist, str) else sorted(self.allowlist)
+        return f"{fingerprint(spark, *self.trips, self.zones)}; allow-list {listed}"

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField, StructType, TimestampType
@@ -52,16 +54,40 @@ def read_monthly_inputs(
     missing = [path for path in paths if not files.exists(path)]
     if missing:
         raise FileNotFoundError(f"Missing trip input: {', '.join(missing)}")
+    inputs = concurrently(spark, lambda path: _read_input(spark, [path], schema, column_names), paths)
+    dated = [
+        rows if FILE_MONTH.name in rows.columns else rows.withColumn(FILE_MONTH.name, F.lit(month_in_name(path)))
+        for path, rows in zip(paths, inputs)
+    ]
     declared = no_rows(spark, StructType([*schema, FILE_MONTH]))
-    inputs = concurrently(spark, lambda path: _read_input(spark, path, schema, column_names), paths)
-    return union_by_name([declared, *inputs]).withColumnsRenamed(dict(column_names))
+    return union_by_name([declared, *dated]).withColumnsRenamed(dict(column_names))
+
+
+def read_month_files(spark: SparkSession, paths: Sequence[str], month: date) -> DataFrame:
+    """Like ``read_monthly_inputs``, for any number of files that belong to one known month."""
+    rows = _read_input(spark, paths, TRIP_FILE_SCHEMA, TRIP_COLUMN_NAMES).withColumn(FILE_MONTH.name, F.lit(month))
+    return union_by_name([no_trips(spark), rows.withColumnsRenamed(TRIP_COLUMN_NAMES)])
+
+
+def no_trips(spark: SparkSession) -> DataFrame:
+    """An empty table with the declared columns, under the library's names."""
+    return no_rows(spark, StructType([*TRIP_FILE_SCHEMA, FILE_MONTH])).withColumnsRenamed(TRIP_COLUMN_NAMES)
+
 
+def _read_input(spark: SparkSession, paths: Sequence[str], schema: StructType, required: Iterable[str]) -> DataFrame:
+    """One scan with all columns of all files, or several if the files disagree on a column's type or spelling."""
+    try:
+        merged = spark.read.parquet(*paths, mergeSchema=True).schema
+    except (AnalysisException, Py4JJavaError):
+        if len(paths) == 1:
+            raise
+        halves = paths[: len(paths) // 2], paths[len(paths) // 2 :]
+        return union_by_name(_read_input(spark, half, schema, required) for half in halves)
 
-def _read_input(spark: SparkSession, path: str, schema: StructType, required: Iterable[str]) -> DataFrame:
-    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    stored = {field.name.lower(): field.dataType for field in merged}
     lacking = [name for name in required if name.lower() not in stored]
     if lacking:
-        raise ValueError(f"Trip input {path} lacks required columns: {', '.join(lacking)}")
+        raise ValueError(f"Trip input {paths[0]} lacks required columns: {', '.join(lacking)}")
 
     # Reading a zoned timestamp as the declared type takes its clock reading, whatever the session's zone.
     declared = {field.name.lower(): field.dataType for field in schema}
@@ -69,7 +95,7 @@ def _read_input(spark: SparkSession, path: str, schema: StructType, required: It
         StructField(name, declared.get(name, kind) if isinstance(kind, TimestampType) else kind)
         for name, kind in stored.items()
     ]
-    rows = spark.read.schema(StructType(fields)).parquet(path)
+    rows = spark.read.schema(StructType(fields)).parquet(*paths)
 
     # Times and zones must have their declared types; a tool without nullable integers writes 4.0 and NaN.
     for name in map(str.lower, required):
@@ -77,7 +103,7 @@ def _read_input(spark: SparkSession, path: str, schema: StructType, required: It
             rows = rows.withColumn(name, F.col(name).try_cast(declared[name]))
         elif stored[name] != declared[name]:
             rows = rows.withColumn(name, F.col(name).cast(declared[name]))
-    return rows if FILE_MONTH.name in stored else rows.withColumn(FILE_MONTH.name, F.lit(month_in_name(path)))
+    return rows
 
 
 def stored_months(spark: SparkSession, folder: str) -> list[date]:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,18 @@ def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compre
     """Create or overwrite a table, and return it as stored."""
     writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(folder, mode="overwrite", compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
+
+
+def read_parts(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> list[DataFrame]:
+    """For partitions of a table that each have their own schema, given in JSON: one scan per distinct schema."""
+    scans = []
+    for description in dict.fromkeys(schemas.values()):
+        schema = StructType.fromJson(json.loads(description))
+        parts = [f"{folder}/{part}" for part in schemas if schemas[part] == description]
+        scans.append(spark.read.schema(schema).option("basePath", folder).parquet(*parts).select(*schema.names))
+    return scans
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

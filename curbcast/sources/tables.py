@@ -12,13 +12,17 @@ from curbcast.sources.zones import read_allowlist, read_zones
 
 @dataclass(frozen=True)
 class Tables:
-    """Readers for the tables of one folder. The README describes their columns."""
+    """Readers for the tables of one folder. The README describes their columns.
+
+    ``model`` may name a table of trees elsewhere, which then stands in for the folder's ``model_trees``.
+    """
 
     spark: SparkSession
     folder: str
+    model: str | None = None
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.model if self.model and name == "model_trees" else f"{self.folder}/{name}.parquet"
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

@@ -9,9 +9,10 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from curbcast.sources.files import Files
 from curbcast.sources.stored import store
@@ -69,6 +70,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, with the values of some named aggregates over the rows, taken in the same job."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the state of a loop that joins it with itself.
 

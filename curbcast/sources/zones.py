@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.sources.geojson import read_geojson
+from curbcast.sources.geojson import lacks_property, read_geojson
 
 ZONE_PROPERTIES = "feature_pos bigint, location_id string, zone_name string, zone string, borough string"
 
@@ -17,9 +17,10 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``feature_pos``, ``zone_id`` (text; it may be null or repeated), ``zone_name``, ``borough`` and
     ``geometry`` (GeoJSON text or null). A file's features are numbered from 0 unless they carry a
-    ``feature_pos`` property.
+    ``feature_pos`` property. An input without ``location_id`` is an error, since no trip could get a shape.
     """
     if path.lower().endswith((".geojson", ".json")):
+        lacks_ids = lacks_property(spark, path, "location_id")
         features = read_geojson(spark, path, ZONE_PROPERTIES).withColumns(
             {
                 "feature_pos": F.coalesce("feature_pos", "position"),
@@ -28,6 +29,9 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
         )
     else:
         features = spark.read.parquet(path)
+        lacks_ids = "location_id" not in map(str.lower, features.columns)
+    if lacks_ids:
+        raise ValueError(f"The features of {path} have no location_id")
     zone_id = F.col("location_id").cast("string").alias("zone_id")
     return features.select("feature_pos", zone_id, "zone_name", "borough", "geometry")
 

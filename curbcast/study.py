@@ -80,6 +80,10 @@ class Study:
         if self.test_start < self.validation_start:
             raise ValueError("The test split starts before the validation split")
 
+    @property
+    def training(self) -> DateRange:
+        return DateRange(self.period.first_day, self.validation_start - timedelta(days=1))
+
     def split(self, day: str = "trip_date") -> Column:
         """The name of the split that a date of the period belongs to."""
         return (
