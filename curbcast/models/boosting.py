@@ -1,10 +1,8 @@
-"""Gradient boosting of daily counts, with MLlib growing the trees.
+"""Stochastic gradient boosting of daily counts (Friedman, 2002), with MLlib growing the trees.
 
-MLlib's own ``GBTRegressor`` does not fit this job: it adds its first tree unshrunk, cannot wait for a number of
-trees before stopping early, and runs one Spark job per level of every tree. So the boosting loop is here. Each
-*pass* has MLlib grow several trees on the current residuals in the same jobs, every tree on its own sample of
-rows and columns. The trees are then added one by one at the learning rate, and the validation error is taken
-after each of them. With ``trees_per_pass=1`` this is textbook stochastic gradient boosting (Friedman, 2002).
+Boosting starts from the mean of all training counts. In each round, MLlib fits one tree to the residuals that the
+earlier trees left, and that tree is added at the learning rate. The loop is here because MLlib's own
+``GBTRegressor`` adds its first tree unshrunk and cannot wait for a number of trees before stopping early.
 """
 
 from __future__ import annotations
@@ -14,18 +12,16 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.models.layout import FeatureLayout
 from curbcast.models.store import Models
-from curbcast.models.trees import NODE_COLUMNS, ZONE_LEVEL, TreeEnsemble
-from curbcast.operators.features import FEATURES
+from curbcast.models.trees import NODE_COLUMNS, TreeEnsemble
 from curbcast.session import concurrently
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, materialize_and_measure
 from curbcast.study import SIDES, TRAIN, VALIDATION, Side
 
 _ROWS_PER_TASK = 6_000
@@ -36,9 +32,8 @@ _NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 class BoostingSettings:
     """Squared-error boosting. Training stops after ``patience`` trees without a lower validation error.
 
-    By default a zone enters as its mean training count, and boosting starts from that mean, which anchors a
-    long recursive forecast to the zone's own level. With ``zone_indicators``, boosting starts from the overall
-    mean and has one 0/1 input per zone. That is slower, since MLlib searches every input at every node.
+    With ``log_scale`` the trees add up to log(1 + count), and errors are measured on that scale. Every count still
+    enters in full, but one flooded day no longer outweighs all the others.
     """
 
     max_trees: int = 500
@@ -47,32 +42,34 @@ class BoostingSettings:
     row_sample: float = 0.8
     column_sample: float = 0.8
     patience: int = 50
-    trees_per_pass: int = 10
     min_leaf_rows: int = 5
     max_bins: int = 256
-    zone_indicators: bool = False
+    log_scale: bool = False
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if min(self.max_trees, self.patience, self.trees_per_pass) < 1:
-            raise ValueError("max_trees, patience and trees_per_pass must be at least 1")
-        if not 0 < self.learning_rate * self.trees_per_pass <= 1:
-            raise ValueError("learning_rate times trees_per_pass must lie in (0, 1], or a pass would overshoot")
+        if min(self.max_trees, self.patience) < 1:
+            raise ValueError("max_trees and patience must be at least 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must lie in (0, 1], or a tree would overshoot")
 
 
 FULL_BOOSTING = BoostingSettings()
 # Honest inputs carry less signal than deep trees can use, so the models fitted to them are smaller.
-LIGHT_BOOSTING = BoostingSettings(max_trees=80, max_depth=6, learning_rate=0.1, patience=8, trees_per_pass=8)
+LIGHT_BOOSTING = BoostingSettings(
+    max_trees=25, max_depth=6, learning_rate=0.3, patience=4, min_leaf_rows=20, log_scale=True
+)
 
 
 @dataclass(frozen=True)
 class BoostedModel:
     """The trees up to the best boosting round, and how training went.
 
-    ``curve`` has ``round_no``, ``train_rmse`` and ``validation_rmse`` for every tree that was tried.
+    Tree 0 is a single leaf with the starting score, so that a score is just a sum of leaves. ``curve`` has
+    ``round_no``, ``train_rmse`` and ``validation_rmse`` for every later tree that was tried.
     """
 
-    nodes: pd.DataFrame
+    ensemble: TreeEnsemble
     layout: FeatureLayout
     curve: pd.DataFrame
     best_round: int
@@ -80,10 +77,6 @@ class BoostedModel:
     validation_rows: int
     training_mean: float
 
-    @property
-    def ensemble(self) -> TreeEnsemble:
-        return TreeEnsemble(self.nodes, self.layout.zone_levels)
-
     @property
     def validation_rmse(self) -> float:
         return float(self.curve["validation_rmse"].iloc[self.best_round - 1])
@@ -92,46 +85,45 @@ class BoostedModel:
 def train_boosted_trees(features: DataFrame, settings: BoostingSettings = FULL_BOOSTING) -> BoostedModel:
     """Fit one side's feature rows of the training split, stopping early on the validation split.
 
-    Without validation rows, all ``max_trees`` are kept. ``features`` is read several times, so it should be
-    stored or materialized. The rows never leave the executors; residuals are checkpointed after each pass.
+    Each zone is a 0/1 input. Without validation rows, all ``max_trees`` are kept. ``features`` is read several
+    times, so it should be stored or materialized. The rows never leave the executors or the JVM.
     """
     is_train = F.col("split") == TRAIN
+    label = F.log1p("trip_count") if settings.log_scale else F.col("trip_count")
     rows = features.where(F.col("split").isin(TRAIN, VALIDATION))
-    train_rows, validation_rows, mean = rows.agg(
-        F.count_if(is_train), F.count_if(~is_train), F.avg(F.when(is_train, F.col("trip_count")))
+    # Decimals add up alike in any order, so that the model does not depend on how the rows are partitioned.
+    train_rows, validation_rows, mean, total = rows.agg(
+        F.count_if(is_train),
+        F.count_if(~is_train),
+        F.avg(F.when(is_train, F.col("trip_count"))),
+        F.sum(F.when(is_train, label).cast("decimal(28,12)")),
     ).first()
     if train_rows == 0:
         raise ValueError("There are no training rows: no trips lie in the training period")
+    start = float(total) / train_rows
 
-    by_indicator = settings.zone_indicators
-    layout = FeatureLayout.one_hot(features) if by_indicator else FeatureLayout.by_level(rows.where(is_train))
+    layout = FeatureLayout.one_hot(rows)
     # A fixed order of rows makes MLlib's seeded sampling, and so the model, repeatable.
-    rows = (
+    rows = materialize(
         layout.encode(rows)
         .repartition(math.ceil(train_rows / _ROWS_PER_TASK), "zone_id", "trip_date")
         .sortWithinPartitions("zone_id", "trip_date")
-        .select("split", "zone_id", *FEATURES, "features", F.col("trip_count").alias("residual"))
+        .select("split", F.col("features").alias("features", metadata={}), (label - start).alias("residual"))
     )
-    passes = [_starting_tree(layout.levels or [mean])]
-    rows, _ = _add_trees(rows, TreeEnsemble(passes[0], layout.zone_levels))
-
-    errors, best_round = [], 0
+    trees, errors, best_round = [[{"position": 0, "feature": None, "leaf": start}]], [], 0
     while len(errors) < settings.max_trees and len(errors) - best_round < settings.patience:
-        nodes = _grow_trees(rows.where(is_train), layout, settings, first_round=len(errors) + 1)
-        passes.append(nodes)
-        rows, new_errors = _add_trees(rows, TreeEnsemble(nodes, layout.zone_levels))
-        for train_rmse, validation_rmse in new_errors:
-            errors.append((train_rmse, validation_rmse))
-            if best_round == 0 or validation_rows == 0 or validation_rmse < errors[best_round - 1][1]:
-                best_round = len(errors)
-            elif len(errors) - best_round == settings.patience:
-                break
-
-    nodes = pd.concat(passes, ignore_index=True)
-    curve = pd.DataFrame(errors, columns=["train_rmse", "validation_rmse"])
-    curve.insert(0, "round_no", np.arange(1, len(errors) + 1, dtype=np.int32))
-    kept = nodes[nodes["round_no"] <= best_round]
-    return BoostedModel(kept, layout, curve, best_round, train_rows, validation_rows, mean)
+        fitted = _fit_tree(rows.where(is_train), settings, round_no=len(trees))
+        trees.append(tree_nodes(fitted, layout.names, settings.learning_rate))
+        rows, error = _subtract(rows, fitted, settings.learning_rate)
+        errors.append(error)
+        if best_round == 0 or validation_rows == 0 or error[VALIDATION] < errors[best_round - 1][VALIDATION]:
+            best_round = len(errors)
+
+    kept = [{"round_no": no, "tree_id": no, **node} for no, tree in enumerate(trees[: best_round + 1]) for node in tree]
+    ensemble = TreeEnsemble(pd.DataFrame(kept, columns=NODE_COLUMNS), settings.log_scale)
+    curve = pd.DataFrame(errors, columns=[TRAIN, VALIDATION], dtype=float).add_suffix("_rmse")
+    curve.insert(0, "round_no", (curve.index + 1).astype("int32"))
+    return BoostedModel(ensemble, layout, curve, best_round, train_rows, validation_rows, mean)
 
 
 def train_per_side(features: DataFrame, settings: BoostingSettings, sides: Sequence[Side] = SIDES) -> Models:
@@ -143,83 +135,63 @@ def train_per_side(features: DataFrame, settings: BoostingSettings, sides: Seque
     return {side.name: model for side, model in zip(sides, concurrently(features.sparkSession, train, sides))}
 
 
-def _starting_tree(levels: Sequence[float]) -> pd.DataFrame:
-    """Tree 0, which yields the level nearest to ``zone_level``. With it, a score is just a sum of leaves."""
-    tree: list[dict] = []
+def require_rows(features: DataFrame, splits: Sequence[str], sides: Sequence[Side] = SIDES) -> None:
+    """Fail clearly, before any fitting, unless every side has rows in all of ``splits``."""
+    present = set(map(tuple, features.select("side", "split").distinct().collect()))
+    for split in splits:
+        for side in sides:
+            if (side.name, split) not in present:
+                raise ValueError(f"There are no {'training' if split == TRAIN else split} rows for {side.name}s")
 
-    def add_subtree(values: list[float]) -> int:
-        node = {"round_no": 0, "tree_id": 0, "position": len(tree), "feature": None}
-        tree.append(node)
-        half = len(values) // 2
-        if half == 0:
-            node["leaf"] = values[0]
-        else:
-            node.update(feature=ZONE_LEVEL, threshold=(values[half - 1] + values[half]) / 2)
-            node.update(yes_node=add_subtree(values[:half]), no_node=add_subtree(values[half:]))
-        return node["position"]
 
-    add_subtree(sorted(set(levels)))
-    return pd.DataFrame(tree, columns=NODE_COLUMNS)
-
-
-def _grow_trees(train: DataFrame, layout: FeatureLayout, settings: BoostingSettings, first_round: int) -> pd.DataFrame:
-    """The nodes of the next trees, already shrunk by the learning rate."""
-    forest = RandomForestRegressor(
+def _fit_tree(train: DataFrame, settings: BoostingSettings, round_no: int) -> RandomForestRegressionModel:
+    """A forest of one tree, since only forests can sample rows and columns."""
+    return RandomForestRegressor(
         labelCol="residual",
-        numTrees=min(settings.trees_per_pass, settings.max_trees - first_round + 1),
+        numTrees=1,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         minInstancesPerNode=settings.min_leaf_rows,
         bootstrap=False,
         subsamplingRate=settings.row_sample,
         featureSubsetStrategy=str(float(settings.column_sample)),
-        seed=hash((settings.seed, first_round)),
+        seed=hash((settings.seed, round_no)),
     ).fit(train)
-    nodes = forest_nodes(forest, layout.names, first_round)
-    return nodes.assign(leaf=nodes["leaf"] * settings.learning_rate)
 
 
-def forest_nodes(forest: RandomForestRegressionModel, names: Sequence[str], first_round: int = 1) -> pd.DataFrame:
-    """The nodes of an MLlib forest over continuous features, one tree per boosting round.
+def _subtract(rows: DataFrame, tree: RandomForestRegressionModel, rate: float) -> tuple[DataFrame, dict[str, float]]:
+    """The checkpointed rows with the residuals that the shrunk tree leaves, and each split's error, in one job."""
+    left = F.col("residual") - rate * F.col("prediction")
+    updated = tree.transform(rows).select("split", "features", left.alias("residual"))
+
+    def error_of(split: str) -> Column:
+        return F.sqrt(F.avg(F.when(F.col("split") == split, F.col("residual") ** 2))).alias(split)
+
+    return materialize_and_measure(updated, error_of(TRAIN), error_of(VALIDATION))
 
-    The forest's description lists each tree's nodes depth first with exact numbers, and needs no Spark job.
-    MLlib tests ``value <= t``, which is ``value <`` the next number after ``t``.
+
+def tree_nodes(tree: RandomForestRegressionModel, names: Sequence[str], weight: float = 1.0) -> list[dict]:
+    """The nodes of one MLlib tree over continuous features, with its leaves multiplied by ``weight``.
+
+    The tree's description lists its nodes depth first with exact numbers, and needs no Spark job. MLlib tests
+    ``value <= t``, which is ``value <`` the next number after ``t``.
     """
-    lines = iter(_NODE_LINE.findall(forest.toDebugString))
-    records = []
-    for round_no in range(first_round, first_round + forest.getNumTrees):
-        tree: list[dict] = []
-        _read_subtree(lines, names, tree)
-        records += [{"round_no": round_no, "tree_id": round_no, **node} for node in tree]
-    if len(records) != forest.totalNumNodes:
-        raise RuntimeError("Could not read the trees of the MLlib forest")
-    return pd.DataFrame(records, columns=NODE_COLUMNS)
-
-
-def _read_subtree(lines: Iterator[tuple[str, str, str]], names: Sequence[str], tree: list[dict]) -> int:
+    nodes: list[dict] = []
+    _read_subtree(iter(_NODE_LINE.findall(tree.toDebugString)), names, weight, nodes)
+    if len(nodes) != tree.totalNumNodes:
+        raise RuntimeError("Could not read the MLlib tree")
+    return nodes
+
+
+def _read_subtree(lines: Iterator[tuple[str, str, str]], names: Sequence[str], weight: float, tree: list[dict]) -> int:
     slot, threshold, value = next(lines)
     node = {"position": len(tree), "feature": None}
     tree.append(node)
     if value:
-        node["leaf"] = float(value)
+        node["leaf"] = weight * float(value)
     else:
         node["feature"] = names[int(slot)]
         node["threshold"] = math.nextafter(float(threshold), math.inf)
-        node["yes_node"] = _read_subtree(lines, names, tree)
-        node["no_node"] = _read_subtree(lines, names, tree)
+        node["yes_node"] = _read_subtree(lines, names, weight, tree)
+        node["no_node"] = _read_subtree(lines, names, weight, tree)
     return node["position"]
-
-
-def _add_trees(rows: DataFrame, trees: TreeEnsemble) -> tuple[DataFrame, list[tuple[float, float]]]:
-    """The rows with updated residuals, and the training and validation error after each new tree."""
-
-    @F.pandas_udf("array<double>")
-    def residuals_by_tree(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(batch[["residual"]].to_numpy() - trees.predict_by_round(batch)))
-
-    updated = materialize(rows.withColumn("residuals", residuals_by_tree(F.struct("zone_id", *FEATURES, "residual"))))
-    after = [F.col("residuals")[tree] for tree in range(len(trees.rounds))]
-    by_split = updated.groupBy("split").agg(F.array(*[F.sqrt(F.avg(left * left)) for left in after]))
-    errors = dict(by_split.collect())
-    validation_errors = errors.get(VALIDATION, [math.nan] * len(after))
-    return updated.withColumn("residual", after[-1]).drop("residuals"), list(zip(errors[TRAIN], validation_errors))

@@ -9,9 +9,8 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.models.trees import INDICATOR_PREFIX, ZONE_LEVEL
+from curbcast.models.trees import INDICATOR_PREFIX
 from curbcast.operators.features import FEATURES
-from curbcast.operators.series import without_floods
 from curbcast.sources.workspace import collect_bounded
 
 MAX_ZONES = 100_000
@@ -21,45 +20,27 @@ MAX_ZONES = 100_000
 class FeatureLayout:
     """The slots of a model's input, in the text order of their names, for training and forecasting alike.
 
-    The zone is encoded in one of two ways. Without ``levels``, each of ``zones`` has a 0/1 slot and vectors
-    are sparse. With them, the single slot ``zone_level`` holds the zone's mean count.
+    Each of ``zones`` has a 0/1 slot, so vectors are sparse.
     """
 
     zones: tuple[str, ...]
-    levels: tuple[float, ...] | None = None
 
     @classmethod
     def one_hot(cls, rows: DataFrame) -> FeatureLayout:
         """An indicator for every zone in the rows; none is dropped. Other zones get no indicator."""
-        return cls(cls.by_level(rows).zones)
-
-    @classmethod
-    def by_level(cls, rows: DataFrame) -> FeatureLayout:
-        """Every zone as its mean count in the rows, floods cut off. Other zones take their rolling mean."""
-        means = without_floods(rows, ["zone_id"]).groupBy("zone_id").agg(F.avg("trip_count"))
-        zones, levels = collect_bounded(means, MAX_ZONES, "zones in one model").sort_by("zone_id").columns
-        return cls(tuple(zones.to_pylist()), tuple(levels.to_pylist()))
-
-    @property
-    def zone_levels(self) -> dict[str, float]:
-        return dict(zip(self.zones, self.levels or ()))
+        zones = collect_bounded(rows.select("zone_id").distinct(), MAX_ZONES, "zones in one model")
+        return cls(tuple(sorted(zones["zone_id"].to_pylist())))
 
     @property
     def names(self) -> list[str]:
-        zone_slots = [INDICATOR_PREFIX + zone for zone in self.zones] if self.levels is None else [ZONE_LEVEL]
-        return sorted([*FEATURES, *zone_slots])
+        return sorted([*FEATURES, *(INDICATOR_PREFIX + zone for zone in self.zones)])
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A feature that is missing or not a number counts as 0."""
         numbers = {f"{name}_input": F.col(name).try_cast("double") for name in FEATURES}
         columns = list(numbers)
         inputs = rows.withColumns(numbers).fillna(0.0, columns)
-        if self.levels is not None:
-            known = {"zone_id": pa.array(self.zones, pa.string()), "level": pa.array(self.levels, pa.float64())}
-            inputs = inputs.join(rows.sparkSession.createDataFrame(pa.table(known)), "zone_id", "left")
-            inputs = inputs.withColumn(ZONE_LEVEL, F.coalesce("level", "rolling_avg_input"))
-            columns.append(ZONE_LEVEL)
-        elif self.zones:
+        if self.zones:
             one_hot = CountVectorizerModel.from_vocabulary(sorted(self.zones), "own_zone", INDICATOR_PREFIX)
             inputs = one_hot.transform(inputs.withColumn("own_zone", F.array("zone_id")))
             columns.append(INDICATOR_PREFIX)

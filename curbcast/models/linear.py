@@ -3,9 +3,8 @@
 Hourly and per-pair series are mostly small counts around a slowly moving level. Weighing a few running means
 predicts them well, follows levels never seen in training, and is fitted in a single pass over the rows.
 
-One flood of records would dominate both those means and a least-squares fit. The models therefore learn from
-``steady_count``, a count cut off at a few times the highest one shortly before it. A lasting jump in demand is
-understated for one step only.
+One flood of records would dominate both those means and a least-squares fit. The models therefore work on
+``log_count``, which is log(1 + count): every count enters in full, and a flood weighs like a few ordinary days.
 """
 
 from __future__ import annotations
@@ -23,17 +22,15 @@ from curbcast.study import TRAIN, VALIDATION, Study
 # Penalties on the weights, relative to each input's mean square.
 RIDGE_PENALTIES = (1e-6, 1e-4, 1e-3, 1e-2, 1e-1)
 
-_MAX_JUMP = 5
-
 
 def fit_and_predict(rows: DataFrame, inputs: Sequence[str], study: Study) -> DataFrame:
-    """Replace ``inputs`` by ``split`` and a non-negative ``prediction`` of ``steady_count``.
+    """Replace ``inputs`` by ``split`` and a non-negative ``prediction`` of the count, fitted to ``log_count``.
 
     One aggregation takes the mean products of all inputs and the count in each split. The training split's
     products give the weights for every penalty, and the validation split's give each one's error, so tuning
     reads no more rows. The chosen weights become a column expression. ``rows`` is computed twice in all.
     """
-    terms = [F.lit(1.0), *[F.col(name).cast("double") for name in (*inputs, "steady_count")]]
+    terms = [F.lit(1.0), *[F.col(name).cast("double") for name in (*inputs, "log_count")]]
     left, right = np.triu_indices(len(terms))
     rows = rows.withColumn("split", study.split())
     products = F.array(*[F.avg(terms[i] * terms[j]) for i, j in zip(left, right)])
@@ -52,7 +49,7 @@ def fit_and_predict(rows: DataFrame, inputs: Sequence[str], study: Study) -> Dat
 
     weights = min((_ridge(moments[TRAIN], penalty) for penalty in RIDGE_PENALTIES), key=validation_error)
     prediction = sum(float(weight) * term for weight, term in zip(weights, terms))
-    return rows.withColumn("prediction", F.greatest(prediction, F.lit(0.0))).drop(*inputs)
+    return rows.withColumn("prediction", _mean_count(prediction)).drop(*inputs)
 
 
 def _ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
@@ -62,12 +59,17 @@ def _ridge(moments: np.ndarray, penalty: float) -> np.ndarray:
     return np.linalg.lstsq(gram + penalties, target, rcond=None)[0]
 
 
-def _with_steady_count(series: DataFrame, ordered: WindowSpec, rows: int) -> DataFrame:
-    recent_peak = F.zeroifnull(F.max("trip_count").over(ordered.rowsBetween(-rows, -1)))
-    return series.withColumn("steady_count", F.least("trip_count", _MAX_JUMP * (recent_peak + 1)))
+def _with_log_count(series: DataFrame) -> DataFrame:
+    return series.withColumn("log_count", F.log1p("trip_count"))
+
+
+def _mean_count(log_count: Column) -> Column:
+    """Undo the logarithm. The second term restores what averaging logarithms takes from counts that scatter."""
+    typical = F.expm1(F.greatest(log_count, F.lit(0.0)))
+    return typical + typical / (2 * typical + 2)
 
 
-def _mean_before(ordered: WindowSpec, rows: int | None = None, value: str = "steady_count") -> Column:
+def _mean_before(ordered: WindowSpec, rows: int | None = None, value: str = "log_count") -> Column:
     """The mean of the last ``rows`` earlier values, or of all earlier ones; 0 if there are none."""
     start = Window.unboundedPreceding if rows is None else -rows
     return F.zeroifnull(F.avg(value).over(ordered.rowsBetween(start, -1)))
@@ -78,7 +80,7 @@ def predict_next_day(daily: DataFrame, keys: Sequence[str], study: Study) -> Dat
     by_date = Window.partitionBy(*keys).orderBy("trip_date")
     same_weekday = Window.partitionBy(*keys, F.weekday("trip_date")).orderBy("trip_date")
     inputs = {
-        "last_count": F.lag("steady_count", 1, 0).over(by_date),
+        "last_count": F.lag("log_count", 1, 0).over(by_date),
         "week_mean": _mean_before(by_date, DAYS_PER_WEEK),
         "month_mean": _mean_before(by_date, 4 * DAYS_PER_WEEK),
         "series_mean": _mean_before(by_date),
@@ -87,7 +89,7 @@ def predict_next_day(daily: DataFrame, keys: Sequence[str], study: Study) -> Dat
     weekday_factor = (F.col("weekday_mean") + 1) / (F.col("series_mean") + 1)
     # Small series learn their weekday pattern slowly; the 1 pulls their factor towards no pattern.
     scaled = {f"{name}_for_weekday": F.col(name) * weekday_factor for name in ("week_mean", "series_mean")}
-    rows = _with_steady_count(daily.select(*keys, "trip_date", "trip_count"), by_date, DAYS_PER_WEEK)
+    rows = _with_log_count(daily.select(*keys, "trip_date", "trip_count"))
     return fit_and_predict(rows.withColumns(inputs).withColumns(scaled), [*inputs, *scaled], study)
 
 
@@ -115,5 +117,5 @@ def predict_next_hour(zone_hours: DataFrame, study: Study) -> DataFrame:
         return F.col("usual") * pace
 
     paced = {f"at_{hours}h_pace": at_pace_of(hours) for hours in (1, 3, HOURS_PER_DAY)}
-    rows = _with_steady_count(complete, alike(), HOURS_PER_DAY).withColumns(usual).withColumns(paced).drop("step")
+    rows = _with_log_count(complete).withColumns(usual).withColumns(paced).drop("step")
     return fit_and_predict(rows, [*usual, *paced], study)

@@ -131,4 +131,5 @@ def monthly_hotspots(predictions: DataFrame, top_n: int) -> DataFrame:
 def forecast_layer(means: DataFrame, zones: DataFrame, scale: tuple[float, float] = FORECAST_SCALE) -> DataFrame:
     """Every feature of every forecast zone, with the forecast's ``intensity`` on a fixed colour scale."""
     colour = intensity(F.col("pred_trip_count"), *map(F.lit, scale)).alias("intensity")
-    return means.join(zones, "zone_id").select("side", "feature_pos", "zone_id", "geometry", "pred_trip_count", colour)
+    described = "feature_pos", "zone_id", "zone_name", "geometry", "history_mean", "pred_trip_count"
+    return means.join(zones, "zone_id").select("side", *described, colour)

@@ -32,6 +32,30 @@ def score(features: DataFrame, models: Models) -> DataFrame:
     return features.withColumn("prediction", predict(F.struct(*SERIES, *FEATURES)))
 
 
+def require_same_scores(scored: DataFrame, reloaded: Models) -> None:
+    """Fail unless models that were saved and read back give the rows the ``prediction`` that they already have."""
+    both = score(scored.withColumnRenamed("prediction", "expected"), reloaded)
+    if not both.where(F.abs(F.col("prediction") - F.col("expected")) > 1e-9 * (1 + F.abs("expected"))).isEmpty():
+        raise RuntimeError("A saved model does not reproduce its predictions")
+
+
+def node_visits(features: DataFrame, models: Models) -> DataFrame:
+    """How many ``rows`` reach each node, by ``side``, ``round_no`` and ``node_no``. Tasks hand on only their sums."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        visits: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for side, rows in batch.groupby("side"):
+                visits[side] = visits.get(side, 0) + models[side].count_visits(rows)
+        for side, rows in visits.items():
+            places = models[side].nodes[["round_no", "position"]].rename(columns={"position": "node_no"})
+            yield places.assign(side=side, rows=rows)
+
+    inputs = features.select(*SERIES, *FEATURES)
+    partial = inputs.mapInPandas(count, "side string, round_no int, node_no int, rows bigint")
+    return partial.groupBy("side", "round_no", "node_no").agg(F.sum("rows").alias("rows"))
+
+
 def regression_metrics(scored: DataFrame, *keys: str) -> DataFrame:
     """``test_rows``, ``mae``, ``rmse`` and ``r2`` of ``prediction`` against ``trip_count``, per group."""
     return scored.groupBy(*keys).agg(

@@ -7,11 +7,11 @@ share this form, and so share all scoring code.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.models.layout import FeatureLayout
@@ -26,15 +26,13 @@ MAX_MODEL_NODES = 4_000_000
 Models = dict[str, TreeEnsemble]
 
 _NODE_SCHEMA = (
-    "round_no int, tree_id bigint, position int, "
+    "side string, round_no int, tree_id bigint, position int, "
     "feature string, threshold double, yes_node int, no_node int, leaf double"
 )
-_LAYOUT_SCHEMA = "feature_order array<string>, zones array<string>, levels array<double>"
+_LAYOUT_SCHEMA = "feature_order array<string>, zones array<string>, log_scale boolean"
 
 
-def read_models(
-    trees: DataFrame, sides: Sequence[Side] = SIDES, zone_levels: Mapping[str, float] | None = None
-) -> Models:
+def read_models(trees: DataFrame, sides: Sequence[Side] = SIDES, log_scale: bool = False) -> Models:
     """The model of each side, by the side's name. A side without trees scores 0."""
     names = [side.name for side in sides]
     flat = (
@@ -44,28 +42,37 @@ def read_models(
         .drop("node")
     )
     nodes = collect_bounded(flat, MAX_MODEL_NODES, "nodes in the model").to_pandas()
-    return {name: TreeEnsemble(nodes[nodes["side"] == name], zone_levels) for name in names}
+    return {name: TreeEnsemble(nodes[nodes["side"] == name], log_scale) for name in names}
 
 
-def save_layout(spark: SparkSession, layout: FeatureLayout, folder: str) -> None:
-    record = {"feature_order": [layout.names], "zones": [layout.zones], "levels": [layout.levels]}
+def model_table(spark: SparkSession, models: Models) -> DataFrame:
+    """The inverse of ``read_models``. Trees are numbered anew, so that their ids are unique across sides."""
+    nodes = pd.concat({side: model.nodes for side, model in models.items()}, names=["side"]).reset_index("side")
+    nodes["tree_id"] = nodes.groupby(["side", "round_no", "tree_id"]).ngroup().to_numpy()
+    flat = spark.createDataFrame(pa.Table.from_pandas(nodes, preserve_index=False), _NODE_SCHEMA)
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct(*NODE_FIELDS).alias("node"))))
+    return flat.groupBy("tree_id", "side", "round_no").agg(in_order.node.alias("nodes"))
+
+
+def save_layout(spark: SparkSession, layout: FeatureLayout, folder: str, log_scale: bool = False) -> None:
+    record = {"feature_order": [layout.names], "zones": [layout.zones], "log_scale": [log_scale]}
     store(spark.createDataFrame(pa.table(record), _LAYOUT_SCHEMA), f"{folder}/layout")
 
 
 def load_layout(spark: SparkSession, folder: str) -> FeatureLayout:
-    record = spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{folder}/layout").first()
-    return FeatureLayout(tuple(record.zones), None if record.levels is None else tuple(record.levels))
+    return FeatureLayout(tuple(_read_layout(spark, folder).zones))
 
 
-def save_model(spark: SparkSession, nodes: pd.DataFrame, layout: FeatureLayout, side: Side, folder: str) -> None:
-    """Write ``trees``, a model table, and ``layout``, the order of the features and zones."""
-    flat = spark.createDataFrame(pa.Table.from_pandas(nodes, preserve_index=False), _NODE_SCHEMA)
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct(*NODE_FIELDS).alias("node"))))
-    trees = flat.groupBy("tree_id", F.lit(side.name).alias("side"), "round_no").agg(in_order.node.alias("nodes"))
-    store(trees, f"{folder}/trees")
-    save_layout(spark, layout, folder)
+def _read_layout(spark: SparkSession, folder: str) -> Row:
+    return spark.read.schema(_LAYOUT_SCHEMA).parquet(f"{folder}/layout").first()
+
+
+def save_model(spark: SparkSession, model: TreeEnsemble, layout: FeatureLayout, side: Side, folder: str) -> None:
+    """Write ``trees``, a model table, and ``layout``: the order of the features and zones, and the scale."""
+    store(model_table(spark, {side.name: model}), f"{folder}/trees")
+    save_layout(spark, layout, folder, model.log_scale)
 
 
 def load_model(spark: SparkSession, side: Side, folder: str) -> Models:
     """The model that ``save_model`` wrote, ready for scoring."""
-    return read_models(spark.read.parquet(f"{folder}/trees"), [side], load_layout(spark, folder).zone_levels)
+    return read_models(spark.read.parquet(f"{folder}/trees"), [side], bool(_read_layout(spark, folder).log_scale))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 from curbcast.functions.times import DAYS_PER_WEEK, SATURDAY
 from curbcast.operators.features import FEATURES
 
-ZONE_LEVEL = "zone_level"
 INDICATOR_PREFIX = "loc_"
 NODE_FIELDS = ("feature", "threshold", "yes_node", "no_node", "leaf")
 NODE_COLUMNS = ("round_no", "tree_id", "position", *NODE_FIELDS)
@@ -28,19 +27,18 @@ class TreeEnsemble:
     """Trees whose leaves add up to a score.
 
     ``nodes`` has one row of ``NODE_COLUMNS`` per node, with each tree's root at position 0. A row goes to
-    ``yes_node`` if its feature is below the threshold, else to ``no_node``. A feature is one of ``FEATURES``,
-    an indicator ``loc_<zone>``, or ``zone_level``, the zone's entry in ``zone_levels``. A zone without an
-    entry takes the level of its own counts: its rolling mean, or in a forecast its history's mean.
+    ``yes_node`` if its feature is below the threshold, else to ``no_node``. A feature is one of ``FEATURES`` or an
+    indicator ``loc_<zone>``. With ``log_scale``, the leaves add up to log(1 + score) instead.
     """
 
-    def __init__(self, nodes: pd.DataFrame, zone_levels: Mapping[str, float] | None = None):
-        nodes = nodes.sort_values(["round_no", "tree_id", "position"], ignore_index=True)
-        indicators = sorted(set(nodes["feature"].dropna()) - {*FEATURES, ZONE_LEVEL})
+    def __init__(self, nodes: pd.DataFrame, log_scale: bool = False):
+        self.log_scale = log_scale
+        self.nodes = nodes = nodes[list(NODE_COLUMNS)].sort_values(list(NODE_COLUMNS[:3]), ignore_index=True)
+        indicators = sorted(set(nodes["feature"].dropna()) - set(FEATURES))
         unknown = [name for name in indicators if not name.startswith(INDICATOR_PREFIX)]
         if unknown:
             raise ValueError(f"The model uses unknown features: {', '.join(unknown)}")
-        self._inputs = pd.Index([*FEATURES, ZONE_LEVEL, *indicators])
-        self._zone_levels = pd.Series(zone_levels or {}, dtype=float)
+        self._inputs = pd.Index([*FEATURES, *indicators])
 
         # Leaves point to themselves, so all rows can take the same number of steps through all trees.
         own = np.arange(len(nodes))
@@ -66,12 +64,22 @@ class TreeEnsemble:
 
     def predict(self, rows: pd.DataFrame) -> np.ndarray:
         """The score of each row, from its ``zone_id`` and ``FEATURES``."""
-        return np.concatenate([self._leaves(inputs).sum(axis=1) for inputs in self._observed_inputs(rows)])
+        return np.concatenate([self._scores(inputs) for inputs in self._observed_inputs(rows)])
 
     def predict_by_round(self, rows: pd.DataFrame) -> np.ndarray:
         """For each row, its score by the trees up to each of ``rounds``."""
         running = (self._leaves(inputs).cumsum(axis=1) for inputs in self._observed_inputs(rows))
-        return np.concatenate([scores[:, self._last_tree_of_round] for scores in running])
+        return self._unscale(np.concatenate([sums[:, self._last_tree_of_round] for sums in running]))
+
+    def count_visits(self, rows: pd.DataFrame) -> np.ndarray:
+        """For each of ``nodes``, how many of the rows reach it."""
+        visits = np.zeros(len(self.nodes), np.int64)
+        for inputs in self._observed_inputs(rows):
+            before = -1
+            for node in self._walk(inputs):
+                visits += np.bincount(node[node != before], minlength=len(visits))
+                before = node
+        return visits
 
     def roll_forward(self, seeds: pd.DataFrame, days: int) -> np.ndarray:
         """For each seed, the scores of ``days`` days from its ``first_day``, each extending its history.
@@ -85,7 +93,7 @@ class TreeEnsemble:
         values = np.full((len(seeds), DAYS_PER_WEEK + days), np.nan)
         for row, recent in enumerate(seeds["recent"]):
             values[row, DAYS_PER_WEEK - len(recent) : DAYS_PER_WEEK] = recent
-        inputs = self._zone_inputs(seeds["zone_id"], seeds["history_mean"])
+        inputs = self._zone_inputs(seeds["zone_id"])
         first_day = seeds["first_day"].to_numpy("datetime64[D]")
         fallback = seeds["history_mean"].to_numpy(float)
         for step in range(days):
@@ -103,31 +111,42 @@ class TreeEnsemble:
             }
             for column, name in enumerate(FEATURES):
                 inputs[:, column] = features[name]
-            values[:, step + DAYS_PER_WEEK] = self._leaves(inputs).sum(axis=1)
+            values[:, step + DAYS_PER_WEEK] = self._scores(inputs)
         return values[:, DAYS_PER_WEEK:]
 
     def _chunks(self, rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         size = max(1, _CELLS_PER_CHUNK // (len(self._roots) + len(self._inputs)))
         return (rows.iloc[start : start + size] for start in range(0, max(len(rows), 1), size))
 
-    def _zone_inputs(self, zones: pd.Series, own_level: pd.Series) -> np.ndarray:
+    def _zone_inputs(self, zones: pd.Series) -> np.ndarray:
         inputs = np.zeros((len(zones), len(self._inputs)))
-        inputs[:, self._inputs.get_loc(ZONE_LEVEL)] = zones.map(self._zone_levels).fillna(own_level)
         indicator = self._inputs.get_indexer(INDICATOR_PREFIX + zones.astype(str))
         inputs[indicator >= 0, indicator[indicator >= 0]] = 1.0
         return inputs
 
     def _observed_inputs(self, rows: pd.DataFrame) -> Iterator[np.ndarray]:
         for chunk in self._chunks(rows):
-            inputs = self._zone_inputs(chunk["zone_id"], chunk["rolling_avg"])
+            inputs = self._zone_inputs(chunk["zone_id"])
             inputs[:, : len(FEATURES)] = chunk[list(FEATURES)].to_numpy(float)
             yield inputs
 
+    def _scores(self, inputs: np.ndarray) -> np.ndarray:
+        return self._unscale(self._leaves(inputs).sum(axis=1))
+
+    def _unscale(self, sums: np.ndarray) -> np.ndarray:
+        return np.expm1(sums) if self.log_scale else sums
+
     def _leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The leaf value that each row reaches in each tree."""
+        *_, last = self._walk(inputs)
+        return self._leaf.take(last)
+
+    def _walk(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """Level by level, the node at which each row stands in each tree."""
         row_start = np.arange(len(inputs))[:, None] * inputs.shape[1]
         node = np.broadcast_to(self._roots, (len(inputs), len(self._roots)))
+        yield node
         for _ in range(self._depth):
             is_below = inputs.take(row_start + self._input.take(node)) < self._threshold.take(node)
             node = self._children.take(2 * node + ~is_below)
-        return self._leaf.take(node)
+            yield node

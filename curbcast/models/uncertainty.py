@@ -17,6 +17,8 @@ from curbcast.study import TEST, VALIDATION, DateRange, Study
 
 _MIN_ERRORS_PER_CLASS = 30
 _SIZE_CLASSES = 3
+_DAYS_PER_MONTH = 30
+_DAYS_BETWEEN_TRIALS = 14
 _DRAW_LEVELS = [(step + 0.5) / 50 for step in range(50)]
 
 
@@ -26,20 +28,22 @@ def _tails(coverage: float) -> list[float]:
     return [(1 - coverage) / 2, (1 + coverage) / 2]
 
 
-def _with_quantiles(rows: DataFrame, errors: DataFrame, error: str, levels: Sequence[float]) -> DataFrame:
-    """Add the array ``error``: that column's quantiles among errors of the row's ``side`` and ``size_class``.
+def _with_quantiles(
+    rows: DataFrame, errors: DataFrame, error: str, levels: Sequence[float], pool: Sequence[str] = ("side",)
+) -> DataFrame:
+    """Add the array ``error``: that column's quantiles among errors of the row's ``pool`` and ``size_class``.
 
-    A class with too few errors borrows those of its whole side, and without any the quantiles are 0.
+    A class with too few errors borrows those of its whole pool, and without any the quantiles are 0.
     """
     quantiles = F.percentile_approx(error, list(levels))
     is_enough = F.count(error) >= _MIN_ERRORS_PER_CLASS
-    by_class = errors.groupBy("side", "size_class").agg(F.when(is_enough, quantiles).alias("of_class"))
-    by_side = errors.groupBy("side").agg(quantiles.alias("of_side"))
+    by_class = errors.groupBy(*pool, "size_class").agg(F.when(is_enough, quantiles).alias("of_class"))
+    by_pool = errors.groupBy(*pool).agg(quantiles.alias("of_pool"))
     return (
-        rows.join(by_class, ["side", "size_class"], "left")
-        .join(by_side, "side", "left")
-        .withColumn(error, F.coalesce("of_class", "of_side", F.array_repeat(F.lit(0.0), len(levels))))
-        .drop("of_class", "of_side")
+        rows.join(by_class, [*pool, "size_class"], "left")
+        .join(by_pool, list(pool), "left")
+        .withColumn(error, F.coalesce("of_class", "of_pool", F.array_repeat(F.lit(0.0), len(levels))))
+        .drop("of_class", "of_pool")
     )
 
 
@@ -67,46 +71,40 @@ def horizon_bands(
 ) -> DataFrame:
     """Per series and ``period`` (each month of the horizon, and "all"): a range and a chance to lead.
 
-    The models are first rolled forward from the end of their training dates, and their monthly means are
-    compared with what was observed. The quantiles of those relative errors, among zones of like size, give
-    ``lower_bound`` and ``upper_bound`` around ``pred_trip_count``. ``hotspot_chance`` is the share of
-    ``draws`` in which the zone is among the ``top_n`` when each forecast is shifted by a random one of those
-    errors. A miss that all zones shared cannot reorder them, so it is taken out before drawing.
+    The models, which must know nothing after the training dates, are restarted every two weeks of the later dates,
+    and their means are compared with what was observed: those of single months for the months, and those of
+    several months for "all". The size of these relative errors is fitted as a function of how far ahead they lie,
+    and carried on to the horizon. Their quantiles among zones of like size then give ``lower_bound`` and
+    ``upper_bound`` around ``pred_trip_count``.
 
-    ``daily`` is read several times, so materialize it first.
+    ``hotspot_chance`` is the share of ``draws`` in which the zone is among the ``top_n`` when each forecast is
+    shifted by a random one of those errors. A miss that all zones shared cannot reorder them, so it is taken out
+    before drawing. ``daily`` is read several times, so materialize it first.
     """
-
-    def logged(count: Column) -> Column:
-        return F.log1p(F.greatest(count, F.lit(0.0)))
-
     levels = daily.groupBy(*SERIES).agg(F.avg("trip_count").alias("level"))
     size_class = F.ntile(_SIZE_CLASSES).over(Window.partitionBy("side").orderBy("level", "zone_id"))
     sizes = levels.select(*SERIES, size_class.alias("size_class"))
 
-    held_out = DateRange(study.validation_start, study.period.last_day)
-    trial = daily_predictions(forecast_from_origins(daily, models, [held_out.first_day], held_out.days))
-    # The models describe days with trips, so they are tested on those.
-    errors = materialize(
-        with_actuals(trial, daily)
-        .where(F.col("trip_count") > 0)
-        .groupBy(*SERIES, month_label("forecast_date").alias("period"))
-        .agg((logged(F.avg("trip_count")) - logged(F.avg("prediction"))).alias("error"))
-        .withColumn("own_error", F.col("error") - F.avg("error").over(Window.partitionBy("side", "period")))
-        .join(sizes, list(SERIES))
-    )
+    errors = materialize(_trial_errors(daily, models, study).join(sizes, list(SERIES)))
+    growth = materialize(_error_growth(errors))
+    scale = F.coalesce(F.col("base") + F.col("slope") * F.sqrt("days_ahead"), F.lit(0.0))
+    scaled = {name: F.try_divide(name, scale) for name in ("error", "own_error")}
+    errors = materialize(errors.join(growth, "side").withColumns(scaled))
 
+    days_ahead = F.datediff("forecast_date", F.lit(study.period.last_day))
     forecasts = (
         daily_predictions(forecast_horizon(daily, models, study.horizon))
         .withColumn("period", F.explode(F.array(month_label("forecast_date"), F.lit(ALL))))
-        .groupBy(*SERIES, "period", "history_mean")
-        .agg(F.avg("prediction").alias("pred_trip_count"))
+        .groupBy(*SERIES, "period", "history_mean", (F.col("period") == ALL).alias("spans_months"))
+        .agg(F.avg("prediction").alias("pred_trip_count"), F.greatest(F.avg(days_ahead), F.lit(1)).alias("days_ahead"))
         .join(sizes, list(SERIES))
+        .join(growth, "side", "left")
     )
-    forecasts = _with_quantiles(forecasts, errors, "error", _tails(coverage))
-    forecasts = _with_quantiles(forecasts, errors, "own_error", _DRAW_LEVELS)
+    forecasts = _with_quantiles(forecasts, errors, "error", _tails(coverage), ["side", "spans_months"])
+    forecasts = _with_quantiles(forecasts, errors, "own_error", _DRAW_LEVELS, ["side", "spans_months"])
 
     point = F.col("pred_trip_count")
-    lower, upper = (F.expm1(logged(point) + F.col("error")[tail]) for tail in (0, 1))
+    lower, upper = (F.expm1(_logged(point) + scale * F.col("error")[tail]) for tail in (0, 1))
     lot = F.pmod(F.xxhash64(F.lit(seed), *SERIES, "period", "draw"), F.lit(len(_DRAW_LEVELS))).cast("int")
     drawn = forecasts.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).select(
         *SERIES,
@@ -116,7 +114,7 @@ def horizon_bands(
         point,
         F.greatest(upper, point).alias("upper_bound"),
         "draw",
-        (logged(point) + F.col("own_error")[lot]).alias("outcome"),
+        (_logged(point) + scale * F.col("own_error")[lot]).alias("outcome"),
     )
     place = F.row_number().over(Window.partitionBy("side", "period", "draw").orderBy(F.desc("outcome"), "zone_id"))
     return (
@@ -124,3 +122,34 @@ def horizon_bands(
         .groupBy(*SERIES, "period", "history_mean", "lower_bound", "pred_trip_count", "upper_bound")
         .agg(F.avg("leads").alias("hotspot_chance"))
     )
+
+
+def _logged(count: Column) -> Column:
+    return F.log1p(F.greatest(count, F.lit(0.0)))
+
+
+def _trial_errors(daily: DataFrame, models: Models, study: Study) -> DataFrame:
+    """The log ``error`` of each trial forecast over each of its months, and over all of them if it ``spans_months``."""
+    held_out = DateRange(study.validation_start, study.period.last_day)
+    trials = forecast_from_origins(daily, models, held_out.dates()[::_DAYS_BETWEEN_TRIALS], held_out.days)
+    has_months = F.date_add("first_day", 2 * _DAYS_PER_MONTH) <= held_out.last_day
+    error = _logged(F.avg("trip_count")) - _logged(F.avg("prediction"))
+    # The models describe days with trips, so they are tested on those.
+    return (
+        with_actuals(daily_predictions(trials), daily)
+        .where(F.col("trip_count") > 0)
+        .withColumn("month_no", F.explode(F.array(F.floor(F.col("step") / _DAYS_PER_MONTH), F.lit(None))))
+        .where(F.isnotnull("month_no") | has_months)
+        .groupBy(*SERIES, "first_day", "month_no", F.isnull("month_no").alias("spans_months"))
+        .agg(error.alias("error"), F.avg(F.col("step") + 1).alias("days_ahead"))
+        .withColumn("shared_error", F.avg("error").over(Window.partitionBy("side", "first_day", "month_no")))
+        .withColumn("own_error", F.col("error") - F.col("shared_error"))
+    )
+
+
+def _error_growth(errors: DataFrame) -> DataFrame:
+    """Per side, the typical monthly error as ``base`` + ``slope`` * sqrt(days ahead), like that of a random walk."""
+    size, root = F.abs("error"), F.sqrt("days_ahead")
+    slope = F.least(F.greatest(F.regr_slope(size, root), F.lit(0.0)), F.avg(size) / F.avg(root))
+    monthly = errors.where(~F.col("spans_months")).groupBy("side")
+    return monthly.agg((F.avg(size) - slope * F.avg(root)).alias("base"), slope.alias("slope"))

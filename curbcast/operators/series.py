@@ -54,12 +54,6 @@ def fill_days(daily: DataFrame, period: DateRange, keys: Sequence[str] = SERIES)
     return filled.select(*keys, F.date_add(F.lit(period.first_day), "step").alias("trip_date"), "trip_count")
 
 
-def without_floods(daily: DataFrame, keys: Sequence[str] = SERIES, times_median: float = 5) -> DataFrame:
-    """Series with ``trip_count`` cut off at a multiple of its median, so that one day cannot dominate a fit."""
-    ceiling = times_median * F.percentile("trip_count", 0.5).over(Window.partitionBy(*keys))
-    return daily.withColumn("trip_count", F.least("trip_count", ceiling))
-
-
 def find_anomalies(complete: DataFrame, weeks: int, threshold: float) -> DataFrame:
     """Days of complete series that are far from the same weekday of the ``weeks`` weeks before.
 

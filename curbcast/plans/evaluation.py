@@ -11,7 +11,7 @@ from curbcast.models.scoring import blanking_importance, regression_metrics, sco
 from curbcast.models.store import Models, read_models
 from curbcast.operators.counts import SERIES, daily_zone_counts
 from curbcast.operators.demand import ALL
-from curbcast.operators.features import AS_FORECAST, STANDARD, daily_features
+from curbcast.operators.features import LEAK_FREE, STANDARD, daily_features
 from curbcast.session import spread
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import materialize
@@ -25,15 +25,19 @@ def _rows_and_models(tables: Tables, split: str, study: Study) -> tuple[DataFram
     return features.where(F.col("split") == split), read_models(tables.raw("model_trees"))
 
 
-def stored_model_test_scores(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def stored_model_test_scores(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """The stored model's prediction for every test day of every zone, beside the observed count."""
-    rows, models = _rows_and_models(Tables(spark, data_dir), TEST, study)
+    rows, models = _rows_and_models(Tables(spark, data_dir, model), TEST, study)
     return score(rows, models).select(*SERIES, "trip_date", "trip_count", "prediction")
 
 
-def stored_model_metrics(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def stored_model_metrics(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """The stored model's test MAE, RMSE and R squared per zone, and per side as zone "all"."""
-    scored = stored_model_test_scores(spark, data_dir, study)
+    scored = stored_model_test_scores(spark, data_dir, study, model)
     with_pooled = scored.withColumn("zone_id", F.explode(F.array("zone_id", F.lit(ALL))))
     metrics = materialize(regression_metrics(with_pooled, *SERIES))
     evaluated = metrics.agg(F.collect_set("side")).first()[0]
@@ -43,27 +47,33 @@ def stored_model_metrics(spark: SparkSession, data_dir: str, study: Study = STUD
     return metrics
 
 
-def stored_model_leakage(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """How optimistic the standard test is: the model's metrics with and without the day in its rolling mean.
+def stored_model_leakage(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
+    """The stored model's test metrics from inputs that contain the predicted day, and from inputs that do not.
 
     A real forecast cannot know the day's count, so the rows without it are the ones to expect in use.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     daily = spread(materialize(daily_zone_counts(tables.trips(), study.period)), *SERIES)
     seen, unseen = (
         daily_features(daily, study, recipe).withColumn("sees_the_day", F.lit(recipe.rolling_includes_day))
-        for recipe in (STANDARD, AS_FORECAST)
+        for recipe in (STANDARD, LEAK_FREE)
     )
     scored = score(seen.union(unseen).where(F.col("split") == TEST), read_models(tables.raw("model_trees")))
     return regression_metrics(scored, "side", "sees_the_day")
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = 50, study: Study = STUDY) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, patience: int = 50, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """The stored model's validation error tree by tree, up to where early stopping would end."""
-    return stop_early(validation_curve(*_rows_and_models(Tables(spark, data_dir), VALIDATION, study)), patience)
+    return stop_early(validation_curve(*_rows_and_models(Tables(spark, data_dir, model), VALIDATION, study)), patience)
 
 
-def stored_model_feature_importance(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def stored_model_feature_importance(
+    spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """What the stored model relies on: its test error with each input blanked in turn."""
-    rows, models = _rows_and_models(Tables(spark, data_dir), TEST, study)
+    rows, models = _rows_and_models(Tables(spark, data_dir, model), TEST, study)
     return blanking_importance(materialize(rows), models)

@@ -1,6 +1,6 @@
 """The results of ``plans.evaluation`` in DuckDB SQL."""
 
-from curbcast.plans.shared_sql import FEATURES, METRICS, NODES
+from curbcast.plans.shared_sql import FEATURES, LEAK_FREE, METRICS, NODES
 
 _INPUTS = ("dayofweek", "month", "is_weekend", "trip_count_lag1", "trip_count_lag7", "rolling_avg")
 _TESTED_VALUE = " ".join(f"WHEN '{name}' THEN {name}" for name in _INPUTS)
@@ -33,8 +33,7 @@ WITH RECURSIVE {FEATURES},
 variants AS (
     SELECT *, true AS sees_the_day FROM features
     UNION ALL
-    SELECT * REPLACE (lag(rolling_avg, 1, rolling_avg) OVER by_date AS rolling_avg), false FROM features
-    WINDOW by_date AS (PARTITION BY side, zone_id ORDER BY trip_date)),
+    SELECT * EXCLUDE (zone_mean), false FROM (WITH {LEAK_FREE} FROM leak_free)),
 inputs AS (FROM variants WHERE split = 'test'), {_REACHED}
 SELECT side, sees_the_day, {METRICS} FROM scored GROUP BY side, sees_the_day
 """

@@ -72,39 +72,43 @@ def recursive_daily_forecast(
     first_day: date | None = None,
     last_day: date | None = None,
     study: Study = STUDY,
+    model: str | None = None,
 ) -> DataFrame:
     """Every zone's prediction for every day of the horizon, with the inputs that produced it."""
     horizon = DateRange(first_day or study.horizon.first_day, last_day or study.horizon.last_day)
-    days = rollout.daily_predictions(_paths(Tables(spark, data_dir), study, horizon))
+    days = rollout.daily_predictions(_paths(Tables(spark, data_dir, model), study, horizon))
     return days.select(*SERIES, "forecast_date", *FEATURES, "prediction")
 
 
 def forecast_csv_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY, model: str | None = None
 ) -> DataFrame:
     """Each zone's predicted daily average, published as one CSV file per side and read back from there."""
     output = output or new_folder(spark, "forecast-csv")
-    means = materialize(rollout.horizon_means(_paths(Tables(spark, data_dir), study)))
+    means = materialize(rollout.horizon_means(_paths(Tables(spark, data_dir, model), study)))
     files = {side: forecast_csv_path(output, side, study.horizon) for side in SIDES}
     for side, path in files.items():
         write_forecast_csv(means.where(F.col("side") == side.name), side, path)
     return union_by_name(read_forecast_csv(spark, side, path) for side, path in files.items())
 
 
-def forecast_map_layer(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def forecast_map_layer(spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None) -> DataFrame:
     """Each zone's predicted daily average on all of its shapes, with its place on the map's colour scale."""
-    tables = Tables(spark, data_dir)
-    return rollout.forecast_layer(rollout.horizon_means(_paths(tables, study)), tables.zones())
+    tables = Tables(spark, data_dir, model)
+    layer = rollout.forecast_layer(rollout.horizon_means(_paths(tables, study)), tables.zones())
+    return layer.drop("zone_name", "history_mean")
 
 
-def forecast_hotspots(spark: SparkSession, data_dir: str, top_n: int = 10, study: Study = STUDY) -> DataFrame:
+def forecast_hotspots(
+    spark: SparkSession, data_dir: str, top_n: int = 10, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """The zones with the highest predicted demand in each month, against their observed level."""
-    return rollout.monthly_hotspots(rollout.daily_predictions(_paths(Tables(spark, data_dir), study)), top_n)
+    return rollout.monthly_hotspots(rollout.daily_predictions(_paths(Tables(spark, data_dir, model), study)), top_n)
 
 
-def forecast_vs_actual(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def forecast_vs_actual(spark: SparkSession, data_dir: str, study: Study = STUDY, model: str | None = None) -> DataFrame:
     """The start of each zone's forecast against the trips that ``later_trips`` then recorded."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     compared = DateRange(study.horizon.first_day, study.follow_up.last_day)
     actual = count_by_zone(tables.trips("later_trips"), {"trip_date": date_of("ts")}, compared.holds_date_of)
     days = rollout.with_actuals(rollout.daily_predictions(_paths(tables, study, compared)), actual)
@@ -116,9 +120,11 @@ def forecast_vs_actual(spark: SparkSession, data_dir: str, study: Study = STUDY)
     )
 
 
-def rolling_origin_backtest(spark: SparkSession, data_dir: str, days: int = 28, study: Study = STUDY) -> DataFrame:
+def rolling_origin_backtest(
+    spark: SparkSession, data_dir: str, days: int = 28, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """How the forecast's error grows with the ``horizon``, restarting it weekly through the test split."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     daily = materialize(_listed_series(tables, study))
     last_origin = study.period.last_day - timedelta(days=days - 1)
     origins = DateRange(study.test_start, last_origin).dates()[::DAYS_PER_WEEK]
@@ -130,10 +136,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, days: int = 28,
 
 
 def forecast_refresh_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, output: str | None = None, study: Study = STUDY, model: str | None = None
 ) -> DataFrame:
     """The stored daily pickup forecast, after a second run has redone the days beyond ``later_trips``."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     trips, allowlist = tables.trips(), tables.allowlist()
     models = read_models(tables.raw("model_trees"), [PICKUP])
     table = ForecastTable(spark, output or new_folder(spark, "daily-forecast"))
@@ -150,9 +156,11 @@ def forecast_refresh_upsert(
     return table.read()
 
 
-def od_matrix_projection(spark: SparkSession, data_dir: str, steps: int = 50, study: Study = STUDY) -> DataFrame:
+def od_matrix_projection(
+    spark: SparkSession, data_dir: str, steps: int = 50, study: Study = STUDY, model: str | None = None
+) -> DataFrame:
     """Projected daily trips per zone pair: the observed flows, balanced to both sides' forecasts."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     means = materialize(rollout.horizon_means(_paths(tables, study)))
     targets = means.withColumnRenamed("pred_trip_count", "target").where(F.col("target") > 0)
     origins, destinations = (targets.where(F.col("side") == side.name) for side in SIDES)

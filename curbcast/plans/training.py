@@ -21,6 +21,7 @@ from curbcast.models.boosting import (
     FULL_BOOSTING,
     LIGHT_BOOSTING,
     BoostingSettings,
+    require_rows,
     train_boosted_trees,
     train_per_side,
 )
@@ -28,11 +29,12 @@ from curbcast.models.scoring import regression_metrics, score
 from curbcast.models.store import load_model, save_model
 from curbcast.operators.counts import PAIR, SERIES, daily_pair_counts, daily_zone_counts, hourly_zone_counts
 from curbcast.operators.features import AS_FORECAST, LEAK_FREE, STANDARD, FeatureRecipe, daily_features
-from curbcast.operators.series import fill_days, without_floods
+from curbcast.operators.series import fill_days
 from curbcast.operators.zones import listed
 from curbcast.plans.features import training_table
 from curbcast.session import concurrently, spread
 from curbcast.sources.forecast_csv import forecast_csv_path, write_forecast_csv
+from curbcast.sources.geojson import write_geojson
 from curbcast.sources.stored import store
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import materialize, new_folder
@@ -47,6 +49,10 @@ def _features(tables: Tables, study: Study, recipe: FeatureRecipe, sides: Sequen
     return materialize(daily_features(daily_zone_counts(tables.trips(), study.period, sides), study, recipe))
 
 
+def forecast_map_path(output: str, side: Side, horizon: DateRange) -> str:
+    return forecast_csv_path(output, side, horizon).removesuffix(".csv") + ".geojson"
+
+
 def train_and_forecast(
     features: DataFrame,
     zones: DataFrame,
@@ -58,12 +64,13 @@ def train_and_forecast(
 ) -> DataFrame:
     """Fit one side's model to stored or materialized features, test it, and roll it through the horizon.
 
-    ``output`` receives the ``model``, the forecast's CSV file and the ``map_layer``. Returns ``history_mean``
-    and ``pred_trip_count`` per allow-listed zone, each row with the test metrics over all zones.
+    ``output`` receives the ``model``, the forecast's CSV file, and its map both as a GeoJSON file and as the table
+    ``map_layer``. Returns ``history_mean`` and ``pred_trip_count`` per allow-listed zone, each row with the test
+    metrics over all zones.
     """
     rows = features.where(F.col("side") == side.name)
     model = train_boosted_trees(rows, settings)
-    save_model(features.sparkSession, model.nodes, model.layout, side, f"{output}/model")
+    save_model(features.sparkSession, model.ensemble, model.layout, side, f"{output}/model")
     models = {side.name: model.ensemble}
 
     metrics = regression_metrics(score(rows.where(F.col("split") == TEST), models))
@@ -74,7 +81,8 @@ def train_and_forecast(
 
     means = materialize(rollout.horizon_means(rollout.forecast_horizon(listed(rows, allowlist), models, study.horizon)))
     write_forecast_csv(means, side, forecast_csv_path(output, side, study.horizon))
-    store(rollout.forecast_layer(means, zones), f"{output}/map_layer")
+    layer = store(rollout.forecast_layer(means, zones), f"{output}/map_layer")
+    write_geojson(layer, forecast_map_path(output, side, study.horizon), ["feature_pos"])
     return means.drop("side").withColumns({f.name: F.lit(found[f.name]).cast(f.dataType) for f in metrics.schema})
 
 
@@ -116,14 +124,15 @@ def boosted_model_training(
 ) -> DataFrame:
     """The learning curve of a model fitted with early stopping, which is saved and checked by reloading."""
     features = _features(Tables(spark, data_dir), study, STANDARD, [side])
-    validation = features.where(F.col("split") == VALIDATION)
-    if validation.isEmpty():
-        raise ValueError("There are no validation rows, which early stopping needs")
+    require_rows(features, [TRAIN, VALIDATION], [side])
     model = train_boosted_trees(features, settings)
 
     output = output or new_folder(spark, "model")
-    save_model(spark, model.nodes, model.layout, side, output)
-    reloaded = score(validation, load_model(spark, side, output)).agg(root_mean_squared_error()).first()[0]
+    save_model(spark, model.ensemble, model.layout, side, output)
+    scored = score(features.where(F.col("split") == VALIDATION), load_model(spark, side, output))
+    if settings.log_scale:
+        scored = scored.withColumns({name: F.log1p(name) for name in ("trip_count", "prediction")})
+    reloaded = scored.agg(root_mean_squared_error()).first()[0]
     if not math.isclose(reloaded, model.validation_rmse, rel_tol=1e-9, abs_tol=1e-9):
         raise RuntimeError(f"The saved model has validation error {reloaded}, not {model.validation_rmse}")
 
@@ -153,10 +162,7 @@ def boosted_model_tuning(
 
     def validate(trial: tuple[int, float, date]) -> dict:
         depth, rate, month = trial
-        per_pass = min(FULL_BOOSTING.trees_per_pass, int(1 / rate))
-        settings = replace(
-            FULL_BOOSTING, max_trees=trees, patience=trees, max_depth=depth, learning_rate=rate, trees_per_pass=per_pass
-        )
+        settings = replace(FULL_BOOSTING, max_trees=trees, patience=trees, max_depth=depth, learning_rate=rate)
         split = F.when(F.col("trip_date") < month, TRAIN).when(month_of("trip_date") == month, VALIDATION)
         fold = features.withColumn("split", split)
         model = train_boosted_trees(fold, settings)
@@ -195,13 +201,10 @@ def full_history_refit_forecast(
     settings: BoostingSettings = replace(LIGHT_BOOSTING, max_trees=40),
     study: Study = STUDY,
 ) -> DataFrame:
-    """Monthly demand per zone from models fitted to the whole period and rolled on without skipping a day.
-
-    No validation split is left to stop the trees from chasing a flooded day, so such days are cut off first.
-    """
+    """Monthly demand per zone from models fitted to the whole period and rolled on without skipping a day."""
     tables = Tables(spark, data_dir)
     daily = materialize(daily_zone_counts(tables.trips(), study.period))
-    features = materialize(daily_features(without_floods(daily), study, AS_FORECAST)).withColumn("split", F.lit(TRAIN))
+    features = materialize(daily_features(daily, study, AS_FORECAST)).withColumn("split", F.lit(TRAIN))
     onward = DateRange(study.period.last_day + timedelta(days=1), study.horizon.last_day)
     paths = rollout.forecast_horizon(listed(daily, tables.allowlist()), train_per_side(features, settings), onward)
     return (
@@ -221,11 +224,15 @@ def year_ahead_forecast_bands(
     settings: BoostingSettings = LIGHT_BOOSTING,
     study: Study = STUDY,
 ) -> DataFrame:
-    """Each zone's recursive forecast by month and overall, with a range and its chance to be a hotspot."""
+    """Each zone's recursive forecast by month and overall, with a range and its chance to be a hotspot.
+
+    The models keep all their trees, so that no date on which the ranges are calibrated has helped to choose them.
+    """
     tables = Tables(spark, data_dir)
     features = _features(tables, study, LEAK_FREE)
     daily = materialize(listed(features, tables.allowlist()).select(*SERIES, "trip_date", "trip_count"))
-    return uncertainty.horizon_bands(daily, train_per_side(features, settings), study, coverage, top_n, draws)
+    models = train_per_side(features.where(F.col("split") == TRAIN), settings)
+    return uncertainty.horizon_bands(daily, models, study, coverage, top_n, draws)
 
 
 def next_day_prediction_intervals(

@@ -6,7 +6,6 @@ import logging
 import math
 from datetime import date
 
-import pytest
 from pyspark.sql import functions as F
 
 from curbcast.models.layout import FeatureLayout
@@ -68,12 +67,7 @@ def test_the_stored_layout_covers_zones_seen_only_in_testing(spark, folder_with,
     ]
 
 
-@pytest.mark.parametrize(
-    ("layout", "expected"),
-    [(FeatureLayout(("4",)), [1.5, 0, 0, 0, 3, 0, 2]), (FeatureLayout(("4",), (9.0,)), [1.5, 0, 0, 3, 0, 2, 3])],
-    ids=["indicators", "levels"],
-)
-def test_encoding_copes_with_unknown_zones_and_unusable_values(spark, layout, expected):
+def test_encoding_copes_with_unknown_zones_and_unusable_values(spark):
     schema = ", ".join(f"{name} string" for name in ("zone_id", *FEATURES))
     row = spark.createDataFrame([("999", "1.5", "x", None, str(math.nan), "2", "3")], schema)
-    assert list(layout.encode(row).first().features.toArray()) == expected
+    assert list(FeatureLayout(("4",)).encode(row).first().features.toArray()) == [1.5, 0, 0, 0, 3, 0, 2]

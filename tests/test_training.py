@@ -11,18 +11,21 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
-from curbcast.models.boosting import FULL_BOOSTING, BoostingSettings, forest_nodes, train_boosted_trees
+from curbcast.models.boosting import FULL_BOOSTING, BoostingSettings, train_boosted_trees, tree_nodes
 from curbcast.models.layout import FeatureLayout
-from curbcast.models.trees import TreeEnsemble
+from curbcast.models.trees import NODE_COLUMNS, TreeEnsemble
+from curbcast.operators.features import FEATURES
 from curbcast.plans import training
 from curbcast.plans.features import demand_features
 from curbcast.plans.shared_sql import DAILY, IN_PERIOD, KEYED, LEAK_FREE, LISTED, ends
+from curbcast.session import concurrently
 from curbcast.sources.workspace import materialize
 from tests.support import query, rows
 from tests.town import ordinary_trips, trip
 
-TINY = BoostingSettings(max_trees=6, max_depth=3, learning_rate=0.2, patience=3, trees_per_pass=3, max_bins=32)
+TINY = BoostingSettings(max_trees=6, max_depth=3, learning_rate=0.2, patience=3, max_bins=32)
 
 
 def rank_correlation(left: pd.Series, right: pd.Series) -> float:
@@ -38,29 +41,52 @@ def town_features(spark, town_dir):
     return materialize(demand_features(spark, town_dir).where("side = 'pickup'"))
 
 
-@pytest.mark.parametrize("encoding", [FeatureLayout.one_hot, FeatureLayout.by_level])
-def test_exported_trees_score_as_mllib_does(town_features, encoding):
-    layout = encoding(town_features.where("split = 'train'"))
+def test_exported_trees_score_as_mllib_does(town_features):
+    layout = FeatureLayout.one_hot(town_features.where("split = 'train'"))
     encoded = layout.encode(town_features)
-    forest = RandomForestRegressor(labelCol="trip_count", numTrees=3, maxDepth=6, seed=1).fit(encoded)
-    scored = forest.transform(encoded).drop("features").toPandas()
-    exported = TreeEnsemble(forest_nodes(forest, layout.names), layout.zone_levels)
-    np.testing.assert_allclose(exported.predict(scored) / 3, scored["prediction"], rtol=1e-12)
+    tree = RandomForestRegressor(labelCol="trip_count", numTrees=1, maxDepth=8, seed=1).fit(encoded)
+    scored = tree.transform(encoded).drop("features").toPandas()
+    nodes = pd.DataFrame(tree_nodes(tree, layout.names), columns=NODE_COLUMNS).assign(round_no=1, tree_id=1)
+    np.testing.assert_allclose(TreeEnsemble(nodes).predict(scored), scored["prediction"], rtol=1e-12)
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        replace(TINY, max_trees=200),
-        replace(TINY, max_trees=200, trees_per_pass=1, learning_rate=0.8, zone_indicators=True),
-    ],
-    ids=["levels in passes", "indicators tree by tree"],
-)
-def test_training_stops_after_its_patience_and_keeps_the_best_trees(town_features, settings):
+@pytest.fixture
+def days_of(spark):
+    """Makes training rows from the counts of some zones, with nothing but the zone to tell them apart."""
+
+    def make(counts):
+        days = [(zone, date(2024, 1, 1 + day), count) for zone in counts for day, count in enumerate(counts[zone])]
+        frame = spark.createDataFrame(days, "zone_id string, trip_date date, trip_count bigint")
+        return materialize(frame.withColumns({"split": F.lit("train"), **dict.fromkeys(FEATURES, F.lit(0))}))
+
+    return make
+
+
+def test_each_tree_takes_its_share_of_what_the_trees_before_it_left(days_of):
+    stumps = BoostingSettings(max_trees=6, max_depth=1, row_sample=1, column_sample=1)
+    model = train_boosted_trees(days_of({"4": [10] * 8, "7": [30] * 8}), stumps)
+    nodes = model.ensemble.nodes
+    assert list(nodes.loc[nodes["round_no"] == 0, "leaf"]) == [20]
+    assert set(nodes["feature"].dropna()) <= {"loc_4", "loc_7"}
+    np.testing.assert_allclose(model.curve["train_rmse"], 10 * 0.95 ** np.arange(1, 7))
+
+
+@pytest.mark.parametrize(("log_scale", "expected"), [(False, 2**18), (True, 2**4.8 - 1)])
+def test_a_spike_reaches_the_fit_uncut(days_of, log_scale, expected):
+    exact = BoostingSettings(max_trees=1, learning_rate=1, row_sample=1, column_sample=1, log_scale=log_scale)
+    spike = 2**20 - 1 if log_scale else 5 * 2**18 - 4
+    days = days_of({"4": [1, 1, 1, 1, spike], "7": [1] * 5})
+    predictions = train_boosted_trees(days, exact).ensemble.predict(days.orderBy("zone_id").toPandas())
+    np.testing.assert_allclose(predictions, [expected] * 5 + [1] * 5)
+
+
+@pytest.mark.parametrize("learning_rate", [0.2, 0.8])
+def test_training_stops_after_its_patience_and_keeps_the_best_trees(town_features, learning_rate):
+    settings = replace(TINY, max_trees=200, learning_rate=learning_rate)
     model = train_boosted_trees(town_features, settings)
     assert model.best_round == model.curve["validation_rmse"].idxmin() + 1
     assert len(model.curve) == model.best_round + settings.patience
-    assert model.nodes["round_no"].max() == model.best_round
+    assert model.ensemble.nodes["round_no"].max() == model.best_round
     for split in ("train", "validation"):
         held = town_features.where(f"split = '{split}'").toPandas()
         recomputed = [rmse(held["trip_count"], scores) for scores in model.ensemble.predict_by_round(held).T[1:]]
@@ -69,12 +95,12 @@ def test_training_stops_after_its_patience_and_keeps_the_best_trees(town_feature
 
 def test_training_does_not_depend_on_partitioning(town_features):
     first, second = (train_boosted_trees(town_features.repartition(parts), TINY) for parts in (1, 5))
-    pd.testing.assert_frame_equal(first.nodes, second.nodes)
+    pd.testing.assert_frame_equal(first.ensemble.nodes, second.ensemble.nodes)
 
 
 def test_settings_that_would_overshoot_are_rejected():
     with pytest.raises(ValueError, match="overshoot"):
-        BoostingSettings(learning_rate=0.2, trees_per_pass=10)
+        BoostingSettings(learning_rate=2)
 
 
 @pytest.mark.parametrize(("month", "missing"), [("2024-03", "validation"), ("2024-07", "training")])
@@ -101,13 +127,20 @@ def test_a_forecast_without_test_rows_warns_and_still_publishes(spark, folder_wi
     assert rows(layer, "feature_pos", "intensity") == [(3, 1 / 5000), (9, 1 / 5000)]
 
 
-def test_the_full_model_explains_the_test_split_and_keeps_zones_in_order(spark, sample_dir):
-    assert (FULL_BOOSTING.max_trees, FULL_BOOSTING.max_depth, FULL_BOOSTING.patience) == (500, 10, 50)
-    forecast = training.pickup_forecast(spark, sample_dir).toPandas().sort_values("zone_id")
+@pytest.fixture(scope="module")
+def full_forecasts(spark, sample_dir):
+    jobs = {"pickup": training.pickup_forecast, "dropoff": training.dropoff_forecast}
+    return dict(zip(jobs, concurrently(spark, lambda job: job(spark, sample_dir).toPandas(), jobs.values())))
+
+
+@pytest.mark.parametrize("side", ["pickup", "dropoff"])
+def test_the_full_model_explains_the_test_split_and_keeps_zones_in_order(full_forecasts, sample_dir, side):
+    assert FULL_BOOSTING == BoostingSettings(500, 10, 0.05, row_sample=0.8, column_sample=0.8, patience=50)
+    forecast = full_forecasts[side].sort_values("zone_id")
     observed = query(
         sample_dir,
         f"WITH {DAILY} SELECT zone_id, avg(trip_count) AS mean FROM daily "
-        f"WHERE side = 'pickup' AND zone_id IN {LISTED} GROUP BY ALL ORDER BY zone_id",
+        f"WHERE side = '{side}' AND zone_id IN {LISTED} GROUP BY ALL ORDER BY zone_id",
     )
     assert list(forecast["zone_id"]) == list(observed["zone_id"])
     np.testing.assert_allclose(forecast["history_mean"], observed["mean"])
@@ -148,6 +181,8 @@ def test_year_ahead_bands_hold_most_of_the_months_that_followed(spark, large_sam
     bands = training.year_ahead_forecast_bands(spark, large_sample_dir).toPandas()
     assert bands["pred_trip_count"].between(bands["lower_bound"], bands["upper_bound"]).all()
     np.testing.assert_allclose(bands.groupby(["side", "period"])["hotspot_chance"].sum(), [10] * 26)
+    widths = ((bands["upper_bound"] + 1) / (bands["lower_bound"] + 1)).groupby(bands["period"]).mean()
+    assert widths["2025-01"] < widths["2025-06"] < widths["2025-12"] and widths["all"] < widths["2025-12"]
     actual = query(
         large_sample_dir,
         "SELECT side, zone_id, strftime(ts, '%Y-%m') AS period, count(*) / count(DISTINCT ts::DATE) AS actual "
@@ -213,9 +248,13 @@ def test_the_refitted_forecast_does_not_chase_a_flooded_day(spark, folder_with):
     assert forecast["pred_trip_count"].between(0.5, 12).all()
 
 
-def test_a_flooded_day_does_not_set_a_zones_level(spark):
-    days = spark.createDataFrame([("4", count) for count in (1, 2, 2, 5, 10**9)], "zone_id string, trip_count bigint")
-    assert FeatureLayout.by_level(days).zone_levels == {"4": 4.0}
+def test_a_larger_spike_raises_the_next_days_prediction_further(spark, folder_with):
+    usual = [trip(f"2024-03-{day:02d} 10:00") for day in range(1, 29) for _ in range(day)] + [trip("2024-09-11 10:00")]
+    small, large = (
+        training.next_day_prediction_intervals(spark, folder_with(trips=usual + [trip("2024-09-10 10:00")] * size))
+        for size in (500, 5000)
+    )
+    assert rows(small, "trip_date", "prediction")[-1] < rows(large, "trip_date", "prediction")[-1]
 
 
 @pytest.mark.parametrize("job", [training.hourly_demand_model, training.flow_demand_model])
