@@ -1,9 +1,8 @@
-"""Finding the jobs that run on a data folder, and their SQL."""
+"""Finding the jobs that run on a data folder."""
 
 from __future__ import annotations
 
 import importlib
-import importlib.util
 import inspect
 import pkgutil
 from collections.abc import Callable
@@ -30,11 +29,3 @@ def jobs() -> dict[str, Job]:
 def purpose(job: Job) -> str:
     """The first paragraph of a job's documentation."""
     return " ".join(inspect.getdoc(job).split("\n\n")[0].split())
-
-
-def equivalent_sql(job: Job) -> str | None:
-    """The DuckDB SQL that states a job's result; None for fitted, sampled and sketched results."""
-    sql_module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(sql_module) is None:
-        return None
-    return getattr(importlib.import_module(sql_module), job.__name__.upper(), None)

@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs: the data folder's monthly files arrive in order, with restarts in between.
 
 ``runs`` is the number of deliveries; the job stops after each and is resumed for the next. ``None`` delivers one
-month at a time, which is the default for the jobs whose results speak of single files.
+month at a time. The results are the same, since jobs that speak of single files take each month by itself anyway.
 """
 
 from __future__ import annotations
@@ -44,9 +44,7 @@ def stream_trip_load(spark: SparkSession, data_dir: str, output: str | None = No
     return replay(tables.raw("trips"), partial(TripLoadStream, mapped=mapped), runs, output).select(*_LOADED_COLUMNS)
 
 
-def stream_trip_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None
-) -> DataFrame:
+def stream_trip_dedup(spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2) -> DataFrame:
     """Records received, kept and dropped per file and zone when repeats are removed on arrival."""
     return replay(Tables(spark, data_dir).raw("trips"), TripDedupStream, runs, output)
 
@@ -60,7 +58,7 @@ def stream_daily_zone_counts(
 
 
 def stream_closed_hour_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None, grace_days: int = 3
+    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = 2, grace_days: int = 3
 ) -> DataFrame:
     """Pickups per hour that came before and after the hour's count was made final."""
     return replay(Tables(spark, data_dir).raw("trips"), partial(ClosedHourStream, grace_days=grace_days), runs, output)
@@ -95,10 +93,15 @@ def stream_sliding_zone_demand(
 
 
 def stream_next_day_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, runs: int | None = None, study: Study = STUDY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    runs: int | None = 2,
+    study: Study = STUDY,
+    model: str | None = None,
 ) -> DataFrame:
     """The stored model's next-day pickup forecast, as issued after each monthly file."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir, model)
     models = read_models(tables.raw("model_trees"), [PICKUP])
     job = partial(NextDayForecastStream, allowlist=tables.allowlist(), models=models, first_day=study.period.first_day)
     return replay(tables.essentials("trips"), job, runs, output)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from curbcast.functions.times import date_of
+from curbcast.functions.times import wall_clock
 from curbcast.sources.monthly import union_by_name
-from curbcast.sources.schemas import TRIP_FILE_SCHEMA
 from curbcast.sources.stored import SnapshotTable
-from curbcast.streaming.job import BatchLog, TripStreamJob
+from curbcast.streaming.job import BatchLog, MonthByMonthJob, TripLog
 
-_SCHEMA = "hour_start timestamp_ntz, on_time_trips bigint, late_trips bigint, closed_in_batch bigint"
+_SCHEMA = "hour_start timestamp_ntz, on_time_trips bigint, late_trips bigint, closed_in_step bigint"
 
 
-class ClosedHourStream(TripStreamJob):
+class ClosedHourStream(MonthByMonthJob):
     """Publishes each hour's count once, and sets aside the trips that arrive for it afterwards.
 
     A month's file closes all hours that end ``grace_days`` or more before that month begins. Time thus moves
@@ -24,50 +23,35 @@ class ClosedHourStream(TripStreamJob):
     ``closed_hours`` holds the final counts and ``late_trips`` the trips that missed them.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, grace_days: int = 3, file_schema: StructType = TRIP_FILE_SCHEMA
-    ):
-        super().__init__(spark, folder, file_schema)
-        self._grace_days = grace_days
+    def __init__(self, spark: SparkSession, folder: str, grace_days: int = 3):
+        super().__init__(spark, folder)
+        self._grace = timedelta(days=grace_days)
         self._hours = SnapshotTable(spark, f"{folder}/hours", _SCHEMA)
         self.closed_hours = BatchLog(spark, f"{folder}/closed_hours", "hour_start timestamp_ntz, on_time_trips bigint")
-        self.late_trips = BatchLog(spark, f"{folder}/late_trips", self.trip_schema)
-
-    def writer(self, trips: DataFrame) -> DataStreamWriter:
-        return trips.writeStream.foreachBatch(self._take_in)
-
-    def result(self) -> DataFrame:
-        return self._hours.read().withColumn("is_closed", F.isnotnull("closed_in_batch")).drop("closed_in_batch")
+        self.late_trips = TripLog(spark, f"{folder}/late_trips")
 
-    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        if f"batch {batch_id}" not in self._hours.changes():
-            self._count(batch, batch_id)
-        self.closed_hours.write(self._hours.read().where(F.col("closed_in_batch") == batch_id), batch_id)
+    def take_in(self, trips: DataFrame, month: date, step: int) -> None:
+        open_from = max(str(month - self._grace), self._hours.notes().get("open_from", ""))
+        is_late = F.col("pickup_ts") < wall_clock(open_from)
+        self.late_trips.append(trips.where(is_late), month, step)
 
-    def _count(self, batch: DataFrame, batch_id: int) -> None:
-        # Holding each row against its own file gives the same result when a batch holds several months.
-        was_open_from = self._hours.notes().get("open_from")
-        opens = F.greatest(F.date_sub("file_month", self._grace_days), F.lit(was_open_from).cast("date"))
-        is_late = date_of("pickup_ts") < opens
-
-        newest = Observation()
-        observed = batch.observe(newest, F.max(opens).cast("string").alias("open_from"))
-        self.late_trips.write(observed.where(is_late), batch_id)
-        open_from = newest.get["open_from"] or was_open_from
-
-        arrivals = batch.where(F.isnotnull("pickup_ts")).select(
+        arrivals = trips.where(F.isnotnull("pickup_ts")).select(
             F.window("pickup_ts", "1 hour")["start"].alias("hour_start"),
             (~is_late).cast("int").alias("on_time_trips"),
             is_late.cast("int").alias("late_trips"),
         )
-        closes_now = F.when(date_of("hour_start") < F.lit(open_from).cast("date"), batch_id)
+        closes_now = F.when(F.col("hour_start") < wall_clock(open_from), step)
         hours = (
             union_by_name([self._hours.read(), arrivals])
             .groupBy("hour_start")
             .agg(
                 F.sum("on_time_trips").alias("on_time_trips"),
                 F.sum("late_trips").alias("late_trips"),
-                F.coalesce(F.min("closed_in_batch"), closes_now).alias("closed_in_batch"),
+                F.coalesce(F.min("closed_in_step"), closes_now).alias("closed_in_step"),
             )
         )
-        self._hours.replace(hours, f"batch {batch_id}", open_from=open_from)
+        self._hours.replace(hours, f"step {step}", open_from=open_from)
+        self.closed_hours.write(self._hours.read().where(F.col("closed_in_step") == step), step)
+
+    def result(self) -> DataFrame:
+        return self._hours.read().withColumn("is_closed", F.isnotnull("closed_in_step")).drop("closed_in_step")

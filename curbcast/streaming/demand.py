@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import zone_key, zone_number
-from curbcast.functions.times import date_of
+from curbcast.functions.times import date_of, date_spine
 from curbcast.operators.counts import (
     PAIR,
     SERIES,
     city_hourly_counts,
     daily_zone_counts,
     pair_counts,
+    total_trips,
     trip_count,
 )
 from curbcast.operators.demand import weekday_hour_means
@@ -94,46 +97,49 @@ class TopFlowStream(RunningCountJob):
 class SlidingPeakStream(RunningCountJob):
     """Counts each zone's pickups in sliding windows and keeps the busiest window of every day.
 
-    Counts only grow, so a day's new peak is its stored peak or one of the windows that the batch changed.
+    Each trip is counted once, in a short *slot* of time, and windows are sums of slots. Only the days that a batch
+    touches are summed again.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        period: DateRange,
-        length: str = "60 minutes",
-        slide: str = "15 minutes",
+        self, spark: SparkSession, folder: str, period: DateRange, length_minutes: int = 60, slide_minutes: int = 15
     ):
         super().__init__(spark, folder)
         self._period = period
-        self._window = F.window("pickup_ts", length, slide)
-        schema = (
-            "zone_id string, window_date date, peak_start timestamp_ntz, peak_pickups bigint, "
-            "active_starts array<timestamp_ntz>"
-        )
-        self._table = SnapshotTable(spark, f"{folder}/daily_peaks", schema)
+        self._slot = F.window("pickup_ts", f"{math.gcd(length_minutes, slide_minutes)} minutes")["start"]
+        self._window = F.window("slot", f"{length_minutes} minutes", f"{slide_minutes} minutes")["start"]
+        earliest_start = F.col("slot") - F.make_dt_interval(mins=F.lit(length_minutes - 1))
+        self._window_dates = date_spine(earliest_start.cast("date"), date_of("slot"))
+        self._slots = SnapshotTable(spark, f"{folder}/slots", "zone_id string, slot timestamp_ntz, trip_count bigint")
+        peak = "peak_start timestamp_ntz, peak_pickups bigint, active_windows bigint"
+        self._peaks = SnapshotTable(spark, f"{folder}/daily_peaks", f"zone_id string, window_date date, {peak}")
 
     def counts(self, trips: DataFrame) -> DataFrame:
         kept = trips.where(self._period.holds("pickup_ts"))
-        windows = kept.select(zone_number("pu_zone").alias("zone_id"), self._window["start"].alias("start"))
-        return windows.groupBy("zone_id", "start").agg(trip_count())
+        slots = kept.select(zone_number("pu_zone").alias("zone_id"), self._slot.alias("slot"))
+        return slots.groupBy("zone_id", "slot").agg(trip_count()).withColumn("zone_id", zone_key("zone_id"))
 
     def publish(self, counts: DataFrame, batch_id: int) -> None:
-        changed = counts.select(zone_key("zone_id"), date_of("start"), "start", "trip_count", F.array("start"))
-        earliest_busiest = F.min(F.struct((-F.col("peak_pickups")).alias("order"), "peak_start"))
+        self._slots.upsert(counts, ["zone_id", "slot"], f"batch {batch_id}")
+        day = ["zone_id", "window_date"]
+        touched = counts.select("zone_id", F.explode(self._window_dates).alias("window_date")).distinct()
+        earliest_busiest = F.min(F.struct((-F.col("trip_count")).alias("order"), "start"))["start"]
         peaks = (
-            self._table.read()
-            .union(changed)
-            .groupBy("zone_id", "window_date")
+            self._slots.read()
+            .withColumn("window_date", F.explode(self._window_dates))
+            .join(touched, day, "left_semi")
+            .withColumn("start", self._window)
+            .where(date_of("start") == F.col("window_date"))
+            .groupBy(*day, "start")
+            .agg(total_trips())
+            .groupBy(*day)
             .agg(
-                earliest_busiest["peak_start"].alias("peak_start"),
-                F.max("peak_pickups").alias("peak_pickups"),
-                F.array_distinct(F.flatten(F.collect_list("active_starts"))).alias("active_starts"),
+                earliest_busiest.alias("peak_start"),
+                F.max("trip_count").alias("peak_pickups"),
+                F.count("*").alias("active_windows"),
             )
         )
-        self._table.replace(peaks, f"batch {batch_id}")
+        self._peaks.upsert(peaks, day, f"batch {batch_id}")
 
     def result(self) -> DataFrame:
-        active_windows = F.size("active_starts").cast("bigint")
-        return self._table.read().withColumn("active_windows", active_windows).drop("active_starts")
+        return self._peaks.read()

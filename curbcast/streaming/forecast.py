@@ -7,68 +7,55 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.functions.keys import zone_key, zone_number
-from curbcast.functions.times import calendar_features, date_of
+from curbcast.functions.times import calendar_features, date_of, wall_clock
 from curbcast.models.rollout import series_seeds, tail_features
 from curbcast.models.scoring import score
 from curbcast.models.store import Models
-from curbcast.operators.counts import SERIES, total_trips, trip_count
+from curbcast.operators.counts import SERIES, count_by_zone, total_trips
 from curbcast.operators.zones import listed
-from curbcast.sources.stored import Journal
-from curbcast.streaming.job import BatchLog, RunningCountJob
+from curbcast.sources.stored import Journal, SnapshotTable
+from curbcast.streaming.job import BatchLog, MonthByMonthJob
 from curbcast.study import PICKUP
 
-_SCHEMA = (
+_HISTORY_SCHEMA = "side string, zone_id string, trip_date date, trip_count bigint"
+_FORECAST_SCHEMA = (
     "file_month date, zone_id string, forecast_date date, "
     "trip_count_lag1 double, trip_count_lag7 double, rolling_avg double, prediction double"
 )
 
 
-class NextDayForecastStream(RunningCountJob):
-    """When a month's file arrives, forecasts the first day of the next month for every allow-listed zone.
+class NextDayForecastStream(MonthByMonthJob):
+    """When a month's files have arrived, forecasts the first day of the next month for every allow-listed zone.
 
-    A zone's history runs from ``first_day`` to the end of that month, over the files up to that month. State
-    is kept per file, so a backlog of several months gets the forecasts it would have got one by one. A month
-    is forecast only once, from the files present when it first appears.
+    A zone's history runs from ``first_day`` to the end of that month, over all files so far. A month is forecast
+    only once; files that are added to it later count towards the following forecasts.
     """
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str, allowlist: DataFrame, models: Models, first_day: date):
         super().__init__(spark, folder)
         self._allowlist = allowlist
         self._models = models
-        self._first_day = first_day
-        self._forecasts = BatchLog(spark, f"{folder}/forecasts", _SCHEMA)
+        self._start = wall_clock(first_day)
+        self._history = SnapshotTable(spark, f"{folder}/history", _HISTORY_SCHEMA)
+        self._forecasts = BatchLog(spark, f"{folder}/forecasts", _FORECAST_SCHEMA)
         self._journal = Journal(spark, f"{folder}/issued")
 
-    def counts(self, trips: DataFrame) -> DataFrame:
-        # Unusable trips stay, under a null date, so that a file of nothing else still triggers its forecast.
-        day = F.when(date_of("pickup_ts") >= self._first_day, date_of("pickup_ts")).alias("trip_date")
-        return trips.groupBy("file_month", zone_number("pu_zone").alias("zone_id"), day).agg(trip_count())
+    def take_in(self, trips: DataFrame, month: date, step: int) -> None:
+        added = count_by_zone(trips, {"trip_date": date_of("ts")}, lambda time: F.col(time) >= self._start, [PICKUP])
+        history = self._history.read().unionByName(added).groupBy(*SERIES, "trip_date").agg(total_trips())
+        self._history.replace(history, f"step {step}")
 
-    def publish(self, counts: DataFrame, batch_id: int) -> None:
         issued = self._journal.last().get("months", [])
-        arrived = counts.agg(F.collect_set("file_month")).first()[0]
-        due = sorted(month for month in arrived if str(month) not in issued)
-        if not due:
+        if str(month) in issued:
             return
-        daily = (
-            listed(counts.withColumn("zone_id", zone_key("zone_id")), self._allowlist)
-            .withColumn("side", F.lit(PICKUP.name))
-            .withColumn("as_of", F.explode(F.lit(due)))
-            .where((F.col("file_month") <= F.col("as_of")) & (F.col("trip_date") <= F.last_day("as_of")))
-            .repartition("zone_id")
-            .groupBy(*SERIES, "as_of", "trip_date")
-            .agg(total_trips())
-        )
+        known = listed(self._history.read(), self._allowlist).where(F.col("trip_date") <= F.last_day(F.lit(month)))
         inputs = (
-            series_seeds(daily, "as_of")
-            .withColumns({"file_month": F.col("as_of"), "forecast_date": F.add_months("as_of", 1)})
+            series_seeds(known)
+            .withColumns({"file_month": F.lit(month), "forecast_date": F.add_months(F.lit(month), 1)})
             .withColumns({**calendar_features("forecast_date"), **tail_features(F.col("history"))})
         )
-        self._forecasts.write(score(inputs, self._models), batch_id)
-        self._journal.append({"months": [*issued, *map(str, due)]})
+        self._forecasts.write(score(inputs, self._models), step)
+        self._journal.append({"months": [*issued, str(month)]})
 
     def result(self) -> DataFrame:
         return self._forecasts.read()

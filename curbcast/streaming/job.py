@@ -8,75 +8,79 @@ regardless, because it holds counts per zone and time rather than trips.
 from __future__ import annotations
 
 import math
-import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from curbcast.sources.files import Files
-from curbcast.sources.monthly import month_partition, stored_months
+from curbcast.sources.monthly import month_partition, no_trips, read_month_files, stored_months, union_by_name
 from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SCHEMA
-from curbcast.sources.stored import no_rows, store
+from curbcast.sources.stored import Journal, no_rows, read_parts, store
 from curbcast.sources.workspace import materialize, new_folder
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_start_lock = threading.Lock()
+STATE_PARTITIONS = 8
 
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, file_month date"
 
-class TripStreamJob(ABC):
-    """A streaming query over an inbox. All it knows lies in ``folder``, so a new object resumes an old one.
 
-    Files are read with ``file_schema``. Only the columns that a job uses need to fit it, and narrower integers
-    do. So the counting jobs take any edition of the files, while jobs that keep whole trips need the right one.
-    """
+class TripStreamJob(ABC):
+    """A streaming query over an inbox. All it knows lies in ``folder``, so a new object resumes an old one."""
 
-    def __init__(self, spark: SparkSession, folder: str, file_schema: StructType = TRIP_FILE_SCHEMA):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._inbox_schema = StructType([*file_schema, FILE_MONTH])
-
-    @property
-    def trip_schema(self) -> StructType:
-        """The columns of the stream that ``writer`` is given."""
-        return StructType(
-            [StructField(TRIP_COLUMN_NAMES.get(f.name.lower(), f.name), f.dataType) for f in self._inbox_schema]
-        )
-
-    @abstractmethod
-    def writer(self, trips: DataFrame) -> DataStreamWriter:
-        """The query over the stream of trips, up to and including its sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored result for all files processed so far."""
 
-    def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
-        """Start or resume. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
-        reader = self.spark.readStream.schema(self._inbox_schema)
-        # Spark would otherwise skip a file that is a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        if max_bytes_per_batch:
-            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-        writer = self.writer(reader.parquet(inbox).withColumnsRenamed(TRIP_COLUMN_NAMES))
+    @abstractmethod
+    def _writer(self, inbox: str, max_bytes_per_batch: int | None, state_partitions: int) -> DataStreamWriter:
+        """The query from the inbox up to and including its sink."""
+
+    def start(
+        self,
+        inbox: str,
+        max_bytes_per_batch: int | None = None,
+        state_partitions: int = STATE_PARTITIONS,
+        **trigger: Any,
+    ) -> StreamingQuery:
+        """Start or resume. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        The two sizes change no result, and only concern a ``RunningCountJob``. The number of ``state_partitions``
+        is fixed by a job's first start.
+        """
+        writer = self._writer(inbox, max_bytes_per_batch, state_partitions)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str, max_bytes_per_batch: int | None = None) -> None:
+    def catch_up(
+        self, inbox: str, max_bytes_per_batch: int | None = None, state_partitions: int = STATE_PARTITIONS
+    ) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        query = self.start(inbox, max_bytes_per_batch, availableNow=True)
+        query = self.start(inbox, max_bytes_per_batch, state_partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
 
+def _inbox_reader(spark: SparkSession) -> DataStreamReader:
+    # Spark would otherwise skip a file that is a week older than the newest one it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class RunningCountJob(TripStreamJob):
-    """A job that keeps counts in Spark's state store and publishes a table after every micro-batch."""
+    """A job that keeps counts in Spark's state store and publishes a table after every micro-batch.
+
+    Only times and zones are read, so the files' other columns may change freely.
+    """
 
     output_mode = "update"
 
@@ -88,39 +92,64 @@ class RunningCountJob(TripStreamJob):
     def publish(self, counts: DataFrame, batch_id: int) -> None:
         """Store the aggregation's output. After a failure Spark calls this again with the same batch."""
 
-    def start(self, inbox: str, max_bytes_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
-        # Every batch commits each state partition, however empty, so small state gets at most one per core.
-        # A query copies the session's settings as it starts.
-        with _start_lock:
-            configured = self.spark.conf.get(_PARTITIONS)
-            self.spark.conf.set(_PARTITIONS, min(int(configured), self.spark.sparkContext.defaultParallelism))
-            try:
-                return super().start(inbox, max_bytes_per_batch, **trigger)
-            finally:
-                self.spark.conf.set(_PARTITIONS, configured)
-
-    def writer(self, trips: DataFrame) -> DataStreamWriter:
+    def _writer(self, inbox: str, max_bytes_per_batch: int | None, state_partitions: int) -> DataStreamWriter:
+        reader = _inbox_reader(self._own_session(state_partitions)).schema(StructType([*TRIP_FILE_SCHEMA, FILE_MONTH]))
+        if max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+        trips = reader.parquet(inbox).withColumnsRenamed(TRIP_COLUMN_NAMES)
+
         # Materializing updates the state exactly once, however often ``publish`` reads the batch.
         def on_batch(counts: DataFrame, batch_id: int) -> None:
             self.publish(materialize(counts), batch_id)
 
         return self.counts(trips).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
 
+    def _own_session(self, state_partitions: int) -> SparkSession:
+        """State has as many partitions as a session's shuffles, so the query gets a copy of the caller's session."""
+        session = self.spark.newSession()
+        for setting, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(setting):
+                session.conf.set(setting, value)
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        return session
+
+
+class MonthByMonthJob(TripStreamJob):
+    """A job that needs whole trips, or whole months in ascending order.
+
+    Its stream carries only the names of new files, so a micro-batch can take in any backlog. The months in it are
+    then worked off one at a time, each with all of its new files, whatever their sizes and modification times.
+    Deliver a month by moving its complete folder into the inbox.
+    """
+
+    @abstractmethod
+    def take_in(self, trips: DataFrame, month: date, step: int) -> None:
+        """Process a month's new files: the declared columns, widened and extended by whatever the files hold.
+
+        Steps ascend. After a failure, this is called again for the months of the failed batch with the same steps.
+        """
+
+    def _writer(self, inbox: str, max_bytes_per_batch: int | None, state_partitions: int) -> DataStreamWriter:
+        files = _inbox_reader(self.spark).format("binaryFile").schema(_LISTING_SCHEMA).load(inbox)
+        return files.select("file_month", "path").writeStream.foreachBatch(self._work_off)
+
+    def _work_off(self, files: DataFrame, batch_id: int) -> None:
+        for month, paths in files.toArrow().to_pandas().groupby("file_month")["path"]:
+            step = int(f"{batch_id}{month.year:04d}{month.month:02d}{month.day:02d}")
+            self.take_in(read_month_files(self.spark, sorted(paths), month), month, step)
+
 
 class BatchLog:
-    """An append-only table with one partition per micro-batch; a repeated batch overwrites its own rows."""
+    """An append-only table with one partition per micro-batch or step; a repeated one overwrites its own rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def folder_of(self, batch_id: int) -> str:
-        return f"{self._folder}/batch={batch_id}"
+        self._schema = StructType.fromDDL(schema)
 
-    def write(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored."""
-        return store(rows.select(*self._schema.names), self.folder_of(batch_id), partition_by)
+        return store(rows.select(*self._schema.names), f"{self._folder}/batch={batch_id}")
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         if not Files(self._spark).exists(self._folder):
@@ -132,6 +161,40 @@ class BatchLog:
         return rows.select(*self._schema.names)
 
 
+class TripLog:
+    """An append-only table of whole trips, divided by ``file_month`` and step. Each step keeps its own columns.
+
+    A step is journalled after it is written, and only journalled steps are read, united by column name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._journal = Journal(spark, f"{folder}/_journal")
+
+    def is_empty(self) -> bool:
+        return not self._journal.last()
+
+    def holds(self, month: date, step: int) -> bool:
+        return self._part(month, step) in self._journal.last()
+
+    def append(self, trips: DataFrame, month: date, step: int, partition_by: Sequence[str] = ()) -> None:
+        """Store a step's trips, unless that was done before."""
+        if not self.holds(month, step):
+            part = self._part(month, step)
+            store(trips.drop(FILE_MONTH.name), f"{self._folder}/{part}", partition_by)
+            self._journal.append({**self._journal.last(), part: trips.schema.toNullable().json()})
+
+    def read(self, scan: Callable[[DataFrame], DataFrame] = lambda trips: trips) -> DataFrame:
+        """The stored trips. ``scan`` is applied before they are united, where it can still see file metadata."""
+        scans = [scan(part) for part in read_parts(self._spark, self._folder, self._journal.last())]
+        return union_by_name(scans or [no_trips(self._spark)])
+
+    @staticmethod
+    def _part(month: date, step: int) -> str:
+        return f"{FILE_MONTH.name}={month}/step={step}"
+
+
 def replay(
     history: DataFrame,
     new_job: Callable[[SparkSession, str], TripStreamJob],

@@ -2,65 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField
 
 from curbcast.functions.keys import zone_key, zone_number
 from curbcast.functions.times import month_of
 from curbcast.operators.cleaning import clean_trips
-from curbcast.operators.counts import PAIR
+from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.zones import attach_features
-from curbcast.sources.files import Files
-from curbcast.sources.monthly import stored_months, union_by_name
-from curbcast.sources.schemas import TRIP_FILE_SCHEMA
-from curbcast.sources.stored import no_rows
-from curbcast.streaming.job import BatchLog, TripStreamJob
+from curbcast.sources.monthly import no_trips, union_by_name
+from curbcast.sources.workspace import materialize
+from curbcast.streaming.job import BatchLog, MonthByMonthJob, TripLog
 
+# Trips picked up further from their file's month than this share one folder with those that have no pickup time.
+_NEAR_MONTHS = 2
 
-class TripLoadStream(TripStreamJob):
-    """Cleans arriving trips, points them to their shapes, and appends them to a table divided by month.
 
-    Spark's file sink logs the files of every finished batch, and readers see only those.
-    """
+class TripLoadStream(MonthByMonthJob):
+    """Cleans arriving trips, points them to their shapes, and appends them to a table divided by month."""
 
-    def __init__(self, spark: SparkSession, folder: str, mapped: DataFrame, file_schema: StructType = TRIP_FILE_SCHEMA):
-        super().__init__(spark, folder, file_schema)
+    def __init__(self, spark: SparkSession, folder: str, mapped: DataFrame):
+        super().__init__(spark, folder)
         self._mapped = mapped
-        self._table = f"{folder}/trips"
-
-    def _load(self, trips: DataFrame) -> DataFrame:
-        return attach_features(clean_trips(trips), self._mapped)
+        self._trips = TripLog(spark, f"{folder}/trips")
 
-    def writer(self, trips: DataFrame) -> DataStreamWriter:
-        return self._load(trips).writeStream.format("parquet").partitionBy("file_month").option("path", self._table)
+    def take_in(self, trips: DataFrame, month: date, step: int) -> None:
+        self._trips.append(self._load(trips), month, step)
 
     def result(self) -> DataFrame:
-        if not Files(self.spark).names(self._table):
-            return self._load(no_rows(self.spark, self.trip_schema))
-        return self.spark.read.parquet(self._table)
+        if self._trips.is_empty():
+            return self._load(no_trips(self.spark))
+        # A number is also missing where an older or newer file had no such column.
+        trips = self._trips.read()
+        return trips.fillna(0, trips.drop("pu_feature_pos", "do_feature_pos").columns)
+
+    def _load(self, trips: DataFrame) -> DataFrame:
+        return attach_features(clean_trips(trips), self._mapped)
 
 
-class TripDedupStream(TripStreamJob):
-    """Keeps the first copy of records that are equal in every column but ``file_month``.
+class TripDedupStream(MonthByMonthJob):
+    """Keeps the first copy of records that are equal in every column but ``file_month``; absent counts as null.
 
     Copies may come any number of months apart, so ``dropDuplicates`` would have to hold every trip ever seen
-    in the state store. The table ``kept`` already does, so each batch is checked against that instead.
+    in the state store. The table ``kept`` already does, so each month is checked against that instead.
 
-    Copies share their pickup time. A kept trip can therefore only be repeated if it was picked up in one of the
-    batch's months, or looks like one of the batch's rare *strays*, the trips picked up outside their file's month.
-    A scan of just times and zones finds the earlier files that hold such trips, and only those are read in full.
+    Copies share their pickup time and their ``row_hash``. The table is divided by pickup month, and only the hashes
+    of the months that new records point to are scanned. Whole rows are then read from just the files with a
+    matching hash, and compared in full.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, file_schema: StructType = TRIP_FILE_SCHEMA):
-        super().__init__(spark, folder, file_schema)
-        self.kept = BatchLog(spark, f"{folder}/kept", self.trip_schema)
-        receipt = "file_month date, pu_zone bigint, stray bigint, received bigint"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.kept = TripLog(spark, f"{folder}/kept")
+        receipt = "file_month date, pu_zone bigint, pickup_month date, received bigint"
         self._receipts = BatchLog(spark, f"{folder}/receipts", receipt)
 
-    def writer(self, trips: DataFrame) -> DataStreamWriter:
-        return trips.writeStream.foreachBatch(self._keep_new_records)
+    def take_in(self, trips: DataFrame, month: date, step: int) -> None:
+        if self.kept.holds(month, step):
+            return
+        pickup_month = month_of("pickup_ts")
+        tally = trips.groupBy("file_month", "pu_zone", pickup_month.alias("pickup_month"))
+        receipts = self._receipts.write(tally.agg(F.count("*").alias("received")), step)
+
+        records = trips.withColumns({"row_hash": _row_hash(trips), "is_new": F.lit(True)})
+        if not self.kept.is_empty():
+            earlier = self.possible_copies(records, receipts.agg(F.collect_set("pickup_month")).first()[0])
+            records = union_by_name([records, earlier.drop("pickup_month").withColumn("is_new", F.lit(False))])
+
+        # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
+        grouped = records.groupBy(*records.drop("file_month", "is_new").columns)
+        firsts = grouped.agg(F.bool_and("is_new").alias("is_new")).where("is_new")
+        firsts = firsts.withColumn("file_month", F.lit(month))
+        folder = F.when(F.abs(F.months_between(pickup_month, "file_month")) <= _NEAR_MONTHS, pickup_month)
+        kept = firsts.select(*trips.columns, "row_hash", folder.alias("pickup_month"))
+        self.kept.append(kept, month, step, ["pickup_month"])
+
+    def possible_copies(self, records: DataFrame, pickup_months: list[date]) -> DataFrame:
+        """The kept trips that have the ``row_hash`` of one of the records, which lie in ``pickup_months``."""
+        in_reach = F.col("pickup_month").isin(pickup_months) | F.isnull("pickup_month")
+        file = F.col("_metadata.file_path")
+        hashes = self.kept.read(lambda scan: scan.where(in_reach).select("row_hash", file.alias("file")))
+        hits = materialize(hashes.join(records.select("row_hash").distinct(), "row_hash", "left_semi"))
+        files = hits.agg(F.collect_set("file")).first()[0]
+        suspects = self.kept.read(lambda scan: scan.where(file.isin(files)))
+        return suspects.join(broadcast_if_small(hits.select("row_hash")), "row_hash", "left_semi")
 
     def result(self) -> DataFrame:
         """Per ``file_month`` and ``pu_zone``: the records ``received``, ``kept`` and ``dropped``."""
@@ -73,23 +102,12 @@ class TripDedupStream(TripStreamJob):
         )
         return totals.withColumns({"pu_zone": zone_key("pu_zone"), "dropped": F.col("received") - F.col("kept")})
 
-    def _keep_new_records(self, batch: DataFrame, batch_id: int) -> None:
-        is_stray = ~month_of("pickup_ts").eqNullSafe(F.col("file_month"))
-        fingerprint = F.xxhash64("pickup_ts", "dropoff_ts", *PAIR)
-        tally = batch.groupBy("file_month", "pu_zone", F.when(is_stray, fingerprint).alias("stray"))
-        receipts = self._receipts.write(tally.agg(F.count("*").alias("received")), batch_id, ["file_month"])
-
-        months = stored_months(self.spark, self._receipts.folder_of(batch_id))
-        candidates = (
-            self.kept.read(before_batch=batch_id)
-            .withColumn("fingerprint", fingerprint)
-            .where(month_of("pickup_ts").isin(months) | F.col("fingerprint").isin(receipts.select("stray")))
-        )
-        earlier = candidates.where(F.col("file_month").isin(candidates.agg(F.collect_set("file_month")).first()[0]))
 
-        # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
-        records = union_by_name([batch, earlier.withColumn("is_known", F.lit(True))])
-        firsts = records.groupBy(*[name for name in batch.columns if name != "file_month"]).agg(
-            F.min("file_month").alias("file_month"), F.max("is_known").alias("is_known")
-        )
-        self.kept.write(firsts.where(F.isnull("is_known")), batch_id, ["file_month"])
+def _row_hash(trips: DataFrame) -> Column:
+    """A hash that reordering columns, widening numbers and adding null columns leave unchanged."""
+
+    def of_field(field: StructField) -> Column:
+        value = F.col(field.name).cast("double") if isinstance(field.dataType, NumericType) else F.col(field.name)
+        return F.when(F.isnotnull(value), F.xxhash64(F.lit(field.name), value)).otherwise(0)
+
+    return reduce(lambda a, b: a.bitwiseXOR(b), map(of_field, trips.drop("file_month").schema))

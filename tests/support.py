@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import importlib
+import importlib.util
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,18 +15,23 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from curbcast.plans.catalog import Job
 from curbcast.sources.stored import Journal
 
-TABLES = ("trips", "later_trips", "reissued_trips", "text_trips", "zone_features", "zone_allowlist", "model_trees")
+
+def equivalent_sql(job: Job) -> str | None:
+    """The DuckDB SQL that states a job's result; None for fitted, sampled and sketched results."""
+    sql_module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(sql_module) is None:
+        return None
+    return getattr(importlib.import_module(sql_module), job.__name__.upper(), None)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the tables of a data folder as views."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            database.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path)).create_view(path.stem)
     return database
 
 
@@ -63,6 +70,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """When each file under a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 @contextmanager
 def crash_before_journal(after_records: int = 0) -> Iterator[None]:
     """Expect the block to die at the worst moment: with its data written but not yet journalled."""

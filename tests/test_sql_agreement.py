@@ -8,9 +8,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from curbcast.plans import catalog
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, equivalent_sql
 
-JOBS = {name: job for name, job in catalog.jobs().items() if catalog.equivalent_sql(job)}
+JOBS = {name: job for name, job in catalog.jobs().items() if equivalent_sql(job)}
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts all selected comparisons in the background; small Spark jobs mostly wait, so they overlap well."""
 
     def compare(name: str, data_dir: str) -> None:
-        assert_matches_sql(JOBS[name](spark, data_dir), catalog.equivalent_sql(JOBS[name]), data_dir)
+        assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:

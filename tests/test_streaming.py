@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 import uuid
 from datetime import date, datetime
 from functools import partial
@@ -11,14 +13,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.plans import catalog, streams
+from curbcast.models.store import read_models
+from curbcast.operators.zones import mapped_zones
+from curbcast.plans import streams
+from curbcast.sources.tables import Tables
 from curbcast.streaming.closed_hours import ClosedHourStream
 from curbcast.streaming.demand import WeeklyDemandStream
+from curbcast.streaming.forecast import NextDayForecastStream
 from curbcast.streaming.job import TripStreamJob
 from curbcast.streaming.monitor import SurgeMonitorStream
-from curbcast.streaming.trips import TripDedupStream
+from curbcast.streaming.trips import TripDedupStream, TripLoadStream
 from curbcast.study import STUDY
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, equivalent_sql, rows
 from tests.town import DRIFTED_TYPES, TRIP_TYPES, trip, trip_table
 
 
@@ -37,8 +43,8 @@ def drop_file(inbox, month, *trips, types=TRIP_TYPES):
 def deliver(spark, inbox, tmp_path):
     """Puts one file in the inbox, lets a new job object catch up, and returns that object."""
 
-    def run(new_job, month, *trips):
-        drop_file(inbox, month, *trips)
+    def run(new_job, month, *trips, types=TRIP_TYPES):
+        drop_file(inbox, month, *trips, types=types)
         job = new_job(spark, f"{tmp_path}/job")
         job.catch_up(str(inbox))
         return job
@@ -73,15 +79,59 @@ def test_copies_are_recognised_in_any_later_file(deliver):
     assert rows(june, "total_amount", "tip_amount") == [(-10.0, None), (10.0, 0.0)]
 
 
-def test_drifted_files_are_counted_as_they_are_and_kept_under_their_own_schema(spark, inbox, tmp_path):
-    trips = [trip("2024-12-02 08:00", passenger_count=1.5, payment_type=1, district_fee=fee) for fee in (0, 1, 1)]
-    drop_file(inbox, "2024-12", *trips, types=DRIFTED_TYPES)
-    drifted = spark.read.parquet(str(inbox)).drop("file_month").schema
-    weekly, dedup = WeeklyDemandStream(spark, f"{tmp_path}/a"), TripDedupStream(spark, f"{tmp_path}/b", drifted)
-    for job in (weekly, dedup):
+def test_whole_rows_are_read_only_from_files_with_a_possible_copy(deliver, tmp_path):
+    repeated = trip("2024-02-05 08:00")
+    deliver(TripDedupStream, "2024-01", trip("2024-01-05 08:00"))
+    deliver(TripDedupStream, "2024-02", repeated)
+    deliver(TripDedupStream, "2024-03", trip("2024-03-05 08:00"))
+
+    # Made-up damage: January's file cannot be opened at all, and of March's only the hashes can be read.
+    january, _, march = sorted((tmp_path / "job" / "kept").rglob("*.parquet"))
+    hashes = pq.ParquetFile(march).read(["row_hash"])
+    pq.write_table(hashes.append_column("total_amount", [["not a number"]]), march)
+    january.write_bytes(b"not Parquet")
+    march.with_name(f".{march.name}.crc").unlink()
+
+    job = deliver(TripDedupStream, "2024-04", repeated, trip("2024-03-06 08:00"))
+    assert rows(job.kept.read().where("file_month = '2024-04-01'"), "pickup_ts") == [(datetime(2024, 3, 6, 8),)]
+
+
+def test_streams_keep_every_column_and_value_when_the_files_drift(spark, town_dir, inbox, tmp_path):
+    tables = Tables(spark, town_dir)
+    weekly, dedup = WeeklyDemandStream(spark, f"{tmp_path}/a"), TripDedupStream(spark, f"{tmp_path}/b")
+    load = TripLoadStream(spark, f"{tmp_path}/c", mapped_zones(tables.zones(), tables.allowlist()))
+    old = trip("2024-11-30 08:00", passenger_count=2, payment_type=1)
+    drop_file(inbox, "2024-11", old)
+    for job in (weekly, dedup, load):
         job.catch_up(str(inbox))
-    assert rows(weekly.result(), "rides") == [(3,)]
-    assert rows(dedup.kept.read(), "passenger_count", "district_fee") == [(1.5, 0), (1.5, 1)]
+
+    new = [trip("2024-12-02 08:00", passenger_count=1.5, district_fee=fee) for fee in (0, 1, 1)]
+    drop_file(inbox, "2024-12", old, *new, types=DRIFTED_TYPES)
+    drop_file(inbox, "2024-12", old)
+    for job in (weekly, dedup, load):
+        job.catch_up(str(inbox))
+    assert rows(weekly.result(), "rides") == [(3,), (3,)]
+    assert rows(dedup.kept.read(), "passenger_count", "district_fee") == [(1.5, 0), (1.5, 1), (2, None)]
+    assert rows(load.result(), "passenger_count", "district_fee") == [(1.5, 0), (1.5, 1), (1.5, 1), *[(2, 0)] * 3]
+
+
+@pytest.mark.parametrize("name", ["stream_next_day_forecast", "stream_closed_hour_counts", "stream_trip_dedup"])
+def test_months_are_taken_whole_and_in_order_whatever_the_batch_size(spark, town_dir, inbox, tmp_path, name):
+    tables = Tables(spark, town_dir)
+    tables.raw("trips").repartition(3).write.partitionBy("file_month").parquet(str(inbox))
+    draw = random.Random(0)
+    for file in inbox.rglob("*.parquet"):
+        os.utime(file, (draw.randrange(10**9),) * 2)
+    models = read_models(tables.raw("model_trees"))
+    job = {
+        "stream_next_day_forecast": partial(
+            NextDayForecastStream, allowlist=tables.allowlist(), models=models, first_day=STUDY.period.first_day
+        ),
+        "stream_closed_hour_counts": ClosedHourStream,
+        "stream_trip_dedup": TripDedupStream,
+    }[name](spark, f"{tmp_path}/job")
+    job.catch_up(str(inbox), max_bytes_per_batch=1)
+    assert_matches_sql(job.result(), equivalent_sql(getattr(streams, name)), town_dir)
 
 
 def test_a_surge_raises_one_alert(spark, deliver):
@@ -99,7 +149,8 @@ def test_a_size_limit_splits_a_backlog_into_batches(spark, inbox, tmp_path):
     for month in ("2024-03", "2024-01", "2024-02"):
         drop_file(inbox, month, trip("2024-01-01 08:00"))
     job = WeeklyDemandStream(spark, f"{tmp_path}/job")
-    job.catch_up(str(inbox), max_bytes_per_batch=1)
+    job.catch_up(str(inbox), max_bytes_per_batch=1, state_partitions=3)
+    assert len(list((tmp_path / "job" / "checkpoint" / "state" / "0").glob("[0-9]"))) == 3
     assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]"))) == 3
     assert rows(job.result()) == [(0, 8, 3, 1, 3.0)]
 
@@ -132,6 +183,7 @@ def every_batch_fails_once(monkeypatch):
 @pytest.mark.parametrize(
     "job",
     [
+        streams.stream_trip_load,
         streams.stream_trip_dedup,
         streams.stream_daily_zone_counts,
         streams.stream_closed_hour_counts,
@@ -143,4 +195,4 @@ def every_batch_fails_once(monkeypatch):
     ],
 )
 def test_repeated_batches_of_several_months_give_the_same_result(spark, town_dir, job):
-    assert_matches_sql(job(spark, town_dir, runs=2), catalog.equivalent_sql(job), town_dir)
+    assert_matches_sql(job(spark, town_dir, runs=2), equivalent_sql(job), town_dir)
