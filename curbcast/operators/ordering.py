@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.functions.keys import zone_keys
-from curbcast.functions.times import seconds_between, wall_clock
 from curbcast.operators.counts import PAIR
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.sources.workspace import materialize
@@ -19,42 +18,39 @@ ROWS_PER_PART = 5_000_000
 MAX_PARTS = 100_000
 
 _COLUMNS = ("pickup_ts", "dropoff_ts", *PAIR)
-_SLOTS_PER_PART = 8
-_SECONDS_PER_DAY = 86_400
+_CUTS_PER_PART = 8
 
 
 def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """The period's trips by the side's time and zone key, sorted within and across partitions.
 
-    ``sort_rank`` is 1 plus the number of strictly earlier trips. A plain ``rank()`` would need all trips in
-    one task. Here the period is cut into time slots, a few per partition, and the running sum of their counts
-    tells each slot its first rank and its partition. Ranks are then local to a slot.
+    ``sort_rank`` is 1 plus the number of strictly earlier trips. A plain ``rank()`` would need all trips in one
+    task. Here the order is cut into slots at sampled keys, a few per partition, and the running sum of the slots'
+    counts tells each its first rank and its partition. Ranks are then local to a slot.
+
+    A sampled key is a slot by itself, and a key with more trips than a partition is all but certain to be sampled.
+    Its trips share a rank, so they are scattered over all the places that they take up.
 
     ``trips`` must come straight from files, so that a task that is run again numbers its rows alike.
     """
-    at_most = max(trips.count(), 1)
-    parallelism = trips.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(math.ceil(at_most / rows_per_part), parallelism), MAX_PARTS)
-    part_rows = math.ceil(at_most / parts)
-    slot_seconds = period.days * _SECONDS_PER_DAY / (parts * _SLOTS_PER_PART)
-
-    elapsed = seconds_between(wall_clock(period.first_day), F.col(side.time))
     kept = (
         trips.where(period.holds(side.time))
-        .select(*_COLUMNS, F.floor(elapsed / slot_seconds).alias("slot"), F.monotonically_increasing_id().alias("row"))
+        .select(*_COLUMNS, F.monotonically_increasing_id().alias("row"))
         .withColumns(zone_keys(*PAIR))
+        .withColumn("key", F.struct(side.time, side.zone))
     )
-    earlier = F.sum("count").over(Window.orderBy("slot")) - F.col("count")
-    slots = materialize(kept.groupBy("slot").count().withColumn("earlier", earlier))
-    placed = kept.join(broadcast_if_small(slots.drop("count")), "slot").withColumn("place", F.col("earlier"))
-
-    crowded = slots.where(F.col("count") > part_rows)
-    if not crowded.isEmpty():
-        placed = _spread_crowded_slots(placed, crowded, side)
+    total = max(kept.count(), 1)
+    parts = min(max(math.ceil(total / rows_per_part), trips.sparkSession.sparkContext.defaultParallelism), MAX_PARTS)
+    slotted = _with_slots(kept, sample_rate=min(1.0, parts * _CUTS_PER_PART / total))
 
+    earlier = F.sum("count").over(Window.orderBy("slot")) - F.col("count")
+    slots = materialize(slotted.groupBy("slot").count().withColumn("earlier", earlier))
+    scatter = F.when(F.col("slot") % 2 == 1, F.pmod(F.xxhash64("row"), F.col("count"))).otherwise(0)
     in_slot = Window.partitionBy("part", "earlier").orderBy(side.time, side.zone)
     return (
-        placed.select(*_COLUMNS, "earlier", F.expr(f"int(place div {part_rows})").alias("part"))
+        slotted.join(broadcast_if_small(slots), "slot")
+        .withColumn("place", F.col("earlier") + scatter)
+        .select(*_COLUMNS, "earlier", F.expr(f"int(place div {math.ceil(total / parts)})").alias("part"))
         .repartitionById(parts, "part")
         .withColumn("sort_rank", F.col("earlier") + F.rank().over(in_slot))
         .sortWithinPartitions("part", "earlier", side.time, side.zone)
@@ -62,22 +58,16 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
     )
 
 
-def _spread_crowded_slots(placed: DataFrame, crowded: DataFrame, side: Side) -> DataFrame:
-    """Split slots that exceed a partition by sort key, and scatter each key's trips over its range of places.
+def _with_slots(rows: DataFrame, sample_rate: float) -> DataFrame:
+    """Add ``slot``, which ascends with ``key``: odd for each sampled key, even for the keys between two of them.
 
-    Trips with the same key share a rank, so they may lie in any of those places.
+    The sampled keys form one sorted array, bounded by ``MAX_PARTS``, in which every row does a binary search.
     """
-    key = [side.time, side.zone]
-    in_slot = Window.partitionBy("slot").orderBy(*key)
-    keys = (
-        placed.join(broadcast_if_small(crowded.select("slot")), "slot", "left_semi")
-        .groupBy("slot", *key)
-        .agg(F.count("*").alias("ties"))
-        .select(*key, "ties", (F.sum("ties").over(in_slot) - F.col("ties")).alias("earlier_in_slot"))
-    )
-    scatter = F.pmod(F.xxhash64("row"), F.col("ties"))
-    return (
-        placed.join(broadcast_if_small(materialize(keys)), key, "left")
-        .withColumn("earlier", F.col("earlier") + F.zeroifnull("earlier_in_slot"))
-        .withColumn("place", F.col("earlier") + F.zeroifnull(scatter))
-    )
+    sampled = rows.select("key").sample(sample_rate, seed=0)
+    cuts = materialize(sampled.agg(F.sort_array(F.collect_set("key")).alias("cuts")))
+    below, key = F.col("cuts_below"), F.col("key")
+    rows = rows.withColumn("cuts_below", F.lit(0))
+    for bit in reversed(range(cuts.select(F.size("cuts")).first()[0].bit_length())):
+        further = below + (1 << bit)
+        rows = rows.withColumn("cuts_below", F.when(F.get(cuts.scalar(), further - 1) < key, further).otherwise(below))
+    return rows.withColumn("slot", 2 * below + F.get(cuts.scalar(), below).eqNullSafe(key).cast("int"))

@@ -88,8 +88,10 @@ def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" not in plan_of(session.range(5).join(broadcast_if_small(lookup, 50_000), "id"))
 
 
-def test_sorting_shuffles_and_sorts_the_trips_once(spark, sample_dir, plan_of):
-    plan = plan_of(sort_trips(Tables(spark, sample_dir).trips(), PICKUP, STUDY.period))
+@pytest.mark.parametrize("kept", ["true", "file_month = '2024-03-01'", "date(pickup_ts) = '2024-03-05'"])
+def test_sorting_shuffles_and_sorts_the_trips_once_however_dense_they_are(spark, sample_dir, plan_of, kept):
+    plan = plan_of(sort_trips(Tables(spark, sample_dir).trips().where(kept), PICKUP, STUDY.period, rows_per_part=200))
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.MULTILINE)) == 1 and "Left keys [1]: [slot" in plan
     assert len(shuffled_columns(plan)) == 1 and plan.count(") Sort\n") == 1 and "SinglePartition" not in plan
 
 
