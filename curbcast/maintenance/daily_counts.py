@@ -56,20 +56,21 @@ class DailyCountTable:
         if month in self.deliveries():
             return False
         trips = read_monthly_inputs(self._spark, [path]).withColumn("file_month", F.lit(month))
-        self._commit(self._merged(trips, replaced=[]), {month: 0})
+        self._commit(self._merged(trips, replaced=[]), {month: 0}, {})
         return True
 
     def restate(self, deliveries: DataFrame) -> DataFrame:
         """Count whole files, told apart by ``file_month`` and ``delivery_no``, in place of older editions.
 
         Returns the change list, which is also stored under ``changes``: every key whose count moved, with
-        ``old_count``, ``new_count`` and ``change_type``. It is empty if no delivery is new.
+        ``old_count``, ``new_count`` and ``change_type``. Offering the same deliveries again changes nothing and
+        returns the list that they caused. For other deliveries of which none is new, the list is empty.
         """
         counted = self.deliveries()
         offered = newest_deliveries(deliveries)
         newer = {month: no for month, no in offered.items() if month not in counted or no > counted[month]}
         if not newer:
-            return no_rows(self._spark, _CHANGE_SCHEMA)
+            return self._change_list(self._table.notes().get("change_lists", {}).get(_describe(offered)))
 
         replaced = [month for month in newer if month in counted]
         merged = materialize(self._merged(deliveries.where(is_among(newer)), replaced))
@@ -77,9 +78,15 @@ class DailyCountTable:
         change_type = F.when(old == 0, "insert").when(new == 0, "delete").otherwise("update")
         changes = merged.where(old != new).select(*_KEY, old, new.alias("new_count"), change_type.alias("change_type"))
         # The list is written first: a run that stops here writes the same list to the same place again.
-        published = store(changes, f"{self._folder}/changes/{len(self._table.changes()) + 1:08d}")
-        self._commit(merged, newer)
-        return published
+        name = f"changes/{len(self._table.changes()) + 1:08d}"
+        store(changes, f"{self._folder}/{name}")
+        self._commit(merged, newer, {_describe(offered): name})
+        return self._change_list(name)
+
+    def _change_list(self, name: str | None) -> DataFrame:
+        if name is None:
+            return no_rows(self._spark, _CHANGE_SCHEMA)
+        return self._spark.read.schema(_CHANGE_SCHEMA).parquet(f"{self._folder}/{name}")
 
     def _merged(self, trips: DataFrame, replaced: Sequence[date]) -> DataFrame:
         """The stored rows without the ``replaced`` files' shares, plus the counts of ``trips``."""
@@ -98,7 +105,14 @@ class DailyCountTable:
             F.coalesce(F.map_concat("by_file", "added_by_file"), "by_file", "added_by_file").alias("by_file"),
         )
 
-    def _commit(self, merged: DataFrame, editions: dict[date, int]) -> None:
-        change = ", ".join(f"{month} #{number}" for month, number in editions.items())
-        counted = {str(month): number for month, number in {**self.deliveries(), **editions}.items()}
-        self._table.replace(merged.where(F.col("trip_count") > 0), change, deliveries=counted)
+    def _commit(self, merged: DataFrame, editions: dict[date, int], change_lists: dict[str, str]) -> None:
+        self._table.replace(
+            merged.where(F.col("trip_count") > 0),
+            _describe(editions),
+            deliveries={str(month): number for month, number in {**self.deliveries(), **editions}.items()},
+            change_lists={**self._table.notes().get("change_lists", {}), **change_lists},
+        )
+
+
+def _describe(editions: dict[date, int]) -> str:
+    return ", ".join(f"{month} #{number}" for month, number in editions.items())

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbcast.sources.stored import Journal
+from curbcast.sources.monthly import union_by_name
+from curbcast.sources.stored import Journal, no_rows, read_parts
 from curbcast.sources.workspace import collect_bounded
 
 MAX_MONTHS = 1_200
@@ -33,6 +34,8 @@ def is_among(editions: dict[date, int]) -> Column:
 class TripTable:
     """A plain Parquet table divided by ``file_month``, holding the newest delivery of every month.
 
+    Each month keeps the columns and types that it was delivered with, and ``read`` unites them by name.
+
     A delivery is journalled only after its month has been overwritten. If a run stops before that, the next
     run still takes the delivery for new and overwrites the month again, so no month stays mixed or missing.
     """
@@ -42,29 +45,36 @@ class TripTable:
         self._folder = folder
         self._journal = Journal(spark, f"{folder}/_journal")
 
+    def deliveries(self) -> dict[date, int]:
+        """The stored delivery of each month."""
+        noted = self._journal.last().get("deliveries", {})
+        return {date.fromisoformat(month): number for month, number in noted.items()}
+
     def apply(self, deliveries: DataFrame) -> list[date]:
         """Store those whole files that have a higher ``delivery_no`` than the stored ones.
 
-        Other months are not touched. Returns the months that were written. The first delivery sets the
-        table's columns.
+        Other months are not touched. Returns the months that were written.
         """
-        record = self._journal.last()
-        stored = record.get("deliveries", {})
-        schema = StructType.fromJson(record["schema"]) if record else deliveries.schema.toNullable()
-        newer = {
-            month: number
-            for month, number in newest_deliveries(deliveries).items()
-            if str(month) not in stored or number > stored[str(month)]
-        }
-        if newer or not record:
-            writer = deliveries.where(is_among(newer)).to(schema).write.partitionBy("file_month")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")
-            stored.update({str(month): number for month, number in newer.items()})
-            self._journal.append({"deliveries": stored, "schema": schema.jsonValue()})
+        stored, offered = self.deliveries(), newest_deliveries(deliveries)
+        newer = {month: number for month, number in offered.items() if month not in stored or number > stored[month]}
+        if newer or not self._journal.last():
+            self.replace(deliveries.where(is_among(newer)), newer)
         return list(newer)
 
+    def replace(self, trips: DataFrame, editions: dict[date, int]) -> None:
+        """Overwrite months with ``trips``, which are the whole of the given deliveries."""
+        writer = trips.write.partitionBy("file_month").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._folder, mode="overwrite")
+        schema = trips.schema.toNullable()
+        record = self._journal.last() or {"deliveries": {}, "schemas": {}, "first_schema": schema.jsonValue()}
+        for month, number in editions.items():
+            record["deliveries"][str(month)] = number
+            record["schemas"][f"file_month={month}"] = schema.json()
+        self._journal.append(record)
+
     def read(self) -> DataFrame:
         record = self._journal.last()
         if not record:
             raise FileNotFoundError(f"No delivery has been stored in {self._folder}")
-        return self._spark.read.schema(StructType.fromJson(record["schema"])).parquet(self._folder)
+        columns = no_rows(self._spark, StructType.fromJson(record["first_schema"]))
+        return union_by_name([columns, *read_parts(self._spark, self._folder, record["schemas"])])

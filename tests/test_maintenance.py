@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,17 +11,14 @@ from curbcast.maintenance.daily_counts import DailyCountTable
 from curbcast.maintenance.trip_table import TripTable
 from curbcast.plans import forecasts, maintenance
 from curbcast.sources.monthly import write_monthly_inputs
+from curbcast.sources.tables import Tables
 from curbcast.study import STUDY
-from tests.support import crash_before_journal, rows
+from tests.support import crash_before_journal, files_in, rows
 from tests.town import trip, trip_table
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
 
 
-def files_in(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
 @pytest.fixture
 def delivery(trips_of):
     return lambda number, *trips: trips_of(trips).withColumn("delivery_no", F.lit(number))
@@ -41,6 +37,16 @@ def test_only_newer_deliveries_replace_and_only_their_months(spark, delivery, tm
     assert files_in(tmp_path / "file_month=2024-01-01") == january
 
 
+def test_a_drifted_delivery_keeps_its_new_columns_and_wider_values(spark, folder_with, tmp_path):
+    later = trip("2024-12-02 08:00", passenger_count=1.5, district_fee=0.75)
+    tables = Tables(spark, folder_with(trips=[trip("2024-11-02 08:00", airport_fee=2.0)], later_trips=[later]))
+    table = TripTable(spark, str(tmp_path))
+    for name in ("trips", "later_trips"):
+        table.apply(tables.trips(name).withColumn("delivery_no", F.lit(0)))
+    stored = rows(table.read(), "passenger_count", "airport_fee", "district_fee")
+    assert stored == [(None, 2.0, None), (1.5, None, 0.75)]
+
+
 def test_a_half_replaced_month_is_completed_by_the_next_run(spark, delivery, tmp_path):
     TripTable(spark, str(tmp_path)).apply(delivery(0, trip("2024-03-05 08:00", 1)))
     whole = [trip("2024-03-05 08:00", 2), trip("2024-03-05 08:00", 3)]
@@ -82,7 +88,8 @@ def test_restating_a_month_keeps_what_other_files_added(spark, delivery, tmp_pat
     changes = rows(table.restate(reissue), "zone_id", "old_count", "new_count", "change_type")
     assert changes == [("1", 2, 1, "update"), ("2", 1, 0, "delete"), ("4", 0, 1, "insert")]
     assert rows(table.read(), "zone_id", "trip_count") == [("1", 1), ("3", 1), ("4", 1)]
-    assert table.restate(reissue).collect() == []
+    assert rows(table.restate(reissue), "zone_id", "old_count", "new_count", "change_type") == changes
+    assert table.restate(delivery(0, pickup(9, 9))).collect() == []
 
 
 @pytest.mark.parametrize(
@@ -95,8 +102,8 @@ def test_restating_a_month_keeps_what_other_files_added(spark, delivery, tmp_pat
         forecasts.forecast_refresh_upsert,
     ],
 )
-def test_a_second_run_writes_nothing(spark, town_dir, tmp_path, job):
-    job(spark, town_dir, str(tmp_path))
+def test_a_second_run_writes_nothing_and_gives_the_same_rows(spark, town_dir, tmp_path, job):
+    result = rows(job(spark, town_dir, str(tmp_path)))
     stored = files_in(tmp_path)
-    job(spark, town_dir, str(tmp_path))
+    assert rows(job(spark, town_dir, str(tmp_path))) == result != []
     assert files_in(tmp_path) == stored
