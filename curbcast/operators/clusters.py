@@ -15,8 +15,6 @@ from curbcast.study import PICKUP
 
 Centre = list[float]
 
-_MAX_ITERATIONS = 300
-
 
 def pickup_profiles(trips: DataFrame) -> DataFrame:
     """Per zone: its ``pickups``, their ``counts`` in each hour of the week, and as shares, its ``profile``."""
@@ -33,21 +31,23 @@ def pickup_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int, max_iterations: int = 1_000) -> DataFrame:
     """Weighted k-means: ``cluster_id`` (the cluster's smallest zone) and ``squared_distance`` per zone.
 
     MLlib's k-means seeds at random without regard to weight, so the noisy profiles of tiny zones attract its
     centres, and it may leave clusters empty. Here a missing centre is always the zone that adds most to the
     weighted error. There are fewer clusters than asked for only if there are fewer distinct profiles. Zones
-    stay on the executors; only the centres are fetched.
+    stay on the executors; only the centres are fetched. Not settling within ``max_iterations`` is an error.
     """
     profiles = materialize(profiles)
     centres = _centres(profiles.withColumn("cluster", F.lit(1)))
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         seeded = _with_new_centres(profiles, centres, clusters)
         centres = _centres(_assign(profiles, seeded))
         if centres == seeded:
             break
+    else:
+        raise RuntimeError(f"The clusters still moved after {max_iterations} iterations")
     cluster_id = F.min("zone_id").over(Window.partitionBy("cluster")).alias("cluster_id")
     return _assign(profiles, centres).select("zone_id", "pickups", cluster_id, "squared_distance")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from curbcast.operators.counts import PAIR, pair_counts
 from curbcast.operators.flows import between_zones
 from curbcast.operators.joins import broadcast_if_small
-from curbcast.sources.workspace import materialize, materialize_as_table
+from curbcast.sources.workspace import materialize, materialize_and_measure, materialize_as_table
 
 _RESTART = "restart"
 _RANK_STEPS_PER_CHECKPOINT = 8
@@ -45,25 +45,29 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 <= damping < 1:
         raise ValueError("Damping must be at least 0 and below 1")
     zones = materialize(zone_degrees(edges))
+    n_zones = zones.count()
     leaving = F.sum("trip_count").over(Window.partitionBy("pu_zone"))
     restart, zone = F.lit(_RESTART), F.col("zone_id")
     gives_up = F.when(F.col("trips_out") == 0, 1.0).otherwise(1 - damping)
     # The extra node keeps half of what it holds, or a graph of dead ends would swing back and forth.
-    half_share = F.lit(0.5 / max(zones.count(), 1))
-    restarts = F.stack(F.lit(3), zone, restart, gives_up, restart, zone, half_share, restart, restart, half_share)
+    half_share = F.lit(0.5 / max(n_zones, 1))
+    extra = zone, restart, gives_up, restart, zone, half_share, restart, restart, half_share, zone, zone, F.lit(0.0)
+    restarts = F.stack(F.lit(4), *extra)
     moves = edges.select(*PAIR, damping * F.col("trip_count") / leaving).union(zones.select(restarts))
     moves = broadcast_if_small(materialize(moves.toDF("zone_id", "destination", "chance")))
 
     scores = zones.select("zone_id", F.lit(1.0).alias("score"))
-    while True:
-        previous = scores.withColumnRenamed("score", "previous")
+    moving = n_zones
+    while moving:
+        # Each node's score at the last checkpoint travels along its move to itself, so the stop test needs no job.
+        scores = scores.select("zone_id", "score", F.col("score").alias("previous"))
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             arrivals = scores.join(moves, "zone_id").groupBy(F.col("destination").alias("zone_id"))
-            scores = arrivals.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-        scores = materialize(scores)
+            previous = F.max(F.when(zone == F.col("destination"), F.col("previous"))).alias("previous")
+            scores = arrivals.agg(F.sum(F.col("score") * F.col("chance")).alias("score"), previous)
         moved = F.abs(F.col("score") - F.col("previous")) > tolerance * F.col("score")
-        if scores.join(previous, "zone_id").where(moved).isEmpty():
-            break
+        scores, found = materialize_and_measure(scores, F.count_if(moved).alias("moving"))
+        moving = found["moving"]
     total = scores.where(zone != restart).select(F.sum("score")).scalar()
     return zones.join(scores, "zone_id").withColumn("score", F.col("score") / total)
 

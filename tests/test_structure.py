@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 
 from curbcast.operators import graph
+from curbcast.operators.clusters import cluster_profiles, pickup_profiles
 from curbcast.operators.communities import find_communities
 from curbcast.plans import flows, series
 from curbcast.plans.shared_sql import ENDS
 from tests.support import query, rows
-from tests.town import trip
+from tests.town import ordinary_trips, trip
 
 
 @pytest.fixture
@@ -114,6 +115,11 @@ def test_there_are_only_as_many_clusters_as_distinct_profiles(spark, folder_with
     ]
 
 
+def test_clusters_that_have_not_settled_are_an_error(trips_of):
+    with pytest.raises(RuntimeError, match="still moved"):
+        cluster_profiles(pickup_profiles(trips_of(ordinary_trips("2024-01", 200))), clusters=3, max_iterations=1)
+
+
 @pytest.mark.parametrize("job", [flows.flow_communities, series.zone_profile_clusters])
 def test_no_trips_give_no_groups(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
