@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple, replace
@@ -14,6 +15,7 @@ from curbcast.models.boosting import FULL_BOOSTING, BoostingSettings
 from curbcast.operators.demand import AVERAGE
 from curbcast.operators.flows import FLOW_PRESETS, FlowSelection
 from curbcast.plans import catalog
+from curbcast.plans.deliveries import DeliveryRun
 from curbcast.plans.features import training_table
 from curbcast.plans.full_run import STAGES, StudyRun
 from curbcast.plans.loading import load
@@ -61,8 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     model.add_argument("--test-start", type=date.fromisoformat, default=STUDY.test_start)
     model.add_argument("--max-trees", type=int, default=FULL_BOOSTING.max_trees)
     model.add_argument("--max-depth", type=int, default=FULL_BOOSTING.max_depth)
-    model.add_argument("--trees-per-pass", type=int, default=FULL_BOOSTING.trees_per_pass)
-    model.add_argument("--zone-indicators", action="store_true", help="encode zones one-hot")
+    model.add_argument("--learning-rate", type=float, default=FULL_BOOSTING.learning_rate)
 
     parser = argparse.ArgumentParser(prog="curbcast", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -85,12 +86,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     command.set_defaults(run=_run)
 
+    command = commands.add_parser("update", parents=[paths, flows], help="take in new and reissued monthly files")
+    command.set_defaults(run=_update)
+
     commands.add_parser("jobs", help="list the jobs that run on a data folder")
 
     command = commands.add_parser("job", help="run one of those jobs")
     command.add_argument("name", choices=catalog.jobs(), metavar="NAME")
     command.add_argument("data_dir", help="the folder of Parquet tables")
-    command.add_argument("--output", help="store the result under OUTPUT/NAME instead of showing its first rows")
+    command.add_argument("--output", help="keep the result in OUTPUT/NAME and its files in OUTPUT/published/NAME")
+    command.add_argument("--model", help="a table of trees to use instead of the folder's model_trees")
     command.set_defaults(run=_job)
     return parser
 
@@ -108,7 +113,7 @@ def _flows(args: argparse.Namespace) -> FlowSelection:
 
 
 def _model(args: argparse.Namespace) -> tuple[BoostingSettings, Study]:
-    given = {name: getattr(args, name) for name in ("max_trees", "max_depth", "trees_per_pass", "zone_indicators")}
+    given = {name: getattr(args, name) for name in ("max_trees", "max_depth", "learning_rate")}
     study = Study(DateRange(*args.period), args.validation_start, args.test_start, DateRange(*args.horizon))
     return replace(FULL_BOOSTING, **given), study
 
@@ -138,8 +143,21 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     study_run.progress().orderBy("stage_no").show(truncate=False)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    months = DeliveryRun(spark, args.output, _flows(args)).take_in(_inputs(args))
+    print("Changed months:", ", ".join(f"{month:%Y-%m}" for month in months) or "none")
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = catalog.jobs()[args.name](spark, args.data_dir)
+    job, options = catalog.jobs()[args.name], {}
+    accepted = inspect.signature(job).parameters
+    if args.output and "output" in accepted:
+        options["output"] = f"{args.output}/published/{args.name}"
+    if args.model:
+        if "model" not in accepted:
+            raise ValueError(f"{args.name} does not use a stored model")
+        options["model"] = args.model
+    result = job(spark, args.data_dir, **options)
     if args.output:
         store(result, f"{args.output}/{args.name}")
     else:

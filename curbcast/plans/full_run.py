@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from typing import Any
 
@@ -24,6 +25,8 @@ from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import new_folder
 from curbcast.study import DROPOFF, PICKUP, STUDY, Side, Study
 
+log = logging.getLogger(__name__)
+
 LOAD, FEATURES = "load_trips", "demand_features"
 
 # The stages of one step do not depend on each other, so they run side by side.
@@ -42,6 +45,8 @@ class StudyRun:
     A stage is journalled only after its result is completely written. Whatever a stopped run left beyond the
     journal is overwritten by the next one. Later stages read the stored trips and features, not the inputs.
     The models, CSV files and map layers of the forecasts go to ``output/published/SIDE``.
+
+    The journal also notes the input files and all settings. If any of them has changed, the study starts over.
     """
 
     def __init__(
@@ -59,6 +64,7 @@ class StudyRun:
         self._settings = settings
         self._study = study
         self._trips, self._zones, self._allowlist = inputs.read(spark)
+        self._basis = [inputs.fingerprint(spark), repr(flows), repr(settings), repr(study)]
         self._mapped = mapped_zones(self._zones, self._allowlist)
         self._journal = Journal(spark, f"{output}/journal")
         self._lock = threading.Lock()
@@ -66,11 +72,11 @@ class StudyRun:
 
     def finished(self) -> dict[str, int]:
         """The finished stages, each with the number of the run that stored it."""
-        return {stage: facts["run_no"] for stage, facts in self._journal.last().get("stages", {}).items()}
+        return {stage: facts["run_no"] for stage, facts in self._stages().items()}
 
     def read(self, stage: str) -> DataFrame:
         """The stored result of a finished stage."""
-        facts = self._journal.last().get("stages", {}).get(stage)
+        facts = self._stages().get(stage)
         if facts is None:
             raise ValueError(f"Stage {stage} has not finished")
         schema = StructType.fromJson(facts["schema"])
@@ -82,7 +88,9 @@ class StudyRun:
             raise ValueError(f"Unknown stage {stop_after!r}; choose from {', '.join(STAGES)}")
         wanted = STAGES[: STAGES.index(stop_after) + 1]
         last = self._journal.last()
-        record = {"run_no": last.get("run_no", 0) + 1, "stages": last.get("stages", {})}
+        record = {"run_no": last.get("run_no", 0) + 1, "basis": self._basis, "stages": self._stages()}
+        if last.get("stages") and not record["stages"]:
+            log.warning("The inputs or settings differ from those of the last run, so all stages are done again")
         self._journal.append(record)
 
         for step in STEPS:
@@ -101,6 +109,11 @@ class StudyRun:
             for stage, run_no in self.finished().items()
         )
 
+    def _stages(self) -> dict[str, dict[str, Any]]:
+        """The journalled stages that rest on the present inputs and settings."""
+        last = self._journal.last()
+        return last["stages"] if last.get("basis") == self._basis else {}
+
     def _complete(self, stage: str, record: dict[str, Any]) -> None:
         compute = {
             LOAD: lambda: attach_features(clean_trips(self._trips), self._mapped),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from curbcast.sources.geojson import write_geojson
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.monthly import write_monthly_inputs
 from curbcast.sources.tables import Tables
-from tests.support import crash_before_journal, query, rows
+from tests.support import crash_before_journal, equivalent_sql, query, rows
 from tests.town import trip, trip_table
 
 TINY = BoostingSettings(max_trees=2, max_depth=2)
@@ -24,8 +25,8 @@ TINY = BoostingSettings(max_trees=2, max_depth=2)
 def test_a_resumed_run_stores_what_each_job_gives_alone(spark, town_dir, tmp_path):
     stages = full_run_with_restart(spark, town_dir, str(tmp_path), TINY)
     progress = rows(stages, "stage_no", "stage", "run_no", "row_count")
-    sizes = [len(query(town_dir, catalog.equivalent_sql(catalog.jobs()[stage]))) for stage in STAGES[:6]]
-    seeds = query(town_dir, catalog.equivalent_sql(catalog.jobs()["forecast_seed_history"]))["side"].value_counts()
+    sizes = [len(query(town_dir, equivalent_sql(catalog.jobs()[stage]))) for stage in STAGES[:6]]
+    seeds = query(town_dir, equivalent_sql(catalog.jobs()["forecast_seed_history"]))["side"].value_counts()
     assert progress == list(zip(range(1, 9), STAGES, [1] * 6 + [2] * 2, [*sizes, seeds["pickup"], seeds["dropoff"]]))
     assert len(list(tmp_path.glob("published/*/*_forecast_2025.csv"))) == 2
 
@@ -54,6 +55,27 @@ def test_columns_are_checked_before_the_first_stage(spark, town_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_zone_file_without_ids_is_refused_before_the_first_stage(spark, town_dir, tmp_path):
+    tables = Tables(spark, town_dir)
+    renamed = tables.raw("zone_features").withColumnRenamed("location_id", "LocationID")
+    write_geojson(renamed, f"{tmp_path}/zones.geojson", ["feature_pos"])
+    with pytest.raises(ValueError, match="no location_id"):
+        StudyRun(spark, Inputs([tables.path("trips")], f"{tmp_path}/zones.geojson"), f"{tmp_path}/out").run()
+    assert not (tmp_path / "out").exists()
+
+
+def test_other_inputs_or_settings_start_the_study_over(spark, town_dir, tmp_path):
+    tables = Tables(spark, town_dir)
+    StudyRun(spark, Inputs.of(tables), str(tmp_path)).run(stop_after="load_trips")
+    assert StudyRun(spark, Inputs.of(tables), str(tmp_path), settings=TINY).finished() == {}
+
+    more = replace(Inputs.of(tables), trips=[tables.path("trips"), tables.path("later_trips")])
+    resumed = StudyRun(spark, more, str(tmp_path))
+    resumed.run(stop_after="load_trips")
+    assert resumed.finished() == {"load_trips": 2}
+    assert resumed.read("load_trips").count() == tables.trips().count() + tables.trips("later_trips").count()
+
+
 @pytest.fixture(scope="module")
 def input_options(spark, town_dir, tmp_path_factory):
     """The town as monthly files and a GeoJSON file."""
@@ -89,3 +111,8 @@ def test_jobs_are_listed_and_run_by_name(spark, town_dir, tmp_path, capsys):
     assert "weekly_demand: Mean citywide pickups" in capsys.readouterr().out
     cli.main(["job", "weekly_demand", town_dir, "--output", str(tmp_path)])
     assert pq.read_table(tmp_path / "weekly_demand").num_rows == 7
+
+
+def test_a_job_keeps_the_files_that_it_publishes(spark, town_dir, tmp_path):
+    cli.main(["job", "forecast_csv_export", town_dir, "--output", str(tmp_path)])
+    assert len(list(tmp_path.glob("published/forecast_csv_export/*_forecast_2025.csv"))) == 2
