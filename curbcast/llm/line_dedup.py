@@ -24,7 +24,7 @@ from curbcast.sources.workspace import Keep
 # Lines are taken as identical if these two independent 64-bit hashes agree.
 _DIGEST = ["digest_0", "digest_1"]
 _AS_PIVOT = {name: f"pivot_{name}" for name in ("node", "root", *SKETCH)}
-_PIVOT_GROWTH = 64
+_PIVOT_GROWTH = 2048
 _POPULARITY_SHIFT = 56
 
 
@@ -49,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         suspects = step(suspects.where("copies > 1 OR paired IS NOT NULL").select(*_DIGEST, "node", "paired"))
         place, line = F.struct(*DOCUMENT, "line_no").alias("place"), F.when(F.isnotnull("paired"), F.col("line"))
         found = step(lines.join(broadcast_if_small(suspects), _DIGEST).select("node", place, line.alias("line")))
-        texts = step(found.where("line IS NOT NULL").select("node", "line").distinct())
+        texts = step(found.where("line IS NOT NULL").groupBy("node").agg(F.any_value("line").alias("line")))
 
         roots = _connect(step, pairs, followers, texts, minhash)
         places = step(to_roots(found.select("node", "place"), roots, "node"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -85,11 +86,12 @@ class MinHash:
         binned = (f"(({name} >>> 16) * {len(bins)} >> 16 << {bits}) | ({name} & {(1 << bits) - 1})" for name in _HASHES)
         hashes = _Shingler(self.shingle_size, "UTF-16LE", width=2).hash_rows(lines)
         hashes = hashes.selectExpr(*keys, *binned).toDF(*keys, *_HASHES)
+        hashes = hashes.withColumn("touched", _touched(f"{name} >> {bits}" for name in _HASHES))
 
         def smallest(no: int) -> Column:
             """The XOR clears the bin's number from its own hashes, and leaves all others above the limit."""
             cleared = ", ".join(f"{name} ^ {no << bits}" for name in _HASHES)
-            return F.expr(f"nullif(min(least({1 << bits}, {cleared})), {1 << bits}) AS {bins[no]}")
+            return _if_touched(f"min(least({1 << bits}, {cleared}))", no).alias(bins[no])
 
         orders = random.Random(self.seed)
         filled = [F.expr(f"coalesce({name}, {', '.join(orders.sample(bins, len(bins)))})") for name in bins]
@@ -111,16 +113,26 @@ class MinHash:
         return sizes.select("node", "other", (similarity >= self.threshold).alias("is_similar"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Replace each ``node``'s ``line`` by the ``SKETCH`` columns: its length in shingles, and a bitmap of them."""
-        sized = lines.withColumn("size", F.greatest(F.length("line") - self.shingle_size + 1, F.lit(1)))
-        places = (f"({name} >> 6) & {len(_WORDS) - 1} AS {name}_place" for name in _HASHES)
-        bits = (f"shiftleft(1L, {name} & 63) AS {name}_bit" for name in _HASHES)
+        """Replace each ``node``'s ``line`` by ``SKETCH``: its number of shingles, and a bitmap where each flips a bit.
 
-        def word(place: int) -> Column:
-            own_bits = " | ".join(f"if({name}_place = {place}, {name}_bit, 0L)" for name in _HASHES)
-            return F.expr(f"bit_or({own_bits}) AS {_WORDS[place]}")
-
-        rows = self._exact.hash_rows(sized).selectExpr("node", "size", *places, *bits)
+        The shingles that two lines share cancel out when their bitmaps are compared.
+        """
+        # With more shingles in a row, the generated method grows too large for the JVM to compile.
+        names = _HASHES[:8]
+        sets = lines.select("node", self._exact.shingle_set("line").alias("shingles"))
+        starts = F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(len(names))))
+        # A line's last row is padded with zeros, which flip nothing.
+        padded = (f"coalesce(get(shingles, start + {no}), 0L) AS {name}" for no, name in enumerate(names))
+        words = (f"{name} >> 6 & {len(_WORDS) - 1} AS {name}_word" for name in names)
+        bits = (f"shiftleft(bigint({name} != 0), int({name} & 63)) AS {name}_bit" for name in names)
+        rows = sets.withColumn("start", starts).selectExpr("node", "size(shingles) AS size", *padded)
+        rows = rows.selectExpr("node", "size", *words, *bits)
+
+        def word(no: int) -> Column:
+            flips = " ^ ".join(f"if({name}_word = {no}, {name}_bit, 0L)" for name in names)
+            return F.coalesce(_if_touched(f"bit_xor({flips})", no), F.lit(0)).alias(_WORDS[no])
+
+        rows = rows.withColumn("touched", _touched(f"{name}_word" for name in names))
         return rows.groupBy("node", "size").agg(*map(word, range(len(_WORDS))))
 
     def may_be_similar(self, prefix: str) -> Column:
@@ -135,8 +147,17 @@ class MinHash:
             return f"({differing(words[::2])} + {differing(words[1::2])})"
 
         allowed = (F.col("size") + F.col(f"{prefix}size")) * ((1 - self.threshold) / (1 + self.threshold))
-        return F.expr(differing(_WORDS)) <= F.ceil(allowed)
+        return F.expr(differing(_WORDS)) <= allowed + 1e-6
 
     @property
     def _exact(self) -> _Shingler:
         return _Shingler(self.shingle_size, "UTF-32", width=4)
+
+
+def _touched(slots: Iterable[str]) -> Column:
+    """A bit for each aggregate that a row's shingles concern. The others, which are most, skip the row."""
+    return F.expr(" | ".join(f"shiftleft(1L, ({slot}) & 63)" for slot in slots))
+
+
+def _if_touched(aggregate: str, slot: int) -> Column:
+    return F.expr(f"{aggregate} FILTER (WHERE (touched >> {slot % 64}) & 1 = 1)")
