@@ -73,7 +73,8 @@ def embedding_duplicates(
         verdicts = step(nodes.join(components, "node").join(degrees, "node", "left"))
         component = F.coalesce("component_id", "vec_id")
         n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        columns = n_links.alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        kept = component == F.col("vec_id")
+        columns = n_links.alias("n_links"), component.alias("component_id"), kept.alias("kept")
         return outcome(rows.join(verdicts, "vector", "left").select("vec_id", *columns))
 
 
@@ -200,7 +201,7 @@ def _close_blocks(step: Keep, boxes: DataFrame, epsilon: float) -> DataFrame:
             pairs = pairs.withColumn(side, F.explode(parts)).join(bounds, side)
         gaps = F.zip_with("left_box", "right_box", lambda a, b: F.greatest(a.low - b.high, b.low - a.high, F.lit(0.0)))
         is_close = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap) <= epsilon**2
-        pairs = step(pairs.where((F.col("left") <= F.col("right")) & is_close).select("left", "right").hint("rebalance"))
+        pairs = step(pairs.where(F.expr("left <= right") & is_close).select("left", "right").hint("rebalance"))
     return pairs
 
 

@@ -57,7 +57,8 @@ def exact_duplicates(
         members = step(rows.join(_identities(step, named), DOCUMENT).withColumn("repeat", repeat))
 
         claim = F.struct((-F.col("n_chars")).alias("shortness"), *DOCUMENT, "repeat")
-        groups = step(members.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.min(claim).alias("best")))
+        summary = F.count("*").alias("group_size"), F.min(claim).alias("best")
+        groups = step(members.groupBy("level", "name").agg(*summary))
         verdict = F.col("best.doc_id").alias("keep_id"), "group_size", (claim == F.col("best")).alias("kept")
         return outcome(members.join(groups, ["level", "name"]).select("doc_id", *verdict, "text_sha256", "text_key"))
 

@@ -68,11 +68,15 @@ def per_text(compute: Callable[[pa.Array], pa.Array], texts: Column, result_type
     ship_library(SparkSession.active())
 
     def by_chunk(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(values[part]) for part in _slices(values)])
+        return pa.concat_arrays(list(map(compute, in_chunks(values))))
 
     return F.arrow_udf(by_chunk, result_type)(texts)
 
 
+def in_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[part] for part in _slices(texts))
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
 

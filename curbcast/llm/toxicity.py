@@ -11,15 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from curbcast.llm.arrays import bounded_slices, look_up, offsets_of, owners, run_starts
+from curbcast.llm.arrays import look_up, owners
 from curbcast.llm.characters import WHITE_SPACE
 from curbcast.llm.corpus import doc_id, valid_text_bytes
 from curbcast.llm.gradients import Adam
 from curbcast.llm.labelled import Sample, labelled_sample
-from curbcast.llm.tasks import CHUNK_BYTES, map_chunks, per_text
+from curbcast.llm.tasks import in_chunks, map_chunks, per_text
 from curbcast.llm.words import Words
 
 THRESHOLD = 0.5
@@ -131,9 +130,8 @@ def fit_toxicity_model(sample: Sample, settings: ToxicitySettings = ToxicitySett
     """Maximise the likelihood of the labels less the cost of the weights, by projected gradient steps."""
     if len(set(sample.labels)) < 2:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf)
-    parts = list(bounded_slices(pc.binary_length(sample.texts).to_numpy(), CHUNK_BYTES))
-    features = _suspect_features(sample, parts, settings)
-    text, sentence, feature = _occurrences(sample, parts, features)
+    features = _suspect_features(sample, settings)
+    text, sentence, feature = _occurrences(sample, features)
 
     weights, bias = np.zeros(len(features)), np.log([sample.labels.sum() / (len(text) + 1)])
     optimiser = Adam({"weights": weights, "bias": bias})
@@ -148,38 +146,33 @@ def fit_toxicity_model(sample: Sample, settings: ToxicitySettings = ToxicitySett
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias[0]))
 
 
-def _suspect_features(sample: Sample, parts: list[slice], settings: ToxicitySettings) -> np.ndarray:
+def _suspect_features(sample: Sample, settings: ToxicitySettings) -> np.ndarray:
     """The sorted features that are markedly more common in toxic texts than in clean ones."""
-    in_toxic, in_clean = [], []
-    for part in parts:
-        sentences = _Sentences.of(sample.texts[part])
-        text = sentences.text[sentences.feature_sentence]
-        pairs = sentences.features ^ (text.astype(np.uint64) << np.uint64(32))
-        order = np.argsort(pairs)
-        once_per_text = order[run_starts(pairs[order])]
-        is_toxic = sample.labels[part][text[once_per_text]] == 1
-        in_toxic.append(sentences.features[once_per_text[is_toxic]])
-        in_clean.append(sentences.features[once_per_text[~is_toxic]])
-
-    features, toxic_texts = np.unique(np.concatenate(in_toxic), return_counts=True)
+    clean, toxic = (sample.texts.filter(sample.labels == label) for label in (0, 1))
+    features, toxic_texts = np.unique(np.concatenate(list(map(_once_per_text, in_chunks(toxic)))), return_counts=True)
     frequent = toxic_texts >= settings.min_toxic_texts
     features, toxic_texts = features[frequent], toxic_texts[frequent]
-    clean_texts = sum(np.bincount(look_up(features, part)[1], minlength=len(features)) for part in in_clean)
-    n_clean, n_toxic = np.bincount(sample.labels)
-    return features[toxic_texts / n_toxic >= settings.min_lift * clean_texts / n_clean]
+    found = (look_up(features, _once_per_text(texts))[1] for texts in in_chunks(clean))
+    clean_texts = sum(np.bincount(places, minlength=len(features)) for places in found)
+    return features[toxic_texts / len(toxic) >= settings.min_lift * clean_texts / len(clean)]
 
 
-def _occurrences(sample: Sample, parts: list[slice], features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _once_per_text(texts: pa.Array) -> np.ndarray:
+    """Each feature as many times as there are texts that have it."""
+    sentences = _Sentences.of(texts)
+    text = sentences.text[sentences.feature_sentence].astype(np.uint64)
+    return sentences.features[np.unique(sentences.features ^ (text << np.uint64(32)), return_index=True)[1]]
+
+
+def _occurrences(sample: Sample, features: np.ndarray) -> list[np.ndarray]:
     """The text of every sentence, then the sentence and the feature's number for every use of a feature."""
-    texts, users, used = [], [], []
-    for part in parts:
-        sentences = _Sentences.of(sample.texts[part])
+    parts, n_texts, n_sentences = [], 0, 0
+    for texts in in_chunks(sample.texts):
+        sentences = _Sentences.of(texts)
         known, places = look_up(features, sentences.features)
-        texts.append(part.start + sentences.text)
-        users.append(sentences.feature_sentence[known])
-        used.append(places)
-    firsts = offsets_of([len(text) for text in texts])
-    return np.concatenate(texts), np.concatenate(list(map(np.add, firsts, users))), np.concatenate(used)
+        parts.append((n_texts + sentences.text, n_sentences + sentences.feature_sentence[known], places))
+        n_texts, n_sentences = n_texts + len(texts), n_sentences + len(sentences.text)
+    return list(map(np.concatenate, zip(*parts)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -50,7 +50,8 @@ def test_names_are_exact_when_runs_cross_partitions_and_batches(spark, monkeypat
 
 def test_very_long_texts_that_differ_in_one_place_are_told_apart(docs_of):
     long = prose(400_000)
-    docs = docs_of({1: long, 2: long[:-1] + "#", 3: long.replace(" ", "\n"), 4: long[:1_000_000] + "#" + long[1_000_001:]})
+    changed_inside = long[:1_000_000] + "#" + long[1_000_001:]
+    docs = docs_of({1: long, 2: long[:-1] + "#", 3: long.replace(" ", "\n"), 4: changed_inside})
     assert rows(exact_duplicates(docs, block_bytes=1 << 19), "doc_id", "keep_id") == [(1, 1), (2, 2), (3, 1), (4, 4)]
 
 

@@ -38,7 +38,8 @@ def test_every_word_has_one_anchor_within_a_bit_and_visits_its_neighbours_homes(
     neighbour = word.bitwiseXOR(F.expr("shiftleft(1L, int(id % 31)) ^ shiftleft(1L, int(id DIV 31 % 31))"))
     step = covering.nearest_anchor(neighbour).bitwiseXOR(word)
     is_perfect = F.size(covering.steps_to_anchors(word, 1)) == 1
-    assert spark.range(5_000).where(is_perfect & F.array_contains(covering.steps_to_anchors(word, 3), step)).count() == 5_000
+    is_visited = F.array_contains(covering.steps_to_anchors(word, 3), step)
+    assert spark.range(5_000).where(is_perfect & is_visited).count() == 5_000
 
 
 @pytest.mark.parametrize("distance", [0, 3, 4, 5])

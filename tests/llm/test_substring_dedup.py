@@ -63,7 +63,7 @@ def test_odd_texts_and_the_edges_of_the_rule(docs_of):
         **odd_corpus(),
         100: passage + passage,
         101: f"<{passage[:49]}>",
-        102: f"<{passage[:50]}>",
+        102: f"({passage[:50]})",
         103: "x" * 30,
         104: "x" * 30,
         105: "x" * 60,
