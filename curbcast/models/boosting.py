@@ -81,6 +81,15 @@ class BoostedModel:
     def validation_rmse(self) -> float:
         return float(self.curve["validation_rmse"].iloc[self.best_round - 1])
 
+    @property
+    def ensemble_of_means(self) -> TreeEnsemble:
+        """Trees fitted to logarithms predict typical counts. Adding half their error variance gives mean counts."""
+        if not self.ensemble.log_scale:
+            return self.ensemble
+        nodes = self.ensemble.nodes.copy()
+        nodes.loc[0, "leaf"] += self.curve["train_rmse"].iloc[self.best_round - 1] ** 2 / 2
+        return TreeEnsemble(nodes, log_scale=True)
+
 
 def train_boosted_trees(features: DataFrame, settings: BoostingSettings = FULL_BOOSTING) -> BoostedModel:
     """Fit one side's feature rows of the training split, stopping early on the validation split.
@@ -126,13 +135,14 @@ def train_boosted_trees(features: DataFrame, settings: BoostingSettings = FULL_B
     return BoostedModel(ensemble, layout, curve, best_round, train_rows, validation_rows, mean)
 
 
-def train_per_side(features: DataFrame, settings: BoostingSettings, sides: Sequence[Side] = SIDES) -> Models:
-    """One model for each side, fitted side by side."""
+def train_per_side(features: DataFrame, settings: BoostingSettings, for_means: bool = False) -> Models:
+    """One model for each side, fitted side by side. Ask ``for_means`` if their predictions will be averaged."""
 
     def train(side: Side) -> TreeEnsemble:
-        return train_boosted_trees(features.where(F.col("side") == side.name), settings).ensemble
+        model = train_boosted_trees(features.where(F.col("side") == side.name), settings)
+        return model.ensemble_of_means if for_means else model.ensemble
 
-    return {side.name: model for side, model in zip(sides, concurrently(features.sparkSession, train, sides))}
+    return {side.name: model for side, model in zip(SIDES, concurrently(features.sparkSession, train, SIDES))}
 
 
 def require_rows(features: DataFrame, splits: Sequence[str], sides: Sequence[Side] = SIDES) -> None:

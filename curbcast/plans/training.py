@@ -206,7 +206,8 @@ def full_history_refit_forecast(
     daily = materialize(daily_zone_counts(tables.trips(), study.period))
     features = materialize(daily_features(daily, study, AS_FORECAST)).withColumn("split", F.lit(TRAIN))
     onward = DateRange(study.period.last_day + timedelta(days=1), study.horizon.last_day)
-    paths = rollout.forecast_horizon(listed(daily, tables.allowlist()), train_per_side(features, settings), onward)
+    models = train_per_side(features, settings, for_means=True)
+    paths = rollout.forecast_horizon(listed(daily, tables.allowlist()), models, onward)
     return (
         rollout.daily_predictions(paths)
         .where(F.col("forecast_date") >= study.horizon.first_day)
@@ -231,7 +232,7 @@ def year_ahead_forecast_bands(
     tables = Tables(spark, data_dir)
     features = _features(tables, study, LEAK_FREE)
     daily = materialize(listed(features, tables.allowlist()).select(*SERIES, "trip_date", "trip_count"))
-    models = train_per_side(features.where(F.col("split") == TRAIN), settings)
+    models = train_per_side(features.where(F.col("split") == TRAIN), settings, for_means=True)
     return uncertainty.horizon_bands(daily, models, study, coverage, top_n, draws)
 
 
