@@ -69,7 +69,7 @@ def flow_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         scores, found = materialize_and_measure(scores, F.count_if(moved).alias("moving"))
         moving = found["moving"]
     total = scores.where(zone != restart).select(F.sum("score")).scalar()
-    return zones.join(scores, "zone_id").withColumn("score", F.col("score") / total)
+    return zones.join(scores.drop("previous"), "zone_id").withColumn("score", F.col("score") / total)
 
 
 def catchments(edges: DataFrame) -> DataFrame:
