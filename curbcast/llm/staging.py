@@ -36,12 +36,13 @@ def _run_step(keep: Keep, rows: DataFrame) -> DataFrame:
     A job then needs the disk of its largest step rather than of all its steps. The setting changes no result.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP) == "true":
+        return keep(rows)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return keep(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.set(_SHUFFLE_CLEANUP, "false")
 
 
 def compact(rows: DataFrame, expected_rows: int) -> DataFrame:
