@@ -45,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
         # Only lines with a copy or a candidate can be removed, and only those with a candidate need their text.
         paired = step(pairs.select(F.explode(F.array("node", "other")).alias("paired")).distinct())
-        suspects = distinct.join(paired, F.col("node") == F.col("paired"), "left")
+        suspects = distinct.join(broadcast_if_small(paired), F.col("node") == F.col("paired"), "left")
         suspects = step(suspects.where("copies > 1 OR paired IS NOT NULL").select(*_DIGEST, "node", "paired"))
         place, line = F.struct(*DOCUMENT, "line_no").alias("place"), F.when(F.isnotnull("paired"), F.col("line"))
         found = step(lines.join(broadcast_if_small(suspects), _DIGEST).select("node", place, line.alias("line")))
@@ -92,8 +92,9 @@ def _connect(step: Keep, pairs: DataFrame, followers: DataFrame, texts: DataFram
     sketches = step(minhash.sketches(texts.join(members, "node", "left_semi").repartition("node")))
     while not members.isEmpty():
         sketched = members.join(sketches, "node")
-        pivots = sketched.where("is_pivot").withColumnsRenamed(_AS_PIVOT)
-        met = sketched.join(pivots, "band").where(F.expr("root != pivot_root") & minhash.may_be_similar("pivot_"))
+        pivots = sketched.where("is_pivot").drop("is_pivot").withColumnsRenamed(_AS_PIVOT)
+        is_due = F.expr("root != pivot_root AND (NOT is_pivot OR node > pivot_node)")
+        met = sketched.join(pivots, "band").where(is_due & minhash.may_be_similar("pivot_"))
         links = step(minhash.verify(step(_pairs(met, "node", "pivot_node").distinct()), texts)).where("is_similar")
         roots = step(merge_roots(roots, union_find(to_roots(links, roots, "node", "other"))))
         quota *= _PIVOT_GROWTH

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HASHES = [f"hash_{place}" for place in range(16)]
-_WORDS = [f"word_{place}" for place in range(64)]
+# Spark generates code for a join only while its rows have at most 100 fields, so two sketches must fit in that.
+_WORDS = [f"word_{place}" for place in range(40)]
 SKETCH = ["size", *_WORDS]
 
 
@@ -96,7 +97,9 @@ class MinHash:
         orders = random.Random(self.seed)
         filled = [F.expr(f"coalesce({name}, {', '.join(orders.sample(bins, len(bins)))})") for name in bins]
         bands = F.array(*(F.array(*filled[band :: self.bands]) for band in range(self.bands)))
-        band_keys = F.transform(bands, lambda values, band: F.xxhash64(band, values))
+        borrowing = F.transform(bands, lambda values, band: F.xxhash64(band, values))
+        complete = F.array(*(F.xxhash64(F.lit(band), *bins[band :: self.bands]) for band in range(self.bands)))
+        band_keys = F.when(F.expr(f"isnull({' | '.join(bins)})"), borrowing).otherwise(complete)
         return hashes.groupBy(*keys).agg(*map(smallest, range(len(bins)))).select(*keys, band_keys.alias("bands"))
 
     def verify(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ class MinHash:
         starts = F.explode(F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(len(names))))
         # A line's last row is padded with zeros, which flip nothing.
         padded = (f"coalesce(get(shingles, start + {no}), 0L) AS {name}" for no, name in enumerate(names))
-        words = (f"{name} >> 6 & {len(_WORDS) - 1} AS {name}_word" for name in names)
+        words = (f"({name} >>> 32) * {len(_WORDS)} >> 32 AS {name}_word" for name in names)
         bits = (f"shiftleft(bigint({name} != 0), int({name} & 63)) AS {name}_bit" for name in names)
         rows = sets.withColumn("start", starts).selectExpr("node", "size(shingles) AS size", *padded)
         rows = rows.selectExpr("node", "size", *words, *bits)
