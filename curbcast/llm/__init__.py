@@ -5,7 +5,7 @@ rules; each docstring adds what is particular to its operator.
 
 - A null text is an empty text. Texts are processed whole, however long they are.
 - Only the columns that an operator names are read, so other columns may have any names and values.
-- Operators that judge a text by itself return a row for every row, whatever its id.
+- Operators that treat each text by itself return a row for every row, whatever its id.
 - Operators that compare or order documents refer to them by id, and leave out rows that have none. Rows that
   share an id but not a text are different documents.
 - An empty table gives an empty result with the usual columns.

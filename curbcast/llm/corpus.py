@@ -1,4 +1,4 @@
-"""Reading documents in the one way that all operators share, and applying their verdicts."""
+"""Reading documents in the one way that all operators share, and applying their decisions."""
 
 from __future__ import annotations
 

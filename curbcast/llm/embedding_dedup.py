@@ -70,12 +70,12 @@ def embedding_duplicates(
 
         degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         components = label_components(step, nodes.select("node", "first_id"), findings.select("node", "other"))
-        verdicts = step(nodes.join(components, "node").join(degrees, "node", "left"))
+        decisions = step(nodes.join(components, "node").join(degrees, "node", "left"))
         component = F.coalesce("component_id", "vec_id")
         n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
         kept = component == F.col("vec_id")
         columns = n_links.alias("n_links"), component.alias("component_id"), kept.alias("kept")
-        return outcome(rows.join(verdicts, "vector", "left").select("vec_id", *columns))
+        return outcome(rows.join(decisions, "vector", "left").select("vec_id", *columns))
 
 
 def _has_direction(vector: str) -> Column:

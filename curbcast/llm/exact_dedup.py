@@ -59,8 +59,8 @@ def exact_duplicates(
         claim = F.struct((-F.col("n_chars")).alias("shortness"), *DOCUMENT, "repeat")
         summary = F.count("*").alias("group_size"), F.min(claim).alias("best")
         groups = step(members.groupBy("level", "name").agg(*summary))
-        verdict = F.col("best.doc_id").alias("keep_id"), "group_size", (claim == F.col("best")).alias("kept")
-        return outcome(members.join(groups, ["level", "name"]).select("doc_id", *verdict, "text_sha256", "text_key"))
+        decision = F.col("best.doc_id").alias("keep_id"), "group_size", (claim == F.col("best")).alias("kept")
+        return outcome(members.join(groups, ["level", "name"]).select("doc_id", *decision, "text_sha256", "text_key"))
 
 
 def drop_exact_duplicates(docs: DataFrame, normalise: Callable[[bytes], bytes] = without_white_space) -> DataFrame:
