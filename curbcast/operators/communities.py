@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbcast.sources.workspace import materialize, materialize_as_table
+from curbcast.sources.workspace import materialize_and_measure, materialize_as_table
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,9 @@ def find_communities(edges: DataFrame) -> DataFrame:
     unit, other_unit = "community", "zone_id"
     steps_without_gain = 0
     while steps_without_gain < 2:
-        moves = materialize(_compatible(_best_moves(_placed(ties, members), unit, trip_ends)))
-        if moves.isEmpty():
+        moves = _compatible(_best_moves(_placed(ties, members), unit, trip_ends))
+        moves, found = materialize_and_measure(moves, F.count("*").alias("moves"))
+        if not found["moves"]:
             steps_without_gain += 1
             unit, other_unit = other_unit, unit
             continue

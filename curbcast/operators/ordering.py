@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from curbcast.functions.keys import zone_keys
 from curbcast.operators.counts import PAIR
 from curbcast.operators.joins import broadcast_if_small
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize, materialize_and_measure
 from curbcast.study import DateRange, Side
 
 ROWS_PER_PART = 5_000_000
@@ -33,12 +33,8 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
 
     ``trips`` must come straight from files, so that a task that is run again numbers its rows alike.
     """
-    kept = (
-        trips.where(period.holds(side.time))
-        .select(*_COLUMNS, F.monotonically_increasing_id().alias("row"))
-        .withColumns(zone_keys(*PAIR))
-        .withColumn("key", F.struct(side.time, side.zone))
-    )
+    kept = trips.where(period.holds(side.time)).select(*_COLUMNS).withColumns(zone_keys(*PAIR))
+    kept = kept.withColumn("key", F.struct(side.time, side.zone))
     total = max(kept.count(), 1)
     parts = min(max(math.ceil(total / rows_per_part), trips.sparkSession.sparkContext.defaultParallelism), MAX_PARTS)
     slotted = _with_slots(kept, sample_rate=min(1.0, parts * _CUTS_PER_PART / total))
@@ -48,7 +44,8 @@ def sort_trips(trips: DataFrame, side: Side, period: DateRange, rows_per_part: i
     scatter = F.when(F.col("slot") % 2 == 1, F.pmod(F.xxhash64("row"), F.col("count"))).otherwise(0)
     in_slot = Window.partitionBy("part", "earlier").orderBy(side.time, side.zone)
     return (
-        slotted.join(broadcast_if_small(slots), "slot")
+        slotted.withColumn("row", F.monotonically_increasing_id())
+        .join(broadcast_if_small(slots), "slot")
         .withColumn("place", F.col("earlier") + scatter)
         .select(*_COLUMNS, "earlier", F.expr(f"int(place div {math.ceil(total / parts)})").alias("part"))
         .repartitionById(parts, "part")
@@ -64,10 +61,11 @@ def _with_slots(rows: DataFrame, sample_rate: float) -> DataFrame:
     The sampled keys form one sorted array, bounded by ``MAX_PARTS``, in which every row does a binary search.
     """
     sampled = rows.select("key").sample(sample_rate, seed=0)
-    cuts = materialize(sampled.agg(F.sort_array(F.collect_set("key")).alias("cuts")))
+    gathered = sampled.agg(F.sort_array(F.collect_set("key")).alias("cuts"))
+    cuts, found = materialize_and_measure(gathered, F.max(F.size("cuts")).alias("count"))
     below, key = F.col("cuts_below"), F.col("key")
     rows = rows.withColumn("cuts_below", F.lit(0))
-    for bit in reversed(range(cuts.select(F.size("cuts")).first()[0].bit_length())):
+    for bit in reversed(range(found["count"].bit_length())):
         further = below + (1 << bit)
         rows = rows.withColumn("cuts_below", F.when(F.get(cuts.scalar(), further - 1) < key, further).otherwise(below))
     return rows.withColumn("slot", 2 * below + F.get(cuts.scalar(), below).eqNullSafe(key).cast("int"))

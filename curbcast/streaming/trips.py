@@ -15,7 +15,7 @@ from curbcast.operators.cleaning import clean_trips
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.zones import attach_features
 from curbcast.sources.monthly import no_trips, union_by_name
-from curbcast.sources.workspace import materialize
+from curbcast.sources.workspace import materialize_and_measure
 from curbcast.streaming.job import BatchLog, MonthByMonthJob, TripLog
 
 # Trips picked up further from their file's month than this share one folder with those that have no pickup time.
@@ -86,9 +86,9 @@ class TripDedupStream(MonthByMonthJob):
         in_reach = F.col("pickup_month").isin(pickup_months) | F.isnull("pickup_month")
         file = F.col("_metadata.file_path")
         hashes = self.kept.read(lambda scan: scan.where(in_reach).select("row_hash", file.alias("file")))
-        hits = materialize(hashes.join(records.select("row_hash").distinct(), "row_hash", "left_semi"))
-        files = hits.agg(F.collect_set("file")).first()[0]
-        suspects = self.kept.read(lambda scan: scan.where(file.isin(files)))
+        hits = hashes.join(records.select("row_hash").distinct(), "row_hash", "left_semi")
+        hits, found = materialize_and_measure(hits, F.collect_set("file").alias("files"))
+        suspects = self.kept.read(lambda scan: scan.where(file.isin(list(found["files"]))))
         return suspects.join(broadcast_if_small(hits.select("row_hash")), "row_hash", "left_semi")
 
     def result(self) -> DataFrame:
