@@ -16,6 +16,7 @@ from curbcast.study import DateRange
 TRAVEL_TIME_QUANTILES = {"median_seconds": (1, 2), "p90_seconds": (9, 10)}
 
 _BANDS_PER_DOUBLING = 16
+_SLICES_PER_BAND = 4096
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 _MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
@@ -59,14 +60,8 @@ def exact_travel_times(trips: DataFrame) -> DataFrame:
     holds_a_quantile = F.exists(F.array(*places.values()), lambda place: place.between(1, F.col("band_trips")))
     wanted = broadcast_if_small(materialize(histogram.where(holds_a_quantile)))
 
-    in_band = Window.partitionBy(*PAIR, "band").orderBy("seconds")
-    durations = (
-        banded.join(wanted, [*PAIR, "band"], "left_semi")
-        .groupBy(*PAIR, "band", "seconds")
-        .agg(trip_count())
-        .withColumn("last_place", F.sum("trip_count").over(in_band))
-        .join(wanted, [*PAIR, "band"])
-    )
+    counts = banded.join(wanted, [*PAIR, "band"], "left_semi").groupBy(*PAIR, "band", "seconds").agg(trip_count())
+    durations = _with_places_in_band(materialize(counts)).join(wanted, [*PAIR, "band"])
 
     def duration_at(place: Column) -> Column:
         last = F.col("last_place")
@@ -81,6 +76,20 @@ def exact_travel_times(trips: DataFrame) -> DataFrame:
     return summary.withColumns(zone_keys(*PAIR))
 
 
+def _with_places_in_band(counts: DataFrame) -> DataFrame:
+    """Add ``last_place``: the trips of the pair's band that take no longer than the row's ``seconds``.
+
+    The running sum is taken inside thin slices of a band and then across them, so many tasks share a busy band. A
+    slice of ten-minute trips spans about 6,000 microseconds, and holds no more rows than that.
+    """
+    band, thin = [*PAIR, "band"], [*PAIR, "band", "slice"]
+    sliced = counts.withColumn("slice", F.floor(F.log2("seconds") * (_BANDS_PER_DOUBLING * _SLICES_PER_BAND)))
+    before = F.sum("trip_count").over(Window.partitionBy(*band).orderBy("slice")) - F.col("trip_count")
+    slices = sliced.groupBy(*thin).agg(total_trips()).select(*thin, before.alias("before"))
+    inside = F.sum("trip_count").over(Window.partitionBy(*thin).orderBy("seconds"))
+    return sliced.join(slices, thin).withColumn("last_place", F.col("before") + inside)
+
+
 def concurrent_trips(trips: DataFrame, period: DateRange) -> DataFrame:
     """Per hour with a trip under way: ``active_trips``, ``peak_trips`` and ``busy_seconds``.
 

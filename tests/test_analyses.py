@@ -80,6 +80,12 @@ def test_travel_time_quantiles_are_durations_that_occur(spark, folder_with):
     assert rows(found) == [("4", "24", 11, 600.0, 600.5, 600.9, 601.0)]
 
 
+def test_travel_time_quantiles_are_exact_in_a_band_crowded_with_close_durations(spark, folder_with):
+    durations = sorted(600 + no % 700 / 1_000 for no in range(1_001))
+    found = flows.flow_travel_times(spark, folder_with(trips=[trip("2024-01-05 08:00", seconds=s) for s in durations]))
+    assert rows(found, "median_seconds", "p90_seconds") == [pytest.approx((durations[500], durations[900]), abs=1e-7)]
+
+
 def test_analyses_are_chosen_by_number_title_or_name():
     assert reports.choose_reports([1, " Flow Map\n", "WEEKLY_DEMAND"]) == ["weekly_demand", "flow_map"]
     assert reports.choose_reports(["2", "dropoff_total"]) == ["pickup_average", "dropoff_total"]
