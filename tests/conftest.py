@@ -16,10 +16,13 @@ from tests import town
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, so that any dependence on the session's zone shows."""
+    """A session in a zone with daylight saving, so that any dependence on the session's zone shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
