@@ -53,8 +53,9 @@ def exact_duplicates(
     with steps(docs.sparkSession) as step:
         named = _name(step, blocks)
         rows = named.where("position = 0").select(*DOCUMENT, "n_chars", "text_sha256")
-        repeat = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("n_chars"))
-        members = step(rows.join(_identities(step, named), DOCUMENT).withColumn("repeat", repeat))
+        # Any number that tells repeated rows apart will do, and this one does not gather them in one task.
+        repeat = F.monotonically_increasing_id()
+        members = step(rows.join(step(_identities(step, named)), DOCUMENT).withColumn("repeat", repeat))
 
         claim = F.struct((-F.col("n_chars")).alias("shortness"), *DOCUMENT, "repeat")
         summary = F.count("*").alias("group_size"), F.min(claim).alias("best")

@@ -20,6 +20,7 @@ from curbcast.llm.excerpts import shared_excerpts
 from curbcast.llm.run_index import PATTERN_SEPARATOR, TEXT_SEPARATOR, RunIndex
 from curbcast.llm.staging import outcome, steps
 from curbcast.llm.tasks import map_chunks
+from curbcast.operators.joins import broadcast_if_small
 from curbcast.sources.workspace import Keep
 
 MIN_BYTES = 50
@@ -44,11 +45,25 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> D
         raise ValueError("A repeated string needs at least one byte")
     texts = identified(docs, text_bytes().alias("data"))
     with steps(docs.sparkSession) as step:
-        spans = _repeated_spans(step, texts.withColumn("offset", F.lit(0).cast("bigint")), min_bytes)
+        whole = _each_document_once(step, texts).withColumn("offset", F.lit(0).cast("bigint"))
+        spans = _repeated_spans(step, whole, min_bytes)
         spans = outcome(spans.groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
     return map_chunks(texts.join(spans, DOCUMENT, "left"), _cut_out, _CLEANED)
 
 
+def _each_document_once(step: Keep, texts: DataFrame) -> DataFrame:
+    """Collapse repeated rows, which would all land in one block and each report the same spans.
+
+    Repeats are sought by id alone, so a corpus without any is not read for this.
+    """
+    repeated = step(texts.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    repeated = broadcast_if_small(repeated)
+    collapsed = step(texts.join(repeated, "doc_id", "left_semi").distinct())
+    return texts.join(repeated, "doc_id", "left_anti").unionByName(collapsed)
+
+
 def _repeated_spans(step: Keep, texts: DataFrame, min_bytes: int) -> DataFrame:
     """Byte ranges, which may overlap, that together cover all that is to be removed.
 
