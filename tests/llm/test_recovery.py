@@ -23,7 +23,10 @@ def lost_tasks(monkeypatch):
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("A failure made up for the test")
 
-    monkeypatch.setattr(staging, "_run_step", lambda keep, step: run_step(keep, step.mapInArrow(fail_once, step.schema)))
+    def run_failing(keep, step):
+        return run_step(keep, step.mapInArrow(fail_once, step.schema))
+
+    monkeypatch.setattr(staging, "_run_step", run_failing)
 
 
 def test_exact_groups_keep_one_row_each_though_tasks_are_lost(docs_of, lost_tasks):
