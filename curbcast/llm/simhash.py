@@ -106,8 +106,9 @@ def _links(step: Keep, nodes: DataFrame, max_distance: int) -> DataFrame:
 
     packs = _pack(step, reduce(DataFrame.union, residents))
     close = F.filter("residents", lambda other: F.bit_count(other.bitwiseXOR(F.col("node"))).between(1, max_distance))
-    meetings = reduce(DataFrame.union, visitors).join(packs, "anchor").select("node", close.alias("close"))
-    return map_partitions(meetings, _thin_out, LINKS)
+    # Spark's size estimate ignores the explosion into visits, so left to itself it would broadcast them all.
+    meetings = reduce(DataFrame.union, visitors).hint("merge").join(packs, "anchor")
+    return map_partitions(meetings.select("node", close.alias("close")), _thin_out, LINKS)
 
 
 def _pack(step: Keep, residents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 import corpus_pipeline
+from tests.event_log import logged_events, most_rows_broadcast
 from tests.llm.brute_force import tiktoken_encoding
 from tests.llm.texts import INSULTS, edited, prose
 from tests.support import rows
@@ -38,3 +39,12 @@ def test_each_stage_removes_its_own_kind_and_passes_whole_rows_on(spark, docs_of
 def test_an_empty_corpus_passes_every_stage(spark, docs_of, table_of, tmp_path):
     labels = table_of(doc_id=pa.array([], pa.int64()), toxic=pa.array([], pa.int32()))
     assert [table.count() for table in run_on(spark, docs_of({}), labels, tmp_path)] == [0] * 5
+
+
+def test_removing_near_copies_broadcasts_no_more_rows_than_documents(spark, docs_of, tmp_path):
+    texts = {no: prose(60, no) for no in range(200)}
+    docs = docs_of(texts, (200, texts[0].replace("k", "K")))
+    with logged_events(spark, tmp_path / "log") as events:
+        kept = rows(corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path)), "doc_id", "text")
+    assert kept == list(texts.items())
+    assert most_rows_broadcast(events) <= docs.count()
