@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbcast.llm import covering, jobs, simhash
+from tests.event_log import logged_events, most_rows_broadcast
 from tests.llm import brute_force
 from tests.llm.texts import edited, odd_corpus, prose, read_texts
 from tests.support import rows
@@ -58,6 +59,14 @@ def test_pairs_link_up_to_the_distance_wherever_their_bits_differ(table_of, monk
     assert dict(found) == brute_force.hamming_components(dict(enumerate(prints)), distance)
 
 
+def test_visits_to_anchors_are_not_broadcast(spark, tmp_path):
+    prints = spark.range(2_000).selectExpr("id AS doc_id", "xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    with logged_events(spark, tmp_path / "log") as events:
+        found = rows(simhash.group_fingerprints(prints), "doc_id", "component_id")
+    assert found == [(doc_id, doc_id - doc_id % 2) for doc_id in range(2_000)]
+    assert most_rows_broadcast(events) <= 2_000
+
+
 def test_dropping_keeps_the_first_of_each_group(docs_of):
     texts = {1: edited(prose(3_000), 1), 2: prose(3_000), 3: prose(50, "other")}
     kept = simhash.drop_near_duplicates(docs_of(texts, (1, texts[1])))
