@@ -15,7 +15,7 @@ from curbcast.operators.cleaning import clean_trips
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.zones import attach_features
 from curbcast.sources.monthly import no_trips, union_by_name
-from curbcast.sources.workspace import materialize_and_measure
+from curbcast.sources.workspace import materialize, materialize_and_measure
 from curbcast.streaming.job import BatchLog, MonthByMonthJob, TripLog
 
 # Trips picked up further from their file's month than this share one folder with those that have no pickup time.
@@ -70,7 +70,7 @@ class TripDedupStream(MonthByMonthJob):
 
         records = trips.withColumns({"row_hash": _row_hash(trips), "is_new": F.lit(True)})
         if not self.kept.is_empty():
-            earlier = self.possible_copies(records, receipts.agg(F.collect_set("pickup_month")).first()[0])
+            earlier = self.possible_copies(records, month, receipts.agg(F.collect_set("pickup_month")).first()[0])
             records = union_by_name([records, earlier.drop("pickup_month").withColumn("is_new", F.lit(False))])
 
         # Grouping takes null as equal to null and NaN to NaN, and collapses copies before the shuffle.
@@ -81,12 +81,24 @@ class TripDedupStream(MonthByMonthJob):
         kept = firsts.select(*trips.columns, "row_hash", folder.alias("pickup_month"))
         self.kept.append(kept, month, step, ["pickup_month"])
 
-    def possible_copies(self, records: DataFrame, pickup_months: list[date]) -> DataFrame:
-        """The kept trips that have the ``row_hash`` of one of the records, which lie in ``pickup_months``."""
-        in_reach = F.col("pickup_month").isin(pickup_months) | F.isnull("pickup_month")
-        file = F.col("_metadata.file_path")
-        hashes = self.kept.read(lambda scan: scan.where(in_reach).select("row_hash", file.alias("file")))
-        hits = hashes.join(records.select("row_hash").distinct(), "row_hash", "left_semi")
+    def possible_copies(self, records: DataFrame, month: date, pickup_months: list[date]) -> DataFrame:
+        """The kept trips that have the ``row_hash`` of one of the records of ``month``, which lie in ``pickup_months``.
+
+        Most records were picked up in their own month, and their hashes are always shuffled. The few strays point
+        to whole earlier months, so theirs are broadcast while they fit, which saves shuffling those months again.
+        """
+        file = F.xxhash64("_metadata.file_path")
+
+        def kept_among(wanted: DataFrame, months: list[date]) -> DataFrame:
+            in_reach = F.col("pickup_month").isin(months) | F.isnull("pickup_month")
+            hashes = self.kept.read(lambda scan: scan.where(in_reach).select("row_hash", file.alias("file")))
+            return hashes.join(wanted, "row_hash", "left_semi")
+
+        in_month = month_of("pickup_ts").eqNullSafe(F.lit(month))
+        own, strays = (records.where(test).select("row_hash").distinct() for test in (in_month, ~in_month))
+        hits = kept_among(own.hint("merge"), [month]).union(
+            kept_among(broadcast_if_small(materialize(strays)), [other for other in pickup_months if other != month])
+        )
         hits, found = materialize_and_measure(hits, F.collect_set("file").alias("files"))
         suspects = self.kept.read(lambda scan: scan.where(file.isin(list(found["files"]))))
         return suspects.join(broadcast_if_small(hits.select("row_hash")), "row_hash", "left_semi")

@@ -24,6 +24,7 @@ from curbcast.streaming.job import TripStreamJob
 from curbcast.streaming.monitor import SurgeMonitorStream
 from curbcast.streaming.trips import TripDedupStream, TripLoadStream
 from curbcast.study import STUDY
+from tests.event_log import logged_events, most_rows_broadcast
 from tests.support import assert_matches_sql, equivalent_sql, rows
 from tests.town import DRIFTED_TYPES, TRIP_TYPES, trip, trip_table
 
@@ -96,6 +97,16 @@ def test_whole_rows_are_read_only_from_files_with_a_possible_copy(deliver, tmp_p
     assert rows(job.kept.read().where("file_month = '2024-04-01'"), "pickup_ts") == [(datetime(2024, 3, 6, 8),)]
 
 
+def test_only_strays_and_copies_of_a_month_are_broadcast(spark, deliver, tmp_path):
+    late = trip("2024-01-05 08:00")
+    february = [trip("2024-02-05 08:00", total_amount=float(amount)) for amount in range(500)]
+    deliver(TripDedupStream, "2024-01", late, february[0])
+    with logged_events(spark, tmp_path / "log") as events:
+        job = deliver(TripDedupStream, "2024-02", late, *february)
+    assert rows(job.result()) == [(date(2024, 1, 1), "4", 2, 2, 0), (date(2024, 2, 1), "4", 501, 499, 2)]
+    assert most_rows_broadcast(events) <= 2
+
+
 def test_streams_keep_every_column_and_value_when_the_files_drift(spark, town_dir, inbox, tmp_path):
     tables = Tables(spark, town_dir)
     weekly, dedup = WeeklyDemandStream(spark, f"{tmp_path}/a"), TripDedupStream(spark, f"{tmp_path}/b")
