@@ -3,25 +3,70 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from curbcast.sources.files import Files
 
+MAX_OPEN_FILES = 24
+ROW_GROUP_BYTES = 32 * 1024 * 1024
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+_setting_lock = threading.Lock()
+_writing_sessions: list[SparkSession] = []
+
 
 def store(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Create or overwrite a table, and return it as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(folder, mode="overwrite", compression=compression)
+    with table_writer(rows, partition_by) as writer:
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite", compression=compression)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+@contextmanager
+def table_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """Gives a writer, for use within the block, that passes each row straight to the file of its partition.
+
+    By default a task would first hold and sort all its rows. Here it holds one encoded row group per open file.
+    A task that meets ``MAX_OPEN_FILES`` partitions sorts its remaining rows, on disk if need be.
+    """
+    if not partition_by:
+        yield rows.write
+        return
+    with _files_kept_open(rows.sparkSession):
+        yield rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
+
+
+@contextmanager
+def _files_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write several files at once, unless the session has a limit of its own.
+
+    Spark reads the setting both to plan and to run a write, so it stays until the last overlapping write ends.
+    """
+    with _setting_lock:
+        is_ours = spark in _writing_sessions or spark.conf.get(_OPEN_FILES_SETTING) == "0"
+        if is_ours:
+            spark.conf.set(_OPEN_FILES_SETTING, MAX_OPEN_FILES)
+            _writing_sessions.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _setting_lock:
+                _writing_sessions.remove(spark)
+                if spark not in _writing_sessions:
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def read_parts(spark: SparkSession, folder: str, schemas: Mapping[str, str]) -> list[DataFrame]:
     """For partitions of a table that each have their own schema, given in JSON: one scan per distinct schema."""
     scans = []
