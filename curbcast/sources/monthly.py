@@ -16,7 +16,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 from curbcast.session import concurrently
 from curbcast.sources.files import Files
 from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SCHEMA
-from curbcast.sources.stored import no_rows
+from curbcast.sources.stored import no_rows, table_writer
 
 _MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})(?:\.parquet)?/?$")
 
@@ -120,7 +120,8 @@ def write_monthly_inputs(trips: DataFrame, folder: str) -> list[str]:
     spark = trips.sparkSession
     files = Files(spark)
     with files.staging_beside(f"{folder}/months") as staging:
-        trips.write.partitionBy(FILE_MONTH.name).parquet(staging)
+        with table_writer(trips, [FILE_MONTH.name]) as writer:
+            writer.parquet(staging)
         months = stored_months(spark, staging)
         for month in months:
             files.move(month_partition(staging, month), monthly_path(folder, month))
