@@ -63,6 +63,7 @@ def test_a_sessions_own_limit_of_open_files_is_left_alone(spark):
         "trip_validation_quarantine",
         "union_drifted_months",
         "load_trips",
+        "monthly_delivery_run",
     ],
 )
 def test_trips_reach_their_files_unsorted(sorts_before_writing, name):
