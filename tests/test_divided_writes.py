@@ -64,6 +64,7 @@ def test_a_sessions_own_limit_of_open_files_is_left_alone(spark):
         "union_drifted_months",
         "load_trips",
         "monthly_delivery_run",
+        "reissued_month_replace",
     ],
 )
 def test_trips_reach_their_files_unsorted(sorts_before_writing, name):
