@@ -65,6 +65,7 @@ def test_a_sessions_own_limit_of_open_files_is_left_alone(spark):
         "load_trips",
         "monthly_delivery_run",
         "reissued_month_replace",
+        "stream_closed_hour_counts",
     ],
 )
 def test_trips_reach_their_files_unsorted(sorts_before_writing, name):
