@@ -66,6 +66,7 @@ def test_a_sessions_own_limit_of_open_files_is_left_alone(spark):
         "monthly_delivery_run",
         "reissued_month_replace",
         "stream_closed_hour_counts",
+        "stream_trip_load",
     ],
 )
 def test_trips_reach_their_files_unsorted(sorts_before_writing, name):
