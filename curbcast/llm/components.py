@@ -54,7 +54,8 @@ def label_components(step: Keep, nodes: DataFrame, links: DataFrame) -> DataFram
     """Add to each ``node`` its ``component_id``: the smallest ``first_id`` of the nodes that it reaches."""
     members = step(to_roots(nodes.withColumn("root", F.col("node")), union_find(links), "root"))
     labels = step(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return step(members.join(labels, "root").drop("root", "first_id"))
+    # Most nodes are their own root, so broadcasting the labels would take nearly all nodes through one process.
+    return step(members.join(labels.hint("merge"), "root").drop("root", "first_id"))
 
 
 def _downwards(links: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
         prints = step(prints)
         nodes = step(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id")))
         components = label_components(step, nodes, _links(step, nodes, max_distance))
-        labelled = prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+        # With a row per distinct fingerprint, this table is small on disk but many times larger as a broadcast.
+        labelled = prints.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint")
         return outcome(labelled.select(*prints.columns, "component_id"))
 
 

@@ -67,6 +67,14 @@ def test_visits_to_anchors_are_not_broadcast(spark, tmp_path):
     assert most_rows_broadcast(events) <= 2_000
 
 
+def test_fingerprints_without_links_are_not_broadcast(spark, tmp_path):
+    prints = spark.range(2_000).selectExpr("id AS doc_id", "if(id < 10, id, xxhash64(id)) AS fingerprint")
+    with logged_events(spark, tmp_path / "log") as events:
+        found = rows(simhash.group_fingerprints(prints), "doc_id", "component_id")
+    assert found == [(doc_id, 0 if doc_id < 10 else doc_id) for doc_id in range(2_000)]
+    assert most_rows_broadcast(events) <= 10
+
+
 def test_dropping_keeps_the_first_of_each_group(docs_of):
     texts = {1: edited(prose(3_000), 1), 2: prose(3_000), 3: prose(50, "other")}
     kept = simhash.drop_near_duplicates(docs_of(texts, (1, texts[1])))
