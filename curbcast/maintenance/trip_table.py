@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbcast.sources.monthly import union_by_name
-from curbcast.sources.stored import Journal, no_rows, read_parts, table_writer
+from curbcast.sources.stored import Journal, gather_partitions, no_rows, read_parts, table_writer
 from curbcast.sources.workspace import collect_bounded
 
 MAX_MONTHS = 1_200
@@ -63,7 +63,7 @@ class TripTable:
 
     def replace(self, trips: DataFrame, editions: dict[date, int]) -> None:
         """Overwrite months with ``trips``, which are the whole of the given deliveries."""
-        with table_writer(trips, ["file_month"]) as writer:
+        with table_writer(gather_partitions(trips, "file_month"), ["file_month"]) as writer:
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")
         schema = trips.schema.toNullable()
         record = self._journal.last() or {"deliveries": {}, "schemas": {}, "first_schema": schema.jsonValue()}

@@ -19,6 +19,8 @@ MAX_OPEN_FILES = 24
 ROW_GROUP_BYTES = 32 * 1024 * 1024
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Spark writes a shuffle with up to this many outputs straight to disk; with more, it sorts each task's rows first.
+_UNSORTED_SHUFFLE_OUTPUTS = 200
 
 _setting_lock = threading.Lock()
 _writing_sessions: list[SparkSession] = []
@@ -37,7 +39,7 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataF
     """Gives a writer, for use within the block, that passes each row straight to the file of its partition.
 
     By default a task would first hold and sort all its rows. Here it holds one encoded row group per open file.
-    A task that meets ``MAX_OPEN_FILES`` partitions sorts its remaining rows, on disk if need be.
+    A task that meets ``MAX_OPEN_FILES`` partitions sorts its remaining rows; see ``gather_partitions``.
     """
     if not partition_by:
         yield rows.write
@@ -46,6 +48,19 @@ def table_writer(rows: DataFrame, partition_by: Sequence[str]) -> Iterator[DataF
         yield rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
 
 
+def gather_partitions(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare rows for a table divided by a ``column`` with any number of values. This scans that column once.
+
+    The rows stay where they are if every task can keep a file open for each value that it meets. Otherwise they
+    are shuffled by value, and adaptive execution sizes the tasks, so that a huge partition is shared by many.
+    """
+    open_files = int(rows.sparkSession.conf.get(_OPEN_FILES_SETTING)) or MAX_OPEN_FILES
+    values_per_task = rows.select(F.spark_partition_id().alias("task"), column).distinct().groupBy("task").count()
+    if values_per_task.where(F.col("count") >= open_files).isEmpty():
+        return rows
+    return rows.hint("rebalance", _UNSORTED_SHUFFLE_OUTPUTS, column)
+
+
 @contextmanager
 def _files_kept_open(spark: SparkSession) -> Iterator[None]:
     """Let tasks write several files at once, unless the session has a limit of its own.

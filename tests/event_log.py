@@ -50,3 +50,10 @@ def most_rows_broadcast(events: list[dict]) -> int:
     counters = {metric["accumulatorId"] for metric in metrics if metric["name"] == "number of output rows"}
     updates = (update for event in events for update in event.get("accumUpdates", ()))
     return max((count for counter, count in updates if counter in counters), default=0)
+
+
+def most_rows_held_for_writing(events: list[dict]) -> int:
+    """The most rows written by a task that took execution memory, as a sort does even if no plan shows it."""
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    holding = (task for task in tasks if task["Peak On Heap Execution Memory"])
+    return max((task["Output Metrics"]["Records Written"] for task in holding), default=0)

@@ -8,8 +8,9 @@ import pytest
 
 from curbcast.plans import catalog
 from curbcast.sources import stored
-from tests.event_log import logged_events, plan_nodes
+from tests.event_log import logged_events, most_rows_held_for_writing, plan_nodes
 from tests.support import assert_matches_sql, equivalent_sql, rows
+from tests.town import trip
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -33,6 +34,15 @@ def sorts_before_writing(spark, town_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session that shares even a few kilobytes of shuffled rows among several tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 def test_more_partitions_than_open_files_lose_no_row(spark, tmp_path):
     parts = 2 * stored.MAX_OPEN_FILES
     table = spark.range(0, 500, 1, 1).selectExpr("id", f"nullif(id % {parts}, 0) AS part")
@@ -71,3 +81,27 @@ def test_a_sessions_own_limit_of_open_files_is_left_alone(spark):
 )
 def test_trips_reach_their_files_unsorted(sorts_before_writing, name):
     assert sorts_before_writing(name) == []
+
+
+def test_partitions_that_come_apart_are_not_shuffled(spark):
+    table = spark.range(0, 500, 1, 10).selectExpr("id", "id DIV 10 AS part")
+    assert stored.gather_partitions(table, "part") is table
+
+
+def test_gathering_keeps_every_row_and_shares_out_a_huge_partition(small_tasks, tmp_path):
+    table = small_tasks.range(0, 20_000, 1, 4).selectExpr("id DIV 2 AS id", "if(id % 500 < 50, id % 50, NULL) AS part")
+    written = stored.store(stored.gather_partitions(table, "part"), f"{tmp_path}/table", ["part"])
+    assert written.exceptAll(table).isEmpty() and table.exceptAll(written).isEmpty()
+    assert sum("part=7/" in path for path in written.inputFiles()) == 1
+    assert sum("DEFAULT_PARTITION" in path for path in written.inputFiles()) == 4
+
+
+@pytest.mark.parametrize("name", ["reissued_month_replace"])
+def test_a_long_mixed_history_is_not_held_in_a_sort(small_tasks, folder_with, tmp_path, name):
+    small_tasks.conf.set(OPEN_FILES, "3")
+    pickups = [f"2024-{month:02d}-15 08:00" for month in range(1, 5)]
+    folder = folder_with(trips=[trip(pickup, seconds=seconds) for seconds in range(1_000) for pickup in pickups])
+    job = catalog.jobs()[name]
+    with logged_events(small_tasks, tmp_path / "log") as events:
+        assert_matches_sql(job(small_tasks, folder), equivalent_sql(job), folder)
+    assert most_rows_held_for_writing(events) <= len(pickups)
