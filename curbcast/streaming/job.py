@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from curbcast.sources.files import Files
 from curbcast.sources.monthly import month_partition, no_trips, read_month_files, stored_months, union_by_name
 from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SCHEMA
-from curbcast.sources.stored import Journal, no_rows, read_parts, store
+from curbcast.sources.stored import Journal, gather_partitions, no_rows, read_parts, store
 from curbcast.sources.workspace import materialize, new_folder
 
 STATE_PARTITIONS = 8
@@ -212,7 +212,7 @@ def replay(
     folder = folder or new_folder(spark, "stream")
     waiting, inbox, job_folder = (f"{folder}/{name}" for name in ("waiting", "inbox", "job"))
     if not files.exists(inbox):
-        store(history, waiting, [FILE_MONTH.name])
+        store(gather_partitions(history, FILE_MONTH.name), waiting, [FILE_MONTH.name])
         files.make_folder(inbox)
 
     months = stored_months(spark, waiting)
