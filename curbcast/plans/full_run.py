@@ -20,7 +20,7 @@ from curbcast.plans.training import train_and_forecast
 from curbcast.session import concurrently
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.monthly import union_by_name
-from curbcast.sources.stored import Journal, store
+from curbcast.sources.stored import Journal, gather_partitions, store
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import new_folder
 from curbcast.study import DROPOFF, PICKUP, STUDY, Side, Study
@@ -116,7 +116,7 @@ class StudyRun:
 
     def _complete(self, stage: str, record: dict[str, Any]) -> None:
         compute = {
-            LOAD: lambda: attach_features(clean_trips(self._trips), self._mapped),
+            LOAD: lambda: attach_features(clean_trips(gather_partitions(self._trips, "file_month")), self._mapped),
             WEEKLY_DEMAND: lambda: self._shared_summary().report(WEEKLY_DEMAND, self._flows),
             "pickup_zone_demand": lambda: self._shared_summary().zone_demand(PICKUP),
             "dropoff_zone_demand": lambda: self._shared_summary().zone_demand(DROPOFF),

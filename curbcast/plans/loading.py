@@ -22,7 +22,7 @@ from curbcast.operators.zones import attach_features, attach_shapes, mapped_zone
 from curbcast.sources.geojson import write_geojson
 from curbcast.sources.inputs import Inputs
 from curbcast.sources.monthly import read_monthly_inputs, union_by_name, write_monthly_inputs
-from curbcast.sources.stored import store
+from curbcast.sources.stored import gather_partitions, store
 from curbcast.sources.tables import Tables
 from curbcast.sources.workspace import materialize, new_folder, table_folder
 from curbcast.study import PICKUP, SIDES, STUDY, Side, Study
@@ -45,10 +45,13 @@ class LoadedTrips:
 
 
 def load(spark: SparkSession, inputs: Inputs, output: str) -> LoadedTrips:
-    """Clean all trips and store them under ``output``, divided by ``file_month``, without a shuffle."""
+    """Clean all trips and store them under ``output``, divided by ``file_month``.
+
+    The trips are only shuffled if a task would meet more months than it can write at once.
+    """
     trips, zones, allowlist = inputs.read(spark)
     mapped = store(mapped_zones(zones, allowlist), f"{output}/zones")
-    loaded = attach_features(clean_trips(trips), mapped)
+    loaded = attach_features(clean_trips(gather_partitions(trips, "file_month")), mapped)
     return LoadedTrips(store(loaded, f"{output}/trips", ["file_month"]), mapped)
 
 
@@ -111,7 +114,7 @@ def union_drifted_months(spark: SparkSession, data_dir: str, output: str | None
     tables = Tables(spark, data_dir)
     united = fill_missing_numbers(union_by_name([tables.raw("trips"), tables.raw("later_trips")]))
     month_last = united.select(*[name for name in united.columns if name != "file_month"], "file_month")
-    return store(month_last, table_folder(spark, output, "all_months"), ["file_month"])
+    return store(gather_partitions(month_last, "file_month"), table_folder(spark, output, "all_months"), ["file_month"])
 
 
 def text_trip_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 from curbcast.session import concurrently
 from curbcast.sources.files import Files
 from curbcast.sources.schemas import FILE_MONTH, TRIP_COLUMN_NAMES, TRIP_FILE_SCHEMA
-from curbcast.sources.stored import no_rows, table_writer
+from curbcast.sources.stored import gather_partitions, no_rows, table_writer
 
 _MONTH_IN_NAME = re.compile(r"(\d{4})-(\d{2})(?:\.parquet)?/?$")
 
@@ -116,11 +116,11 @@ def month_partition(folder: str, month: date) -> str:
 
 
 def write_monthly_inputs(trips: DataFrame, folder: str) -> list[str]:
-    """Split a trip table into one new input per ``file_month``, in one pass. Returns their paths in order."""
+    """Split a trip table into one new input per ``file_month``, in one write. Returns their paths in order."""
     spark = trips.sparkSession
     files = Files(spark)
     with files.staging_beside(f"{folder}/months") as staging:
-        with table_writer(trips, [FILE_MONTH.name]) as writer:
+        with table_writer(gather_partitions(trips, FILE_MONTH.name), [FILE_MONTH.name]) as writer:
             writer.parquet(staging)
         months = stored_months(spark, staging)
         for month in months:

@@ -96,7 +96,7 @@ def test_gathering_keeps_every_row_and_shares_out_a_huge_partition(small_tasks,
     assert sum("DEFAULT_PARTITION" in path for path in written.inputFiles()) == 4
 
 
-@pytest.mark.parametrize("name", ["reissued_month_replace", "stream_closed_hour_counts"])
+@pytest.mark.parametrize("name", ["reissued_month_replace", "stream_closed_hour_counts", "stream_trip_load"])
 def test_a_long_mixed_history_is_not_held_in_a_sort(small_tasks, folder_with, tmp_path, name):
     small_tasks.conf.set(OPEN_FILES, "3")
     pickups = [f"2024-{month:02d}-15 08:00" for month in range(1, 5)]
